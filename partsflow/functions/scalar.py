@@ -34,7 +34,7 @@ def format_count(value: Column) -> Column:
 
 def format_percent(value: Column) -> Column:
     """``12.3%``: one decimal, rounded half-up, the decimal point kept; null gives ``-``."""
-    rounded = F.round(value.cast("decimal(38,10)"), 1)
+    rounded = F.round(value.cast("decimal(38,10)"), 1).cast("double")
     return F.when(value.isNull(), F.lit(NULL_TEXT)).otherwise(F.format_string("%.1f%%", rounded))
 
 
