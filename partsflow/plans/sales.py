@@ -135,7 +135,8 @@ def customer_revenue(spark: SparkSession, root: str) -> DataFrame:
 def customer_abc(spark: SparkSession, root: str) -> DataFrame:
     """ABC classes of customers by revenue: customers, revenue and share per class."""
     classified = abc_classes(customer_revenue(spark, root), "codparc", "revenue")
-    return abc_summary(classified, "revenue", "customers", "revenue")
+    summary = abc_summary(classified, "revenue", "customers", "revenue")
+    return summary.withColumn("revenue", F.col("revenue").cast("decimal(28,2)"))
 
 
 def _abc_sql(ctes: str, items: str, key: str, value: str, count_col: str, value_col: str) -> str:
