@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -63,3 +63,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/partsflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and return it read back.
+
+    Used where one intermediate result feeds several later steps: the work is
+    done once, the lineage is cut, and a lost executor costs only a re-read.
+    """
+    path = work_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
