@@ -35,7 +35,7 @@ def test_whole_history_equals_sales_summary(spark, small):
 
 def test_metric_lists_are_honoured_and_filters_apply(spark, small):
     base = reports.kpi_report(spark, small, "vendas_diario", period="all", metrics=("orders",))
-    assert {r["metric"] for r in base.collect()} == {"orders", "rows", "period", "card"}
+    assert {r["metric"] for r in base.collect()} == {"orders", "rows", "card"}
     one = reports.kpi_report(spark, small, "vendas", period="all", metrics=("orders",), company=1)
     all_orders = base.filter(F.col("metric") == "orders").first()["value"]
     assert one.filter(F.col("metric") == "orders").first()["value"] <= all_orders
