@@ -385,3 +385,8 @@ def model_registry_refresh(spark: SparkSession, root: str, registry: str | None
                            force: bool = False) -> DataFrame:
     """Refresh the demand model registry (a fresh one under the checkpoint folder unless given)."""
     return refresh_model_registry(spark, root, registry or work_folder(spark, "model-registry"), force)
+
+
+def demand_forecast_failures(spark: SparkSession, root: str, models_path: str | None = None) -> DataFrame:
+    """Products that got no demand model when every product was fitted, with the reason."""
+    return forecast_failures(demand_models(spark, root, models_path))
