@@ -19,7 +19,7 @@ are not those of any particular forecasting package.
 
 Each series is one product's daily history, at most a few hundred rows, so a
 fit is a handful of small matrix solves; Spark runs them for every product in
-parallel (``groupBy(key).applyInPandas``).  The same feature map is used to
+parallel (``mapInPandas`` over one row of arrays per product).  The same feature map is used to
 fit and to predict, so a saved parameter row reproduces the fit exactly.
 """
 
@@ -92,7 +92,10 @@ def season_features(days: np.ndarray, holiday: np.ndarray) -> np.ndarray:
 
 def _ridge(design: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     lhs = design.T @ design + np.diag(penalty)
-    return np.linalg.lstsq(lhs, design.T @ target, rcond=None)[0]
+    try:
+        return np.linalg.solve(lhs, design.T @ target)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(lhs, design.T @ target, rcond=None)[0]
 
 
 def _failed(key, reason: str, first, last, n: int, sales_days: int) -> dict:
@@ -142,7 +145,10 @@ def fit_one(key, ds, y, holiday, sales_days: int, use_holidays: bool = True,
             factor = 1.0 + x @ beta_s
             beta_g = _ridge(a * factor[:, None], yn, pen_g)
             g = a @ beta_g
+            previous = beta_s
             beta_s = _ridge(x * g[:, None], yn - g, pen_s)
+            if np.max(np.abs(beta_s - previous)) < 1e-8:
+                break
         fitted = (a @ beta_g) * (1.0 + x @ beta_s)
         sigma = float(np.sqrt(np.mean((yn - fitted) ** 2)) * scale)
     else:
@@ -162,6 +168,27 @@ def fit_groups(use_holidays: bool = True, min_sales_days: int = MIN_SALES_DAYS):
     return fit
 
 
+def fit_batches(holidays: dict[int, int], use_holidays: bool = True, min_sales_days: int = MIN_SALES_DAYS):
+    """``mapInPandas`` function: per-product rows ``(codprod, start, y, sales_days)`` to model rows.
+
+    ``y`` holds one value per day from ``start``; ``holidays`` maps day numbers
+    (days since 1970-01-01) to holiday indices for the years concerned.
+    """
+    columns = [f.split()[0] for f in MODEL_SCHEMA.split(", ")]
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for key, start, y, sales_days in zip(pdf["codprod"], pdf["start"], pdf["y"], pdf["sales_days"]):
+                values = np.asarray(y, dtype=float)
+                days = _days([start])[0] + np.arange(len(values))
+                hol = np.array([holidays.get(int(d), -1) for d in days], dtype=np.int64)
+                out.append(fit_one(int(key), EPOCH + days, values, hol, int(sales_days), use_holidays,
+                                   min_sales_days))
+            yield pd.DataFrame(out, columns=columns)
+    return run
+
+
 def predict_one(model, days: np.ndarray, holiday: np.ndarray):
     """``(yhat, lower, upper, weekly)`` of a fitted model at absolute ``days``."""
     first = _days([model["first_day"]])[0]

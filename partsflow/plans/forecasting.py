@@ -7,8 +7,8 @@ volume, because the lines are first reduced to ``(product, day)`` with a
 map-side partial aggregation; a product holding a large share of all lines
 therefore costs no more than any other after that first step.
 
-Models are fitted per product in Python workers (``applyInPandas``, one group
-= one product's series of at most 730 rows), written as a parameter table
+Models are fitted per product in Python workers (``mapInPandas`` over one row
+of arrays per product, at most 730 days each), written as a parameter table
 (which also cuts the lineage before prediction), and turned into forecasts
 with ``mapInPandas`` over the model rows.
 """
@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from partsflow.operators.calendar import holiday_calendar
 from partsflow.operators.demand_model import (
-    EPOCH, FORECAST_SCHEMA, MAX_PERIODS, MIN_SALES_DAYS, MODEL_SCHEMA, fit_groups, forecast_batches,
+    EPOCH, FORECAST_SCHEMA, MAX_PERIODS, MIN_SALES_DAYS, MODEL_SCHEMA, fit_batches, forecast_batches,
 )
 from partsflow.operators.timeseries import iso_weekday
 from partsflow.operators.ranking import top_n
@@ -41,27 +41,78 @@ def daily_quantities(spark: SparkSession, root: str) -> DataFrame:
                  .agg(F.sum("qtdneg").cast("double").alias("raw")))
 
 
+def product_series(spark: SparkSession, root: str, max_days: int = MAX_DAYS, z: float = 3.0,
+                   products: list[int] | None = None) -> DataFrame:
+    """One row per product: its kept days as arrays.
+
+    Columns: ``codprod``, ``start`` (first kept day), ``y`` (filled, outliers
+    replaced), ``replaced`` and ``observed`` (per-day flags) and ``sales_days``
+    (days with a sales line over the whole filled span).
+
+    Everything is computed in one aggregation of the ``(product, day)`` table:
+    mean and sample deviation from sums, the median from the sorted observed
+    values plus the number of unobserved (zero) days, and the filled arrays
+    from a day-to-quantity map.  Arrays hold one entry per calendar day of the
+    product's span, so their size is bounded by the time range, not by volume.
+    """
+    raw = daily_quantities(spark, root)
+    if products is not None:
+        raw = raw.filter(F.col("codprod").isin(products))
+    per = raw.groupBy("codprod").agg(
+        F.min("ds").alias("lo"), F.max("ds").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("ds", "raw"))).alias("by_day"),
+        F.array_sort(F.collect_list("raw")).alias("sorted"), F.count(F.lit(1)).alias("sales_days"),
+        F.sum("raw").alias("total"), F.sum(F.col("raw") * F.col("raw")).alias("sumsq"))
+    # A few bytes per product before the arrays are built: spread the rows so the array and
+    # explode work is not coalesced onto a handful of tasks.
+    per = per.repartition(max(8, 4 * spark.sparkContext.defaultParallelism), "codprod")
+    n = (F.datediff("hi", "lo") + 1).cast("double")
+    mean = F.col("total") / n
+    std = F.when(n > 1, F.sqrt(F.greatest((F.col("sumsq") - F.col("total") * mean) / (n - 1), F.lit(0.0))))
+    zeros_added = F.col("_n") - F.col("sales_days")
+    negatives = F.size(F.filter("sorted", lambda v: v < 0))
+    observed_zeros = F.size(F.filter("sorted", lambda v: v == 0))
+
+    def order_stat(p):
+        """The ``p``-th (0-based) smallest value of the filled series."""
+        return (F.when(p < negatives, F.element_at("sorted", (p + 1).cast("int")))
+                 .when(p < negatives + observed_zeros + zeros_added, F.lit(0.0))
+                 .otherwise(F.element_at("sorted", (p - zeros_added + 1).cast("int"))))
+
+    stats = per.withColumn("_n", n.cast("int")).select(
+        "codprod", "hi", "by_day", "sales_days", mean.alias("_mean"), std.alias("_std"),
+        ((order_stat(F.floor((F.col("_n") - 1) / 2)) + order_stat(F.floor(F.col("_n") / 2))) / 2).alias("_median"),
+        F.greatest("lo", F.date_sub("hi", max_days - 1)).alias("start"))
+    days = F.sequence("start", "hi")
+
+    def outlier(v):
+        return F.col("_std").isNotNull() & (F.col("_std") != 0) & (F.abs(v - F.col("_mean")) / F.col("_std") > z)
+
+    filled = stats.withColumn("_raw", F.transform(days, lambda d: F.coalesce(F.col("by_day")[d], F.lit(0.0))))
+    return filled.select(
+        "codprod", "start",
+        F.transform("_raw", lambda v: F.when(outlier(v), F.col("_median")).otherwise(v)).alias("y"),
+        F.transform("_raw", lambda v: outlier(v)).alias("replaced"),
+        F.transform(days, lambda d: F.map_contains_key("by_day", d)).alias("observed"),
+        F.col("sales_days").cast("int").alias("sales_days"))
+
+
+def explode_series(rows: DataFrame) -> DataFrame:
+    """Per-product series rows to one row per ``(codprod, ds)``."""
+    return (rows.select("codprod", "start", "sales_days",
+                        F.posexplode(F.arrays_zip("y", "replaced", "observed")).alias("_i", "_v"))
+                .select("codprod", F.date_add("start", F.col("_i")).alias("ds"), F.col("_v.y").alias("y"),
+                        F.col("_v.replaced").alias("replaced"), F.col("_v.observed").alias("observed"),
+                        "sales_days"))
+
+
 def demand_series(spark: SparkSession, root: str, max_days: int = MAX_DAYS, z: float = 3.0) -> DataFrame:
     """``(codprod, ds, y, replaced, observed, sales_days)`` for every product.
 
     ``observed`` marks days that had a sales line before filling and
     ``sales_days`` counts them over the whole filled series.
     """
-    raw = daily_quantities(spark, root)
-    bounds = raw.groupBy("codprod").agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"))
-    days = bounds.select("codprod", "hi", F.explode(F.sequence("lo", "hi")).alias("ds"))
-    filled = days.join(raw, ["codprod", "ds"], "left").select(
-        "codprod", "ds", "hi", F.coalesce("raw", F.lit(0.0)).alias("y"), F.col("raw").isNotNull().alias("observed"))
-    whole = Window.partitionBy("codprod")
-    stats = filled.select(
-        "*", F.avg("y").over(whole).alias("_mean"), F.stddev_samp("y").over(whole).alias("_std"),
-        F.median("y").over(whole).alias("_median"),
-        F.sum(F.col("observed").cast("int")).over(whole).alias("sales_days"))
-    outlier = (F.col("_std").isNotNull() & (F.col("_std") != 0)
-               & (F.abs(F.col("y") - F.col("_mean")) / F.col("_std") > z))
-    return (stats.filter(F.col("ds") > F.date_sub("hi", max_days))
-                 .select("codprod", "ds", F.when(outlier, F.col("_median")).otherwise(F.col("y")).alias("y"),
-                         outlier.alias("replaced"), "observed", "sales_days"))
+    return explode_series(product_series(spark, root, max_days, z))
 
 
 def daily_product_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -153,16 +204,24 @@ def holidays_by_day(spark: SparkSession, start_year: int, end_year: int) -> Data
             .agg(F.min("holiday_idx").alias("holiday")))
 
 
-def fit_demand_models(series: DataFrame, holidays: DataFrame, use_holidays: bool = True,
+def holiday_days(spark: SparkSession, start_year: int, end_year: int) -> dict[int, int]:
+    """The holiday calendar as ``{days since 1970-01-01: holiday index}``: about 13 entries per year."""
+    epoch = EPOCH.astype(object)
+    return {(r["ds"] - epoch).days: int(r["holiday"])
+            for r in holidays_by_day(spark, start_year, end_year).collect()}
+
+
+def fit_demand_models(spark: SparkSession, rows: DataFrame, holidays: dict[int, int], use_holidays: bool = True,
                       min_sales_days: int = MIN_SALES_DAYS) -> DataFrame:
-    """One parameter row per product (failed fits carry a reason); see ``demand_model``.
+    """One parameter row per product row ``(codprod, start, y, sales_days)``; failed fits carry a reason.
 
-    ``holidays`` is the per-day calendar: about 13 rows per year of the data's
-    span, so broadcasting it is bounded by the time range, not the volume.
+    The rows are spread over several tasks per core before the Python stage, so
+    adaptive partition coalescing (which sees only a few bytes per product)
+    cannot squeeze the numerical work onto a handful of tasks.
     """
-    rows = (series.join(F.broadcast(holidays), "ds", "left")
-                  .select("codprod", "ds", "y", F.coalesce("holiday", F.lit(-1)).alias("holiday"), "sales_days"))
-    return rows.groupBy("codprod").applyInPandas(fit_groups(use_holidays, min_sales_days), MODEL_SCHEMA)
+    return (rows.select("codprod", "start", "y", "sales_days")
+                .repartition(max(8, 4 * spark.sparkContext.defaultParallelism), "codprod")
+                .mapInPandas(fit_batches(holidays, use_holidays, min_sales_days), MODEL_SCHEMA))
 
 
 def save_models(spark: SparkSession, models: DataFrame, path: str | None = None) -> DataFrame:
@@ -177,20 +236,18 @@ def forecast_from_models(spark: SparkSession, models: DataFrame, horizon: Column
     bounds = models.agg(F.min("first_day").alias("lo"), F.max("last_day").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], FORECAST_SCHEMA)
-    calendar = holidays_by_day(spark, bounds["lo"].year, bounds["hi"].year + 2).collect()
-    epoch = EPOCH.astype(object)
-    by_day = {(r["ds"] - epoch).days: int(r["holiday"]) for r in calendar}
+    by_day = holiday_days(spark, bounds["lo"].year, bounds["hi"].year + 2)
     horizon_col = horizon if isinstance(horizon, Column) else F.lit(horizon)
     todo = models.filter(F.col("ok")).withColumn("horizon", horizon_col.cast("int"))
-    return todo.mapInPandas(forecast_batches(by_day), FORECAST_SCHEMA)
+    parts = max(8, 4 * spark.sparkContext.defaultParallelism)
+    return todo.repartition(parts, "codprod").mapInPandas(forecast_batches(by_day), FORECAST_SCHEMA)
 
 
 def demand_models(spark: SparkSession, root: str, models_path: str | None = None,
                   use_holidays: bool = True) -> DataFrame:
     """Fit every product's series and save the parameter table (failures included, with a reason)."""
-    series = demand_series(spark, root)
     lo, hi = _sales_years(spark, root)
-    fitted = fit_demand_models(series, holidays_by_day(spark, lo, hi + 1), use_holidays)
+    fitted = fit_demand_models(spark, product_series(spark, root), holiday_days(spark, lo, hi + 1), use_holidays)
     return save_models(spark, fitted, models_path)
 
 
@@ -302,27 +359,23 @@ FROM m"""
 def forecast_backtest(spark: SparkSession, root: str, min_days: int = 30, train_share: float = 0.8,
                       models_path: str | None = None) -> DataFrame:
     """Refit on the first ``int(0.8 n)`` series days (no holiday effects) and score the held-out rest."""
-    series = demand_series(spark, root)
-    order = Window.partitionBy("codprod").orderBy("ds")
-    indexed = stage(spark, series.withColumn("_i", F.row_number().over(order))
-                                 .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("codprod")))
-                                 .filter(F.col("_n") >= min_days)
-                                 .withColumn("_train", F.floor(F.col("_n") * train_share).cast("int")),
-                    "backtest-series")
-    train = indexed.filter(F.col("_i") <= F.col("_train"))
-    test = indexed.filter(F.col("_i") > F.col("_train")).select("codprod", "ds", F.col("y").alias("actual"))
+    rows = stage(spark, product_series(spark, root).filter(F.size("y") >= min_days)
+                 .withColumn("n_train", F.floor(F.size("y") * train_share).cast("int"))
+                 .withColumn("n_test", (F.size("y") - F.col("n_train")).cast("int")), "backtest-series")
+    train = rows.select("codprod", "start", F.slice("y", 1, F.col("n_train")).alias("y"), "sales_days")
     lo, hi = _sales_years(spark, root)
-    models = save_models(spark, fit_demand_models(train, holidays_by_day(spark, lo, hi + 1), use_holidays=False,
+    models = save_models(spark, fit_demand_models(spark, train, holiday_days(spark, lo, hi + 1), use_holidays=False,
                                                   min_sales_days=0), models_path)
-    sizes = indexed.groupBy("codprod").agg(F.first("_train").alias("n_train"), F.first("_n").alias("_n"))
-    horizon = models.join(sizes, "codprod").select("codprod", (F.col("_n") - F.col("n_train")).alias("_h"))
-    predicted = forecast_from_models(spark, models.join(horizon, "codprod"), F.col("_h"))
+    horizon = rows.select("codprod", "n_test")
+    predicted = forecast_from_models(spark, models.join(horizon, "codprod"), F.col("n_test"))
+    test = (rows.select("codprod", "start", "n_train", F.posexplode("y").alias("_i", "actual"))
+                .filter(F.col("_i") >= F.col("n_train"))
+                .select("codprod", F.date_add("start", F.col("_i")).alias("ds"), "actual"))
     scored = accuracy_metrics(test.join(predicted.select("codprod", "ds", F.col("yhat").alias("predicted")),
                                         ["codprod", "ds"]), ["codprod"])
-    return (sizes.join(scored, "codprod")
-                 .select("codprod", F.col("n_train").cast("bigint").alias("n_train"),
-                         (F.col("_n") - F.col("n_train")).cast("bigint").alias("n_test"),
-                         "mape", "mae", "rmse", "r2"))
+    return (rows.join(scored, "codprod")
+                .select("codprod", F.col("n_train").cast("bigint").alias("n_train"),
+                        F.col("n_test").cast("bigint").alias("n_test"), "mape", "mae", "rmse", "r2"))
 
 
 def category_forecast_portfolio(spark: SparkSession, root: str, group: str = "FREIOS", top: int = 10,
@@ -335,9 +388,9 @@ def category_forecast_portfolio(spark: SparkSession, root: str, group: str = "FR
     keys = [r["codprod"] for r in
             sold.orderBy(F.col("quantity").desc(), F.col("codprod").asc()).limit(top).select("codprod").collect()]
     chosen = spark.createDataFrame([(k,) for k in keys], "codprod bigint")
-    series = demand_series(spark, root).filter(F.col("codprod").isin(keys))
     lo, hi = _sales_years(spark, root)
-    models = save_models(spark, fit_demand_models(series, holidays_by_day(spark, lo, hi + 1)), models_path)
+    series = product_series(spark, root, products=keys)
+    models = save_models(spark, fit_demand_models(spark, series, holiday_days(spark, lo, hi + 1)), models_path)
     periods = max(0, min(int(periods), MAX_PERIODS))
     totals = forecast_from_models(spark, models, periods).groupBy("codprod").agg(F.sum("yhat").alias("_total"))
     per_product = (chosen.join(models.select("codprod", "ok"), "codprod", "left").join(totals, "codprod", "left")
@@ -366,12 +419,12 @@ def refresh_model_registry(spark: SparkSession, root: str, registry: str, force:
     and whether it was trained in this refresh or reused.
     """
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    series = demand_series(spark, root)
+    series = product_series(spark, root)
     existing = _read_registry(spark, registry)
     if existing is not None and not force:
         series = series.join(existing.select("codprod").distinct(), "codprod", "left_anti")
     lo, hi = _sales_years(spark, root)
-    fitted = fit_demand_models(series, holidays_by_day(spark, lo, hi + 1))
+    fitted = fit_demand_models(spark, series, holiday_days(spark, lo, hi + 1))
     fitted.withColumn("trained_at", F.lit(trained_at).cast("timestamp_ntz")) \
           .write.mode("append").parquet(registry)
     latest = (spark.read.parquet(registry).groupBy("codprod")
