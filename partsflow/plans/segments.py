@@ -10,6 +10,8 @@ cluster numbers.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,22 +45,34 @@ FROM sales_docs GROUP BY codparc HAVING sum(vlrnota) > 0"""
 
 
 def kmeans_clusters(spark: SparkSession, df: DataFrame, key: str, features: list[str], k: int,
-                    restarts: int = 10, seed: int = 42, max_iter: int = 100, partitions: int = 16) -> DataFrame:
-    """``(key, cluster)``: k-means on standardised ``features``, best of ``restarts`` seeds by cost."""
+                    restarts: int = 10, seed: int = 42, max_iter: int = 100,
+                    rows_per_partition: int = 200_000) -> DataFrame:
+    """``(key, cluster)``: k-means on standardised ``features``, best of ``restarts`` seeds by cost.
+
+    The number of partitions follows the row count (``rows_per_partition``),
+    so small tables do not pay a task per core on every iteration and large
+    ones are spread over the cluster.
+    """
     assembled = VectorAssembler(inputCols=features, outputCol="_raw").transform(
         df.select(key, *[F.col(c).cast("double").alias(c) for c in features]))
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled).select(key, "features")
     # Fixed partitioning and order make the seeded initialisation depend on the data only.
-    fixed = stage(spark, scaled, "kmeans-input").repartition(partitions, key).sortWithinPartitions(key).cache()
-    best = None
-    for attempt in range(restarts):
+    staged = stage(spark, scaled, "kmeans-input")
+    partitions = max(1, min(4 * spark.sparkContext.defaultParallelism, -(-staged.count() // rows_per_partition)))
+    fixed = staged.repartition(partitions, key).sortWithinPartitions(key).cache()
+
+    def fit(attempt: int):
         model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, featuresCol="features",
                        predictionCol="cluster").fit(fixed)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1].transform(fixed).select(key, "cluster")
+        return model.summary.trainingCost, attempt, model
+
+    # The restarts are independent jobs; submitting them together keeps the cluster busy
+    # while each one waits on its per-iteration scheduling.
+    with ThreadPoolExecutor(max_workers=min(restarts, 4)) as pool:
+        fits = list(pool.map(fit, range(restarts)))
+    best = min(fits, key=lambda f: (f[0], f[1]))
+    return best[2].transform(fixed).select(key, "cluster")
 
 
 def _name_clusters(measures: DataFrame, clusters: DataFrame, key: str, order_by, names) -> DataFrame:
