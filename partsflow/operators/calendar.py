@@ -8,7 +8,7 @@ calendar is a tiny table of about 13 rows per year.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.operators.demand_model import HOLIDAY_NAMES
@@ -35,22 +35,28 @@ EASTER_HOLIDAYS = (
 )
 
 
-def easter_sunday(year: Column) -> Column:
-    """Gregorian Easter Sunday of ``year`` (an integer column)."""
-    a = year % 19
-    b = F.floor(year / 100)
-    c = year % 100
-    d = F.floor(b / 4)
-    e = b % 4
-    f = F.floor((b + 8) / 25)
-    g = F.floor((b - f + 1) / 3)
-    h = (19 * a + b - d - g + 15) % 30
-    i = F.floor(c / 4)
-    k = c % 4
-    l_ = (32 + 2 * e + 2 * i - h - k) % 7
-    m = F.floor((a + 11 * h + 22 * l_) / 451)
-    n = h + l_ - 7 * m + 114
-    return F.make_date(year.cast("int"), F.floor(n / 31).cast("int"), (n % 31 + 1).cast("int"))
+def with_easter_sunday(years: DataFrame, year: str = "year", out: str = "easter") -> DataFrame:
+    """Add the Gregorian Easter Sunday of the integer column ``year`` as the date column ``out``.
+
+    Each intermediate term is its own column, computed once: written as one
+    nested expression, the terms that are used several times would be copied
+    into every place that refers to them.
+    """
+    y = F.col(year)
+    steps = (
+        ("_a", y % 19), ("_b", F.floor(y / 100)), ("_c", y % 100),
+        ("_d", F.floor(F.col("_b") / 4)), ("_e", F.col("_b") % 4), ("_f", F.floor((F.col("_b") + 8) / 25)),
+        ("_g", F.floor((F.col("_b") - F.col("_f") + 1) / 3)),
+        ("_h", (19 * F.col("_a") + F.col("_b") - F.col("_d") - F.col("_g") + 15) % 30),
+        ("_i", F.floor(F.col("_c") / 4)), ("_k", F.col("_c") % 4),
+        ("_l", (32 + 2 * F.col("_e") + 2 * F.col("_i") - F.col("_h") - F.col("_k")) % 7),
+        ("_m", F.floor((F.col("_a") + 11 * F.col("_h") + 22 * F.col("_l")) / 451)),
+        ("_n", F.col("_h") + F.col("_l") - 7 * F.col("_m") + 114),
+    )
+    for name, expr in steps:
+        years = years.withColumn(name, expr)
+    easter = F.make_date(y.cast("int"), F.floor(F.col("_n") / 31).cast("int"), (F.col("_n") % 31 + 1).cast("int"))
+    return years.withColumn(out, easter).drop(*[name for name, _ in steps])
 
 
 def holiday_calendar(spark: SparkSession, start_year: int, end_year: int, carnival: bool = True,
@@ -62,8 +68,8 @@ def holiday_calendar(spark: SparkSession, start_year: int, end_year: int, carniv
               or (nm.endswith("Carnaval") and carnival) or (nm == "Corpus Christi" and corpus_christi)]
     fixed = F.array(*[F.struct(F.make_date(F.col("year"), F.lit(mo), F.lit(dy)).alias("ds"),
                                F.lit(nm).alias("holiday")) for mo, dy, nm in FIXED_HOLIDAYS])
-    moving = F.array(*[F.struct(F.date_add(easter_sunday(F.col("year")), off).alias("ds"),
+    moving = F.array(*[F.struct(F.date_add(F.col("easter"), off).alias("ds"),
                                 F.lit(nm).alias("holiday")) for off, nm in wanted])
-    rows = years.select(F.explode(F.concat(fixed, moving)).alias("h")).select("h.*")
+    rows = with_easter_sunday(years).select(F.explode(F.concat(fixed, moving)).alias("h")).select("h.*")
     index = F.create_map(*[x for i, nm in enumerate(HOLIDAY_NAMES) for x in (F.lit(nm), F.lit(i))])
     return rows.withColumn("holiday_idx", index[F.col("holiday")].cast("int"))

@@ -60,7 +60,7 @@ def product_series(spark: SparkSession, root: str, max_days: int = MAX_DAYS, z:
         raw = raw.filter(F.col("codprod").isin(products))
     per = raw.groupBy("codprod").agg(
         F.min("ds").alias("lo"), F.max("ds").alias("hi"),
-        F.map_from_entries(F.collect_list(F.struct("ds", "raw"))).alias("by_day"),
+        F.array_sort(F.collect_list(F.struct("ds", "raw"))).alias("entries"),
         F.array_sort(F.collect_list("raw")).alias("sorted"), F.count(F.lit(1)).alias("sales_days"),
         F.sum("raw").alias("total"), F.sum(F.col("raw") * F.col("raw")).alias("sumsq"))
     # A few bytes per product before the arrays are built: spread the rows so the array and
@@ -79,21 +79,34 @@ def product_series(spark: SparkSession, root: str, max_days: int = MAX_DAYS, z:
                  .when(p < negatives + observed_zeros + zeros_added, F.lit(0.0))
                  .otherwise(F.element_at("sorted", (p - zeros_added + 1).cast("int"))))
 
+    start = F.greatest("lo", F.date_sub("hi", max_days - 1))
     stats = per.withColumn("_n", n.cast("int")).select(
-        "codprod", "hi", "by_day", "sales_days", mean.alias("_mean"), std.alias("_std"),
+        "codprod", "sales_days", mean.alias("_mean"), std.alias("_std"),
         ((order_stat(F.floor((F.col("_n") - 1) / 2)) + order_stat(F.floor(F.col("_n") / 2))) / 2).alias("_median"),
-        F.greatest("lo", F.date_sub("hi", max_days - 1)).alias("start"))
-    days = F.sequence("start", "hi")
+        start.alias("start"),
+        # The kept entries as day offsets from ``start`` (ascending) and their quantities.
+        F.transform(F.filter("entries", lambda e: e["ds"] >= start),
+                    lambda e: F.struct(F.datediff(e["ds"], start).alias("i"), e["raw"].alias("v"))).alias("_kept"))
+    # Densify in one pass: each kept entry is preceded by the zero days since the previous one.
+    # (A lookup per calendar day would scan the product's entries for every day.)
+    previous = F.concat(F.array(F.lit(-1)), F.slice(F.col("_kept.i"), 1, F.greatest(F.size("_kept") - 1, F.lit(0))))
+
+    def dense(gap_value, value):
+        return F.flatten(F.zip_with("_kept", previous, lambda e, p: F.concat(
+            F.array_repeat(gap_value, e["i"] - p - 1), F.array(value(e)))))
+
+    filled = stats.select("codprod", "start", "sales_days", "_mean", "_std", "_median",
+                          dense(F.lit(0.0), lambda e: e["v"]).alias("_raw"),
+                          dense(F.lit(False), lambda e: F.lit(True)).alias("observed"))
 
     def outlier(v):
         return F.col("_std").isNotNull() & (F.col("_std") != 0) & (F.abs(v - F.col("_mean")) / F.col("_std") > z)
 
-    filled = stats.withColumn("_raw", F.transform(days, lambda d: F.coalesce(F.col("by_day")[d], F.lit(0.0))))
     return filled.select(
         "codprod", "start",
         F.transform("_raw", lambda v: F.when(outlier(v), F.col("_median")).otherwise(v)).alias("y"),
         F.transform("_raw", lambda v: outlier(v)).alias("replaced"),
-        F.transform(days, lambda d: F.map_contains_key("by_day", d)).alias("observed"),
+        "observed",
         F.col("sales_days").cast("int").alias("sales_days"))
 
 
@@ -207,8 +220,11 @@ def holidays_by_day(spark: SparkSession, start_year: int, end_year: int) -> Data
 def holiday_days(spark: SparkSession, start_year: int, end_year: int) -> dict[int, int]:
     """The holiday calendar as ``{days since 1970-01-01: holiday index}``: about 13 entries per year."""
     epoch = EPOCH.astype(object)
-    return {(r["ds"] - epoch).days: int(r["holiday"])
-            for r in holidays_by_day(spark, start_year, end_year).collect()}
+    by_day: dict[int, int] = {}
+    for r in holiday_calendar(spark, start_year, end_year).select("ds", "holiday_idx").collect():
+        day = (r["ds"] - epoch).days
+        by_day[day] = min(by_day.get(day, r["holiday_idx"]), r["holiday_idx"])
+    return by_day
 
 
 def fit_demand_models(spark: SparkSession, rows: DataFrame, holidays: dict[int, int], use_holidays: bool = True,
