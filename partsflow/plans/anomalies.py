@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsflow.operators.isolation_forest import NODE_SCHEMA, Forest, build_groups, score_batches
+from partsflow.operators.totals import with_totals
 from partsflow.plans.common import load_sales_lines
 from partsflow.session import stage, work_folder
 
@@ -89,7 +90,7 @@ def anomaly_summary_of(spark: SparkSession, scored: DataFrame, cuts=SEVERITY_CUT
     per = scored.filter("is_anomaly").groupBy(severity(cuts=cuts).alias("severity")).agg(
         F.count(F.lit(1)).alias("n"))
     levels = spark.createDataFrame([(s,) for s in reversed(SEVERITY_ORDER)], "severity string")
-    return (levels.join(per, "severity", "left").crossJoin(totals)
+    return (with_totals(levels.join(per, "severity", "left"), totals)
                   .select("severity", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "anomalies", "total",
                           F.coalesce(F.try_divide(100 * F.col("anomalies"), F.col("total")), F.lit(0.0))
                            .cast("double").alias("rate_pct"), "min_score"))

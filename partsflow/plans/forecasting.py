@@ -27,6 +27,7 @@ from partsflow.operators.demand_model import (
 )
 from partsflow.operators.timeseries import iso_weekday
 from partsflow.operators.ranking import top_n
+from partsflow.operators.totals import with_totals
 from partsflow.plans.common import CURRENT_DOCUMENTS_CTE, load_sales_documents, load_sales_lines
 from partsflow.session import stage, work_folder
 from partsflow.sources.tables import read_table
@@ -211,16 +212,11 @@ def _sales_years(spark: SparkSession, root: str) -> tuple[int, int]:
     return row["lo"].year, row["hi"].year
 
 
-def holidays_by_day(spark: SparkSession, start_year: int, end_year: int) -> DataFrame:
-    """``(ds, holiday)``: one holiday index per date (the first when two fall on one day)."""
-    return (holiday_calendar(spark, start_year, end_year).groupBy("ds")
-            .agg(F.min("holiday_idx").alias("holiday")))
-
-
 def holiday_days(spark: SparkSession, start_year: int, end_year: int) -> dict[int, int]:
     """The holiday calendar as ``{days since 1970-01-01: holiday index}``: about 13 entries per year."""
     epoch = EPOCH.astype(object)
     by_day: dict[int, int] = {}
+    # The first holiday (by index) wins when two fall on one day.
     for r in holiday_calendar(spark, start_year, end_year).select("ds", "holiday_idx").collect():
         day = (r["ds"] - epoch).days
         by_day[day] = min(by_day.get(day, r["holiday_idx"]), r["holiday_idx"])
@@ -247,12 +243,29 @@ def save_models(spark: SparkSession, models: DataFrame, path: str | None = None)
     return spark.read.parquet(path)
 
 
-def forecast_from_models(spark: SparkSession, models: DataFrame, horizon: Column | int) -> DataFrame:
-    """Daily forecasts for ``horizon`` days after each successful model's last day."""
-    bounds = models.agg(F.min("first_day").alias("lo"), F.max("last_day").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return spark.createDataFrame([], FORECAST_SCHEMA)
-    by_day = holiday_days(spark, bounds["lo"].year, bounds["hi"].year + 2)
+def sales_holidays(spark: SparkSession, root: str) -> dict[int, int]:
+    """Holidays from the first sales year to two years after the last.
+
+    That covers every series day and every forecast day (at most a year past a
+    series' end), so one small calendar serves both fitting and prediction.
+    """
+    lo, hi = _sales_years(spark, root)
+    return holiday_days(spark, lo, hi + 2)
+
+
+def forecast_from_models(spark: SparkSession, models: DataFrame, horizon: Column | int,
+                         holidays: dict[int, int] | None = None) -> DataFrame:
+    """Daily forecasts for ``horizon`` days after each successful model's last day.
+
+    ``holidays`` must cover the forecast days; without it the calendar is built
+    from the models' date range.
+    """
+    by_day = holidays
+    if by_day is None:
+        bounds = models.agg(F.min("first_day").alias("lo"), F.max("last_day").alias("hi")).first()
+        if bounds is None or bounds["lo"] is None:
+            return spark.createDataFrame([], FORECAST_SCHEMA)
+        by_day = holiday_days(spark, bounds["lo"].year, bounds["hi"].year + 2)
     horizon_col = horizon if isinstance(horizon, Column) else F.lit(horizon)
     todo = models.filter(F.col("ok")).withColumn("horizon", horizon_col.cast("int"))
     parts = max(8, 4 * spark.sparkContext.defaultParallelism)
@@ -260,10 +273,10 @@ def forecast_from_models(spark: SparkSession, models: DataFrame, horizon: Column
 
 
 def demand_models(spark: SparkSession, root: str, models_path: str | None = None,
-                  use_holidays: bool = True) -> DataFrame:
+                  use_holidays: bool = True, holidays: dict[int, int] | None = None) -> DataFrame:
     """Fit every product's series and save the parameter table (failures included, with a reason)."""
-    lo, hi = _sales_years(spark, root)
-    fitted = fit_demand_models(spark, product_series(spark, root), holiday_days(spark, lo, hi + 1), use_holidays)
+    holidays = sales_holidays(spark, root) if holidays is None else holidays
+    fitted = fit_demand_models(spark, product_series(spark, root), holidays, use_holidays)
     return save_models(spark, fitted, models_path)
 
 
@@ -275,8 +288,9 @@ def forecast_failures(models: DataFrame) -> DataFrame:
 def demand_forecast(spark: SparkSession, root: str, periods: int = 30, models_path: str | None = None) -> DataFrame:
     """Daily forecast with 80% bounds and weekly effect for ``periods`` days after each product's history."""
     periods = max(0, min(int(periods), MAX_PERIODS))
-    models = demand_models(spark, root, models_path)
-    return forecast_from_models(spark, models, periods)
+    holidays = sales_holidays(spark, root)
+    models = demand_models(spark, root, models_path, holidays=holidays)
+    return forecast_from_models(spark, models, periods, holidays)
 
 
 def forecast_summary_of(forecast: DataFrame) -> DataFrame:
@@ -379,11 +393,11 @@ def forecast_backtest(spark: SparkSession, root: str, min_days: int = 30, train_
                  .withColumn("n_train", F.floor(F.size("y") * train_share).cast("int"))
                  .withColumn("n_test", (F.size("y") - F.col("n_train")).cast("int")), "backtest-series")
     train = rows.select("codprod", "start", F.slice("y", 1, F.col("n_train")).alias("y"), "sales_days")
-    lo, hi = _sales_years(spark, root)
-    models = save_models(spark, fit_demand_models(spark, train, holiday_days(spark, lo, hi + 1), use_holidays=False,
+    holidays = sales_holidays(spark, root)
+    models = save_models(spark, fit_demand_models(spark, train, holidays, use_holidays=False,
                                                   min_sales_days=0), models_path)
     horizon = rows.select("codprod", "n_test")
-    predicted = forecast_from_models(spark, models.join(horizon, "codprod"), F.col("n_test"))
+    predicted = forecast_from_models(spark, models.join(horizon, "codprod"), F.col("n_test"), holidays)
     test = (rows.select("codprod", "start", "n_train", F.posexplode("y").alias("_i", "actual"))
                 .filter(F.col("_i") >= F.col("n_train"))
                 .select("codprod", F.date_add("start", F.col("_i")).alias("ds"), "actual"))
@@ -404,18 +418,18 @@ def category_forecast_portfolio(spark: SparkSession, root: str, group: str = "FR
     keys = [r["codprod"] for r in
             sold.orderBy(F.col("quantity").desc(), F.col("codprod").asc()).limit(top).select("codprod").collect()]
     chosen = spark.createDataFrame([(k,) for k in keys], "codprod bigint")
-    lo, hi = _sales_years(spark, root)
+    holidays = sales_holidays(spark, root)
     series = product_series(spark, root, products=keys)
-    models = save_models(spark, fit_demand_models(spark, series, holiday_days(spark, lo, hi + 1)), models_path)
+    models = save_models(spark, fit_demand_models(spark, series, holidays), models_path)
     periods = max(0, min(int(periods), MAX_PERIODS))
-    totals = forecast_from_models(spark, models, periods).groupBy("codprod").agg(F.sum("yhat").alias("_total"))
+    totals = forecast_from_models(spark, models, periods, holidays).groupBy("codprod").agg(F.sum("yhat").alias("_total"))
     per_product = (chosen.join(models.select("codprod", "ok"), "codprod", "left").join(totals, "codprod", "left")
                          .select("codprod", F.coalesce("ok", F.lit(False)).alias("ok"),
                                  F.when(F.col("ok"), F.coalesce("_total", F.lit(0.0))).alias("forecast_total")))
     summary = per_product.agg(F.sum("forecast_total").alias("group_total"),
                               F.count_if(F.col("ok")).alias("successes"),
                               F.count_if(~F.col("ok")).alias("failures"))
-    return per_product.crossJoin(summary)
+    return with_totals(per_product, summary)
 
 
 # --- model registry ------------------------------------------------------------------------------
@@ -439,8 +453,7 @@ def refresh_model_registry(spark: SparkSession, root: str, registry: str, force:
     existing = _read_registry(spark, registry)
     if existing is not None and not force:
         series = series.join(existing.select("codprod").distinct(), "codprod", "left_anti")
-    lo, hi = _sales_years(spark, root)
-    fitted = fit_demand_models(spark, series, holiday_days(spark, lo, hi + 1))
+    fitted = fit_demand_models(spark, series, sales_holidays(spark, root))
     fitted.withColumn("trained_at", F.lit(trained_at).cast("timestamp_ntz")) \
           .write.mode("append").parquet(registry)
     latest = (spark.read.parquet(registry).groupBy("codprod")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from partsflow.operators.documents import CANCELLED, PURCHASE_INVOICE, PURCHASE_ORDER
 from partsflow.operators.filters import dynamic_filter, period_bounds
 from partsflow.operators.ranking import abc_classes
+from partsflow.operators.totals import with_totals
 from partsflow.plans.common import load_current_documents, load_items, load_sales_lines
 from partsflow.plans.stock import book_by_product
 from partsflow.session import stage
@@ -199,7 +200,7 @@ def _stock_frames(spark: SparkSession, root: str, start, end, filters: dict) ->
 def _turnover(f: dict) -> DataFrame:
     sold = f["sales"].agg(F.sum(F.col("qtdneg") * F.col("vlrunit")).alias("s"))
     held = f["stock"].agg(F.sum(F.col("estoque") * F.col("vlrunit")).alias("h"))
-    return sold.crossJoin(held).select(*_row("stock_turnover", None,
+    return with_totals(sold, held).select(*_row("stock_turnover", None,
                                              F.coalesce(F.round(F.try_divide("s", "h"), 2), F.lit(0))))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsflow.operators.ranking import abc_classes
+from partsflow.operators.totals import with_totals
 from partsflow.plans.common import SALES_CTES, load_sales_documents, load_sales_lines
 from partsflow.session import stage
 from partsflow.sources.tables import read_table
@@ -103,7 +104,7 @@ def segment_profiles_of(segmented: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"), F.avg("recency_days").alias("mean_recency"),
         F.avg("frequency").alias("mean_frequency"), F.avg(F.col("monetary").cast("double")).alias("mean_monetary"),
         F.sum("monetary").cast("decimal(28,2)").alias("revenue"))
-    return per.crossJoin(totals).select(
+    return with_totals(per, totals).select(
         "segment", "customers", "mean_recency", "mean_frequency", "mean_monetary", "revenue",
         (100 * F.col("customers") / F.col("_all")).alias("customer_pct"),
         F.coalesce(F.try_divide(100 * F.col("revenue").cast("double"), F.col("_revenue").cast("double")),
@@ -174,7 +175,7 @@ def product_profiles_of(segmented: DataFrame) -> DataFrame:
     tops = best.groupBy("segment").agg(
         F.transform(F.array_sort(F.collect_list(F.struct(F.col("_r").alias("r"), F.col("codprod").alias("k")))),
                     lambda s: s["k"]).alias("top5"))
-    return per.join(tops, "segment").crossJoin(totals).select(
+    return with_totals(per.join(tops, "segment"), totals).select(
         "segment", "products", "volume", "revenue", (100 * F.col("products") / F.col("_all")).alias("product_pct"),
         F.coalesce(F.try_divide(100 * F.col("revenue").cast("double"), F.col("_revenue").cast("double")),
                    F.lit(0.0)).alias("revenue_pct"),
