@@ -191,6 +191,25 @@ SELECT l.nunota, l.sequencia, l.codprod, l.codtipoper, o.descroper, l.qtdneg, s.
 FROM l JOIN s USING (codprod) LEFT JOIN o USING (codtipoper) WHERE s.wms - s.erp > 0"""
 
 
+def pending_divergence_summary(spark: SparkSession, root: str, company: int = 7) -> DataFrame:
+    """Headline figures of the pending-line divergence report, one row.
+
+    Distinct products and documents among the report's lines, the divergence
+    summed over its lines, and the largest line divergence (0 for an empty report).
+    """
+    lines = pending_item_divergence(spark, root, company)
+    return lines.agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("codprod").alias("products"),
+        F.count_distinct("nunota").alias("documents"),
+        F.coalesce(F.sum("divergence"), F.lit(0)).cast(Q).alias("total_divergence"),
+        F.coalesce(F.max("divergence"), F.lit(0)).cast(Q).alias("largest_divergence"))
+
+
+PENDING_DIVERGENCE_SUMMARY_SQL = "SELECT count(*) AS lines, count(DISTINCT codprod) AS products, " \
+    "count(DISTINCT nunota) AS documents, coalesce(sum(divergence), 0)::DECIMAL(38,4) AS total_divergence, " \
+    "coalesce(max(divergence), 0)::DECIMAL(38,4) AS largest_divergence FROM (" + PENDING_ITEM_DIVERGENCE_SQL + ")"
+
+
 def usable_wms(spark: SparkSession, root: str) -> DataFrame:
     """Usable warehouse balance per (company, product) of WMS companies."""
     wms_companies = read_table(spark, root, "company").filter(F.col("utilizawms") == "S").select("codemp")
@@ -263,8 +282,11 @@ atp2 AS (SELECT *, CASE WHEN commercial <= 0 THEN 0 ELSE least(commercial, physi
 AVAILABLE_TO_PROMISE_SQL = ATP_CTES + "SELECT * FROM atp2"
 
 
-def stock_reconciliation(spark: SparkSession, root: str, company: int = 1, n: int = 5000) -> DataFrame:
-    """Products whose book stock at the adjustment location differs from usable warehouse stock."""
+def reconciliation_rows(spark: SparkSession, root: str, company: int = 1) -> DataFrame:
+    """Every product whose book stock at the adjustment location differs from usable warehouse stock.
+
+    Columns ``codprod, erp, wms, difference (erp - wms), atp``.
+    """
     location = (read_table(spark, root, "company").filter(F.col("codemp") == company)
                 .select("codemp", F.col("wmslocalajest").alias("codlocal")))
     erp = book_by_product(read_table(spark, root, "stock").join(location, ["codemp", "codlocal"], "left_semi"))
@@ -276,6 +298,12 @@ def stock_reconciliation(spark: SparkSession, root: str, company: int = 1, n: in
             .filter(F.col("erp") != F.col("wms"))
             .withColumn("difference", (F.col("erp") - F.col("wms")).cast(Q))
             .join(atp, "codprod", "left"))
+    return rows
+
+
+def stock_reconciliation(spark: SparkSession, root: str, company: int = 1, n: int = 5000) -> DataFrame:
+    """The ``n`` largest book/warehouse differences, with totals over all differing products."""
+    rows = reconciliation_rows(spark, root, company)
     totals = rows.agg(F.sum("erp").cast(Q).alias("e"), F.sum("wms").cast(Q).alias("w"),
                       F.sum(F.abs("difference")).cast(Q).alias("a"))
     top = rows.orderBy(F.abs("difference").desc(), "codprod").limit(n)
@@ -340,3 +368,23 @@ STOCK_BY_ADDRESS_SQL = """
 SELECT codend, codprod, controle, tipdoca, bloqueado, estoque, saidpend,
        (estoque - coalesce(saidpend, 0))::DECIMAL(18,4) AS available
 FROM wms_stock WHERE codemp = 1 AND estoque > 0"""
+
+
+def reconciliation_summary(spark: SparkSession, root: str, company: int = 1) -> DataFrame:
+    """Headline figures of the book/warehouse reconciliation, one row over every differing product.
+
+    Differing products, summed book and usable warehouse stock, and the summed
+    absolute difference.
+    """
+    rows = reconciliation_rows(spark, root, company)
+    return rows.agg(F.count(F.lit(1)).alias("products"),
+                    F.coalesce(F.sum("erp"), F.lit(0)).cast(Q).alias("total_erp"),
+                    F.coalesce(F.sum("wms"), F.lit(0)).cast(Q).alias("total_wms"),
+                    F.coalesce(F.sum(F.abs("difference")), F.lit(0)).cast(Q).alias("total_abs"))
+
+
+RECONCILIATION_SUMMARY_SQL = STOCK_RECONCILIATION_SQL.split("\nSELECT *, (SELECT sum(erp)")[0] + """
+SELECT count(*) AS products, coalesce(sum(erp), 0)::DECIMAL(38,4) AS total_erp,
+       coalesce(sum(wms), 0)::DECIMAL(38,4) AS total_wms,
+       coalesce(sum(abs(difference)), 0)::DECIMAL(38,4) AS total_abs
+FROM r"""
