@@ -47,9 +47,11 @@ class IdRangeReader(DataSourceReader):
 
     def partitions(self):
         lo, hi, step = (int(self.options[k]) for k in ("lo", "hi", "step"))
-        per_partition = int(self.options.get("ranges_per_partition", "16"))
         starts = list(range(lo, hi + 1, step))
         bounds = [(s, s + step) for s in starts]
+        # Ranges are grouped so that there are about ``partitions`` input partitions.
+        target = max(1, int(self.options.get("partitions", "16")))
+        per_partition = int(self.options.get("ranges_per_partition", "0")) or max(1, -(-len(bounds) // target))
         return [RangeGroup(bounds[i:i + per_partition]) for i in range(0, len(bounds), per_partition)]
 
     def read(self, partition: RangeGroup):
@@ -82,12 +84,15 @@ class IdRangeSource(DataSource):
 
 
 def range_scan(spark: SparkSession, path: str, id_column: str, schema: str, step: int = 5000,
-               lo: int | None = None, hi: int | None = None, fetch: str | None = None) -> DataFrame:
+               lo: int | None = None, hi: int | None = None, fetch: str | None = None,
+               partitions: int | None = None) -> DataFrame:
     """Extract ``path`` by id ranges of ``step``; bounds default to the data's own min and max id.
 
     ``schema`` is the DDL of the fetched columns; the result starts with
-    ``range_lo bigint``, the lower bound of the row's range.
+    ``range_lo bigint``, the lower bound of the row's range.  The ranges are
+    spread over ``partitions`` input partitions (default: two per core).
     """
+    partitions = partitions or 2 * spark.sparkContext.defaultParallelism
     if lo is None or hi is None:
         bounds = spark.read.parquet(path).agg(F.min(id_column), F.max(id_column)).first()
         lo = bounds[0] if lo is None else lo
@@ -96,7 +101,8 @@ def range_scan(spark: SparkSession, path: str, id_column: str, schema: str, step
     spark.dataSource.register(IdRangeSource)
     reader = (spark.read.format("id_ranges").schema(full)
               .option("path", path).option("id_column", id_column).option("step", str(step))
-              .option("lo", str(lo if lo is not None else 0)).option("hi", str(hi if hi is not None else -1)))
+              .option("lo", str(lo if lo is not None else 0)).option("hi", str(hi if hi is not None else -1))
+              .option("partitions", str(partitions)))
     if fetch:
         reader = reader.option("fetch", fetch)
     return reader.load()
