@@ -86,10 +86,16 @@ def _name_clusters(measures: DataFrame, clusters: DataFrame, key: str, order_by,
 
 
 def customer_segments_of(spark: SparkSession, rfm: DataFrame, k: int = 4) -> DataFrame:
-    """RFM rows with a named segment: 'VIP' has the highest mean monetary value."""
+    """RFM rows with a named segment: 'VIP' has the highest mean monetary value.
+
+    The RFM rows and the named result (one row per customer) are written once,
+    so the clustering, the naming and every profile read them instead of
+    recomputing them from the sales tables.
+    """
+    rfm = stage(spark, rfm, "customer-rfm")
     clusters = kmeans_clusters(spark, rfm, "codparc", ["recency_days", "frequency", "monetary"], k)
-    return _name_clusters(rfm, clusters, "codparc", F.avg(F.col("monetary").cast("double")),
-                          CUSTOMER_SEGMENT_NAMES)
+    return stage(spark, _name_clusters(rfm, clusters, "codparc", F.avg(F.col("monetary").cast("double")),
+                                       CUSTOMER_SEGMENT_NAMES), "customer-segments")
 
 
 def customer_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
@@ -148,9 +154,15 @@ FROM sold LEFT JOIN uc USING (codprod)"""
 
 
 def product_segments_of(spark: SparkSession, metrics: DataFrame, k: int = 3) -> DataFrame:
-    """Metric rows with a named segment: 'Estrela' holds the greatest total revenue."""
+    """Metric rows with a named segment: 'Estrela' holds the greatest total revenue.
+
+    As for customers, the metric rows and the named result (one row per
+    product) are written once and read by every later step.
+    """
+    metrics = stage(spark, metrics, "product-metrics")
     clusters = kmeans_clusters(spark, metrics, "codprod", ["volume", "revenue", "margin"], k)
-    return _name_clusters(metrics, clusters, "codprod", F.sum("revenue"), PRODUCT_SEGMENT_NAMES)
+    return stage(spark, _name_clusters(metrics, clusters, "codprod", F.sum("revenue"), PRODUCT_SEGMENT_NAMES),
+                 "product-segments")
 
 
 def product_segments(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
