@@ -219,7 +219,7 @@ def forecast_batches(holidays: dict[int, int]):
     """
     def run(batches):
         for pdf in batches:
-            out = []
+            keys, all_days, parts = [], [], []
             for model in pdf.to_dict("records"):
                 horizon = int(model["horizon"])
                 if not model["ok"] or horizon <= 0:
@@ -227,10 +227,14 @@ def forecast_batches(holidays: dict[int, int]):
                 last = _days([model["last_day"]])[0]
                 days = last + np.arange(1, horizon + 1)
                 hol = np.array([holidays.get(int(d), -1) for d in days], dtype=np.int64)
-                yhat, lo, hi, weekly = predict_one(model, days, hol)
-                out.append(pd.DataFrame({
-                    "codprod": model["codprod"], "ds": (EPOCH + days).astype("datetime64[D]").astype(object),
-                    "yhat": yhat, "yhat_lower": lo, "yhat_upper": hi, "weekly": weekly}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                keys.append(np.full(horizon, model["codprod"], dtype=np.int64))
+                all_days.append(days)
+                parts.append(predict_one(model, days, hol))
+            if parts:
+                # One frame per batch: columns are joined as arrays, not as one small frame per model.
+                yhat, lo, hi, weekly = (np.concatenate([p[i] for p in parts]) for i in range(4))
+                yield pd.DataFrame({
+                    "codprod": np.concatenate(keys),
+                    "ds": (EPOCH + np.concatenate(all_days)).astype("datetime64[D]").astype(object),
+                    "yhat": yhat, "yhat_lower": lo, "yhat_upper": hi, "weekly": weekly})
     return run
