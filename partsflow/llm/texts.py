@@ -30,6 +30,11 @@ ALPHANUMERIC[48:58] = ALPHANUMERIC[65:91] = ALPHANUMERIC[97:123] = ALPHANUMERIC[
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z lower-cased."""
+    return _LOWER[data]
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the folder ``root``."""
     return spark.read.parquet(f"{root}/{name}.parquet")
