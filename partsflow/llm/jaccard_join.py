@@ -150,11 +150,11 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id, n_shingles, component_id``.
+    """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id, text_key, n_shingles, component_id``.
 
     Two documents are linked if ``100 * shared >= percent * all`` of their distinct shingles of ``size`` words.  A text
     with fewer words is one shingle; one without words, or null, is linked with nothing.  ``component_id`` is the
-    smallest ``doc_id`` that links lead to.  Rows that share an id are compared like any other rows.
+    smallest ``doc_id`` that links lead to; ``text_key`` is ``xxhash64(text)``.  Rows that share an id are compared like any other rows.
     """
     if percent < 75:
         raise ValueError("the size classes need a similarity of 75% or more")
@@ -168,8 +168,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
                 values, offsets = shingle_sets(part.column("text"), size)
                 sizes = np.diff(offsets)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes), pa.array(set_prints(values, offsets), mask=sizes == 0)],
-                    names=["doc_id", "n_shingles", "print"])
+                    [part.column("doc_id"), part.column("text_key"), pa.array(sizes), pa.array(set_prints(values, offsets), mask=sizes == 0)],
+                    names=["doc_id", "text_key", "n_shingles", "print"])
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,7 +210,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
             out.append(pd.DataFrame({"a": node, "b": node[root]})[root != np.arange(len(root))])
         return pd.concat(out)
 
-    all_prints = stage(spark, texts.mapInArrow(prints, f"doc_id {id_type}, n_shingles long, print long"), "prints")
+    all_prints = stage(spark, texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(prints, f"doc_id {id_type}, text_key long, n_shingles long, print long"), "prints")
     before = F.lag("a").over(Window.partitionBy("key").orderBy("a"))
     candidates = texts.mapInArrow(keys, "key long, a long, b long").select("a", F.coalesce("b", before).alias("b"))
     clusters = stage(spark, components(spark, candidates.filter("b is not null")), "clusters")
@@ -224,9 +224,22 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     roots = components(spark, links)
     joined = all_prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     smallest = joined.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return joined.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return joined.join(smallest, "root", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def without_near_copies(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
+    """The rows of ``docs`` with one document of each group of similar ones: that with the smallest ``doc_id``.
+
+    Documents without words are no one's copies and stay.  Rows that repeat an id and its text are one document.
+    """
+    found = similar_documents(docs, percent, size)
+    copy = (F.col("n_shingles") > 0) & ~F.col("doc_id").eqNullSafe(F.col("component_id"))
+    keys = found.filter(~copy).select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
+    same = docs["doc_id"].eqNullSafe(keys["kept_id"]) & (F.xxhash64(docs["text"]) == keys["kept_key"])
+    return docs.join(keys, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles."""
-    return similar_documents(table(spark, root, "documents"), percent=90, size=3)
+    return similar_documents(table(spark, root, "documents"), percent=90, size=3).drop("text_key")

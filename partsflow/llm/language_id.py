@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from partsflow.llm.texts import buffers, held_out, slices, table
 
@@ -141,29 +142,28 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> By
 def identify(docs: DataFrame, network: ByteNetwork, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of every row with ``lang_pred`` and ``score``, its probability.
 
-    The whole text counts.  A text that is null or holds no letter gets ``und`` and score 0.  Rows are never dropped.
+    ``keep`` must not name ``lang_pred``, ``score`` or ``has_letter``.  The whole text counts.  A text that is null or holds no letter gets ``und`` and score 0.  Rows are never dropped.
     """
-    fields = [docs.schema[c] for c in keep]
-    source = docs.select(*keep, F.col("text").alias("__text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("__letter"))
+    source = docs.select(*dict.fromkeys([*keep, "text"]), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     languages = np.array([*network.languages, UNDETERMINED], dtype=object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paired = network.paired()
         for batch in batches:
-            for part in slices(batch, "__text"):
-                windows, owner, length = cut_windows(*buffers(part.column("__text")))
+            for part in slices(batch):
+                windows, owner, length = cut_windows(*buffers(part.column("text")))
                 totals = np.zeros((part.num_rows, len(network.languages)))
                 if len(windows):
                     np.add.at(totals, owner, network.predict(windows, paired) * length[:, None])
                 totals /= np.maximum(np.bincount(owner, length, part.num_rows), 1)[:, None]
-                letter = part.column("__letter").to_numpy(zero_copy_only=False)
+                letter = part.column("has_letter").to_numpy(zero_copy_only=False)
                 best = np.where(letter, totals.argmax(1), len(languages) - 1)
                 score = np.where(letter, np.clip(totals.max(1), 0, 1), 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in keep), pa.array(languages[best], pa.string()), pa.array(score)],
                     names=[*keep, "lang_pred", "score"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), "lang_pred string", "score double"])
+    schema = StructType([*(docs.schema[c] for c in keep), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     return source.mapInArrow(run, schema)
 
 

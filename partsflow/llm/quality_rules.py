@@ -85,8 +85,8 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> Column:
     return F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<float>")
 
 
-def judge(docs: DataFrame, ratios: Column, least: float = LEAST_RATIO) -> DataFrame:
-    """All rows and columns of ``docs`` plus a struct ``rules`` with the counts, the ratio and the decision.
+def judge(docs: DataFrame, ratios: Column, least: float = LEAST_RATIO, into: str = "rules") -> DataFrame:
+    """All rows and columns of ``docs`` plus a struct column ``into`` with the counts, the ratio and the decision.
 
     Null, empty and blank texts have no words and fail the plain counts.
     """
@@ -106,11 +106,11 @@ def judge(docs: DataFrame, ratios: Column, least: float = LEAST_RATIO) -> DataFr
             let(window_hashes(pairs), repeated_words).cast("long").alias("n_repeat_words"),
             ((likelihood(hashes) + likelihood(pairs)) / F.greatest(2 * F.size(words), F.lit(1))).alias("ratio"))))
 
-    judged = docs.withColumn("rules", let(split_words(F.col("text")), counts))
-    n, repeated = F.col("rules.n_words"), F.col("rules.n_repeat_words")
+    judged = docs.withColumn(into, let(split_words(F.col("text")), counts))
+    n, repeated = F.col(into)["n_words"], F.col(into)["n_repeat_words"]
     failed = (n < 10) | (100 * repeated > 20 * n)
-    return judged.withColumn("rules", F.col("rules").withField("base_failed", failed)
-                             .withField("kept", ~failed & (F.col("rules.ratio") >= least)))
+    return judged.withColumn(into, F.col(into).withField("base_failed", failed)
+                             .withField("kept", ~failed & (F.col(into)["ratio"] >= least)))
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
