@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.llm.texts import ALPHANUMERIC, shingles, slices, table, words
+from partsflow.llm.texts import ALPHANUMERIC, bitmap, flagged, shingles, slices, table, words
 from partsflow.session import stage
 
 SEED = 3
@@ -25,19 +25,6 @@ SEED = 3
 RARE_TIMES = 4
 #: Share of the best possible alignment score from which a passage counts as a copy of the item.
 LEAST_SCORE = 0.5
-#: Seeds are looked up in a bitmap of this fixed size first; false hits are dropped by the join that follows.
-BITS = 24
-
-
-def bitmap(seeds: DataFrame) -> np.ndarray:
-    """One flag for each value of the low ``BITS`` bits of the column ``seed``; its size does not depend on the rows."""
-    low = F.pmod("seed", F.lit(1 << BITS))
-    packed = seeds.select(F.shiftright(low, 5).cast("int").alias("at"), F.pmod(low, F.lit(32)).cast("int").alias("bit")).groupBy("at").agg(
-        F.bit_or(F.expr("shiftleft(1L, bit)")).alias("flags"))
-    rows = packed.toPandas()
-    flags = np.zeros(1 << (BITS - 5), "<u4")
-    flags[rows["at"].to_numpy(int)] = rows["flags"].to_numpy(np.int64)
-    return np.unpackbits(flags.view(np.uint8), bitorder="little").view(bool)
 
 
 def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -45,10 +32,6 @@ def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return hashes, counts, *shingles(hashes, counts, SEED)
 
 
-def _hits(flags: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(flags[(seeds & np.uint64((1 << BITS) - 1)).astype(np.int64)])
-
-
 def align(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
     """Smith-Waterman scores of passages against items, pair by pair: 1 for a match, -1 for a changed, added or lost word."""
     out = np.zeros(len(passages), np.int32)
@@ -90,14 +73,14 @@ def copies(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCORE) ->
 
     items = stage(spark, benchmark.select("item_id", "text").mapInArrow(read_items, f"item_id {item_type}, words array<long>, seeds array<long>"), "items")
     of_item = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")).distinct()
-    every = bitmap(of_item)
+    every = bitmap(of_item, "seed")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros(0, np.uint64)]
             for part in slices(batch):
                 _, _, seeds, offsets = _seeds(part.column("text"))
-                at = _hits(every, seeds)
+                at = np.flatnonzero(flagged(every, seeds))
                 owner = np.searchsorted(offsets, at, side="right")
                 found.append(np.unique(np.stack([owner.astype(np.uint64), seeds[at]], 1), axis=0)[:, 1])
             seeds, n = np.unique(np.concatenate(found), return_counts=True)
@@ -108,13 +91,13 @@ def copies(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCORE) ->
     weighed = stage(spark, of_item.join(seen, "seed").join(shared, "seed").select("item_id", "seed", (F.col("n") * F.col("items")).alias("pairs")), "seeds")
     usual = weighed.groupBy("item_id").agg(F.percentile_approx("pairs", 0.5, 1000).alias("usual"))
     rare = stage(spark, weighed.join(usual, "item_id").filter(F.col("pairs") <= RARE_TIMES * F.col("usual")).select("item_id", "seed"), "seeds")
-    chosen, reach = bitmap(rare), items.agg(F.max(F.size("words"))).first()[0] or 0
+    chosen, reach = bitmap(rare, "seed"), items.agg(F.max(F.size("words"))).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 hashes, counts, seeds, offsets = _seeds(part.column("text"))
-                at = _hits(chosen, seeds)
+                at = np.flatnonzero(flagged(chosen, seeds))
                 if not len(at):
                     continue
                 owner = np.searchsorted(offsets, at, side="right") - 1

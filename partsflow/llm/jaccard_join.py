@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsflow.llm.components import components
-from partsflow.llm.texts import distinct_sorted, mix, shingles, slices, table, words
+from partsflow.llm.texts import bitmap, distinct_sorted, flagged, mix, shingles, slices, table, words
 from partsflow.session import stage
 
 #: Sets of a cluster that one task compares with each other, and texts that one call receives.
@@ -198,7 +198,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
             for part in slices(batch):
                 found = set_prints(*shingle_sets(part.column("text"), size))
                 _, first = np.unique(found, return_index=True)
-                first = pa.array(np.sort(first[found[first] != 0]))
+                first = pa.array(np.sort(first[(found[first] != 0) & flagged(grouped, found[first])]))
                 yield pa.RecordBatch.from_arrays([pa.array(found).take(first), part.column("text").take(first)], names=["node", "text"])
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
@@ -218,6 +218,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     members = clusters.join(sizes, "root").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     members = members.withColumn("unit", F.xxhash64("root", F.least("chunk", "other"), F.greatest("chunk", "other")))
+    grouped = bitmap(clusters, "node")
     groups = clusters.count() // CHUNK + 1
     units = texts.mapInArrow(named, "node long, text string").join(members.select("node", "unit"), "node")
     links = units.withColumn("call", F.pmod("unit", F.lit(groups))).groupBy("call").applyInPandas(verify, "a long, b long")

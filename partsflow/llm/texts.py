@@ -27,6 +27,9 @@ NON_BLANK[[32, 9, 10, 11, 12, 13]] = False
 ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[65:91] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
+#: Size of the bitmaps that filter rows before a join: 2 MB.
+BITS = 24
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,6 +48,26 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def bitmap(rows: DataFrame, column: str) -> np.ndarray:
+    """One flag for each value of the low ``BITS`` bits of a column of hashes.
+
+    Its size is fixed.  It only spares rows a shuffle: where it is full, or two hashes share a flag, the join that
+    follows still decides.
+    """
+    low = F.pmod(F.col(column), F.lit(1 << BITS))
+    packed = rows.select(F.shiftright(low, 5).cast("int").alias("at"), F.pmod(low, F.lit(32)).cast("int").alias("bit")).groupBy("at").agg(
+        F.bit_or(F.expr("shiftleft(1L, bit)")).alias("flags")).toPandas()
+    flags = np.zeros(1 << (BITS - 5), "<u4")
+    flags[packed["at"].to_numpy(int)] = packed["flags"].to_numpy(np.int64)
+    return flags
+
+
+def flagged(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have their flag set in a ``bitmap``."""
+    low = hashes.view(np.uint64) & np.uint64((1 << BITS) - 1)
+    return (flags[(low >> np.uint64(5)).astype(np.int64)] >> (low & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (the finaliser of the splitmix64 generator)."""
     x = x.astype(np.uint64, copy=True)
