@@ -106,11 +106,13 @@ def judge(docs: DataFrame, ratios: Column, least: float = LEAST_RATIO, into: str
             let(window_hashes(pairs), repeated_words).cast("long").alias("n_repeat_words"),
             ((likelihood(hashes) + likelihood(pairs)) / F.greatest(2 * F.size(words), F.lit(1))).alias("ratio"))))
 
-    judged = docs.withColumn(into, let(split_words(F.col("text")), counts))
-    n, repeated = F.col(into)["n_words"], F.col(into)["n_repeat_words"]
-    failed = (n < 10) | (100 * repeated > 20 * n)
-    return judged.withColumn(into, F.col(into).withField("base_failed", failed)
-                             .withField("kept", ~failed & (F.col(into)["ratio"] >= least)))
+    def decided(found: Column) -> Column:
+        n, repeated = found["n_words"], found["n_repeat_words"]
+        failed = (n < 10) | (100 * repeated > 20 * n)
+        return found.withField("base_failed", failed).withField("kept", ~failed & (found["ratio"] >= least))
+
+    # A generated column is computed once; a filter on a plain one would be pushed down and compute it again.
+    return docs.drop(into).select("*", F.explode(F.array(let(let(split_words(F.col("text")), counts), decided))).alias(into))
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
