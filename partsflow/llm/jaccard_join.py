@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsflow.llm.components import components
-from partsflow.llm.texts import bitmap, distinct_sorted, flagged, mix, shingles, slices, table, words
+from partsflow.llm.texts import bitmap, distinct_sorted, flagged, mix, shingles, slices, table, where_flagged, words
 from partsflow.session import stage
 
 #: Sets of a cluster that one task compares with each other, and texts that one call receives.
@@ -234,11 +234,17 @@ def without_near_copies(docs: DataFrame, percent: int = 80, size: int = 5) -> Da
 
     Documents without words are no one's copies and stay.  Rows that repeat an id and its text are one document.
     """
-    found = similar_documents(docs, percent, size)
+    found = stage(docs.sparkSession, similar_documents(docs, percent, size), "similar")
     copy = (F.col("n_shingles") > 0) & ~F.col("doc_id").eqNullSafe(F.col("component_id"))
+    grouped = found.groupBy("component_id").agg(F.count("*").alias("n")).filter("n > 1")
+    flags = bitmap(found.join(grouped, found["component_id"].eqNullSafe(grouped["component_id"]), "left_semi"), "text_key")
+    key = "key" + "_" * max(map(len, docs.columns))
+    keyed = docs.withColumn(key, F.xxhash64("text"))
     keys = found.filter(~copy).select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    same = docs["doc_id"].eqNullSafe(keys["kept_id"]) & (F.xxhash64(docs["text"]) == keys["kept_key"])
-    return docs.join(keys, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # Only documents that may have a copy are shuffled.
+    some = where_flagged(keyed, key, flags, wanted=True)
+    some = some.join(keys, some["doc_id"].eqNullSafe(keys["kept_id"]) & (some[key] == keys["kept_key"]), "left_semi")
+    return where_flagged(keyed, key, flags, wanted=False).union(some.dropDuplicates(["doc_id", key])).drop(key)
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -68,6 +68,15 @@ def flagged(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (flags[(low >> np.uint64(5)).astype(np.int64)] >> (low & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0
 
 
+def where_flagged(rows: DataFrame, key: str, flags: np.ndarray, wanted: bool) -> DataFrame:
+    """Rows whose hash ``key`` has its flag set in a ``bitmap``, or those whose hash has not, without a shuffle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(flagged(flags, batch.column(key).to_numpy(zero_copy_only=False)) == wanted))
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (the finaliser of the splitmix64 generator)."""
     x = x.astype(np.uint64, copy=True)
