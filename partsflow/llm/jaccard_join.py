@@ -11,12 +11,13 @@ Documents with equal shingle sets share one *print*, a 64-bit hash of the set; e
    pairs of sets that remain are compared exactly, unless other links already join them.
 3. Links between sets give the components.
 
-Large clusters are cut into chunks and every two chunks are joined in a task of their own, so no task holds a whole
-cluster.  Exact copies, however many, are a single set.
+Clusters are cut into bands of set size, as linked sets are of similar size.  Large bands are cut into chunks and every
+two chunks are joined on their own, so no task holds a whole cluster.  Exact copies, however many, are a single set.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from partsflow.llm.texts import bitmap, distinct_sorted, flagged, mix, shingles,
 from partsflow.session import stage
 
 #: Sets of a cluster that one task compares with each other, and texts that one call receives.
-CHUNK = 1000
+CHUNK = 3000
 #: Size classes for blocking grow by this factor, which exceeds the size ratio of any linked pair from 72% upwards.
 GROWTH = 1.4
 LEAF, FAN = 16, 8
@@ -97,7 +98,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     order = np.argsort([len(s) for s in sets], kind="stable")
     sets = [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
-    bits = min(max(256, 1 << int(2 * sizes[-1]).bit_length()), 1 << 16)
+    bits = min(max(256, 1 << int(2 * sizes[-1]).bit_length()), 1 << 14)
     flags, load = np.zeros((n, bits), bool), np.ones(n, np.int64)
     for i, s in enumerate(sets):
         at = (s & np.uint64(bits - 1)).astype(np.int64)
@@ -214,12 +215,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     before = F.lag("a").over(Window.partitionBy("key").orderBy("a"))
     candidates = texts.mapInArrow(keys, "key long, a long, b long").select("a", F.coalesce("b", before).alias("b"))
     clusters = stage(spark, components(spark, candidates.filter("b is not null")), "clusters")
-    sizes = clusters.groupBy("root").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
-    members = clusters.join(sizes, "root").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
+    # Linked sets lie in the same or in neighbouring bands of size; each unit of work has two bands of a cluster.
+    band = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent)))
+    sized = clusters.join(all_prints.select(F.col("print").alias("node"), "n_shingles").distinct(), "node")
+    banded = stage(spark, sized.select("node", "root", F.explode(F.array(band, band + 1)).alias("band")), "members")
+    sizes = banded.groupBy("root", "band").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"), F.count("*").alias("n"))
+    members = banded.join(sizes.filter("n > 1"), ["root", "band"]).withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    members = members.withColumn("unit", F.xxhash64("root", F.least("chunk", "other"), F.greatest("chunk", "other")))
+    members = members.withColumn("unit", F.xxhash64("root", "band", F.least("chunk", "other"), F.greatest("chunk", "other")))
     grouped = bitmap(clusters, "node")
-    groups = clusters.count() // CHUNK + 1
+    groups = 2 * banded.count() // CHUNK + 1
     units = texts.mapInArrow(named, "node long, text string").join(members.select("node", "unit"), "node")
     links = units.withColumn("call", F.pmod("unit", F.lit(groups))).groupBy("call").applyInPandas(verify, "a long, b long")
     roots = components(spark, links)
