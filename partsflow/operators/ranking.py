@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from partsflow.session import stage
+
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order`` numbered 1..n; ``order`` must break all ties."""
@@ -32,11 +34,12 @@ def running_total(df: DataFrame, value: str, order: Sequence[Column], out: str =
     """Add ``out`` = sum of ``value`` over all rows up to and including this one in ``order``.
 
     ``order`` must be a total order.  Rows are range-partitioned by ``order`` so
-    that each partition holds one contiguous slice; each slice is summed, the
+    that each partition holds one contiguous slice, and written with their slice
+    number, which the totals and the running sums then agree on; each slice is summed, the
     exclusive prefix of slice sums (one row per partition) is broadcast back,
     and the running sum is finished inside every slice.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    ranged = stage(df.sparkSession, df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "slices")
     slice_totals = ranged.groupBy("_slice").agg(F.sum(value).alias("_slice_total"))
     offsets = slice_totals.select(
         "_slice",

@@ -23,6 +23,7 @@ would rewrite only touched files.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = "version bigint, batch_id bigint, snapshot string, rows bigint, published_at timestamp"
+LOG_SCHEMA = "version bigint, stream string, batch_id bigint, snapshot string, rows bigint, published_at timestamp"
 
 
 def _log_path(table: str) -> str:
@@ -81,28 +82,38 @@ def _next_version(log: DataFrame | None) -> int:
     return (log.agg(F.max("version")).first()[0] or 0) + 1
 
 
-def _publish(spark: SparkSession, table: str, version: int, batch_id: int | None, merged: DataFrame) -> None:
+def _publish(spark: SparkSession, table: str, version: int, batch_id: int | None, merged: DataFrame,
+             stream: str | None = None) -> None:
     """Write snapshot ``version`` in full, then append its log entry (the publication itself)."""
     path = _snapshot_path(table, version)
     merged.write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path).count()
-    entry = spark.createDataFrame([(version, batch_id, path, rows)],
-                                  "version bigint, batch_id bigint, snapshot string, rows bigint") \
+    entry = spark.createDataFrame([(version, stream, batch_id, path, rows)],
+                                  "version bigint, stream string, batch_id bigint, snapshot string, rows bigint") \
                  .withColumn("published_at", F.current_timestamp())
     entry.write.mode("append").parquet(_log_path(table))
 
 
 def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, keys: Sequence[str],
-                order: Sequence[Column] | None) -> None:
-    """Merge one micro-batch into the table and publish the result as a new snapshot."""
+                order: Sequence[Column] | None, stream: str) -> None:
+    """Merge one micro-batch into the table and publish the result as a new snapshot.
+
+    A batch that ``stream`` has already published is left out.  Batch numbers start anew with every new checkpoint, so
+    they only count together with the stream's id.
+    """
     log = read_log(spark, table)
-    if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    if log is not None and log.filter((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).limit(1).count() > 0:
         return
     previous = current_snapshot(spark, table)
     rows = batch.select(*batch.columns)
     if previous is not None:
         rows = spark.read.parquet(previous).select(*batch.columns).unionByName(rows)
-    _publish(spark, table, _next_version(log), batch_id, newest_per_key(rows, keys, order))
+    _publish(spark, table, _next_version(log), batch_id, newest_per_key(rows, keys, order), stream)
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps in its checkpoint folder."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]
 
 
 def upsert_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, schema: StructType | str,
@@ -113,7 +124,8 @@ def upsert_stream(spark: SparkSession, landing: str, table: str, checkpoint: str
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.load(landing).writeStream
-             .foreachBatch(lambda batch, batch_id: merge_batch(spark, table, batch, batch_id, keys, order))
+             .foreachBatch(lambda batch, batch_id: merge_batch(
+                 spark, table, batch, batch_id, keys, order, stream_id(spark, checkpoint)))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
