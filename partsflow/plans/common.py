@@ -33,6 +33,11 @@ def load_sales_documents(spark: SparkSession, root: str) -> DataFrame:
     return documents_with_lines(docs, load_items(spark, root))
 
 
+def load_sales_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Current confirmed sales documents, with or without lines."""
+    return of_kind(load_current_documents(spark, root), SALE, status=CONFIRMED)
+
+
 def load_sales_lines(spark: SparkSession, root: str, carry: Sequence[str] = ()) -> DataFrame:
     """Distinct lines of current confirmed sales documents, with header columns ``carry``."""
     docs = of_kind(load_current_documents(spark, root), SALE, status=CONFIRMED)
@@ -63,6 +68,9 @@ cur AS (
 ),
 items AS (SELECT DISTINCT * FROM doc_item)"""
 
+SALES_HEADER_CTES = "WITH " + CURRENT_DOCUMENTS_CTE + """,
+sales_docs AS (SELECT * FROM cur WHERE tipmov = 'V' AND statusnota = 'L')"""
+
 SALES_CTES = "WITH " + CURRENT_DOCUMENTS_CTE + """,
 sales_docs AS (
   SELECT * FROM cur

@@ -14,17 +14,10 @@ from pyspark.sql import functions as F
 
 from partsflow.operators.documents import current_documents
 
-# Warehouse receiving states as shown on the receipt report; no receipt is "Sem WMS".
-RECEIPT_WMS_LABELS = {
-    0: "Pendente", 1: "Aguardando", 2: "Em Recebimento", 3: "Em Conferencia",
-    4: "Conferido", 5: "Em Armazenagem", 6: "Armazenado",
-}
-NO_WMS_LABEL = "Sem WMS"
-
 
 def delivery_receipts(receipts: DataFrame, headers: DataFrame, partners: DataFrame, companies: DataFrame,
                       receiving: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Receipts with document value and seller, company, user, partner, carrier and receiving label."""
+    """Receipts with document value and seller, company, user, partner, carrier and receiving state."""
     docs = current_documents(headers).select("nunota", "codvend", "vlrnota")
     names = partners.groupBy("codparc").agg(F.max("nomeparc").alias("nomeparc"))
     carriers = names.select(F.col("codparc").alias("codparctransp"), F.col("nomeparc").alias("carrier"))
@@ -36,14 +29,12 @@ def delivery_receipts(receipts: DataFrame, headers: DataFrame, partners: DataFra
            .join(latest, "nunota", "left"))
     if users is not None:
         out = out.join(users.select("codusu", "nomeusu"), "codusu", "left")
-    label = F.create_map(*[x for k, v in RECEIPT_WMS_LABELS.items() for x in (F.lit(k), F.lit(v))])
     return out.withColumns({
         "wms_situacao": F.col("_r.situacao"), "wms_received_at": F.col("_r.dtrecebimento"),
         "wms_final_check": F.col("_r.conffinal"),
-        "wms_label": F.coalesce(label[F.col("_r.situacao")], F.lit(NO_WMS_LABEL)),
     }).drop("_r")
 
 
 def receipt_counts(enriched: DataFrame) -> DataFrame:
-    """Receipts per company and receiving label."""
-    return enriched.groupBy("codemp", "nomefantasia", "wms_label").agg(F.count(F.lit(1)).alias("receipts"))
+    """Receipts per company and receiving state."""
+    return enriched.groupBy("codemp", "nomefantasia", "wms_situacao").agg(F.count(F.lit(1)).alias("receipts"))

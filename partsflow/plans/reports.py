@@ -1,11 +1,9 @@
-"""KPI report recipes: a period, optional filters and a list of metrics, bundled as rows.
-
-A recipe names a KPI family, its default period and the metrics it carries.
-The report filters the family's input once, writes it under the checkpoint
-folder (every metric reads it, so it is computed once), evaluates each listed
-metric as a small aggregate, and unions them into ``(metric, key, value)``
-rows: ``key`` is the group (seller, month, class...) or null for a single
-figure.  Metrics whose input columns are absent are skipped and listed as
+"""KPI reports on sales, purchases and stock as rows of ``(metric, key, value)``.
+
+A report filters its input once, writes it under the checkpoint folder (every
+metric reads it, so it is computed once), evaluates each metric as a small
+aggregate, and unions them: ``key`` is the group (seller, month, class...) or
+null for a single figure.  Metrics whose input columns are absent are listed as
 ``skipped`` rows; ``rows`` and ``period`` rows describe the input; ``card``
 rows are the headline figures.
 """
@@ -14,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,35 +29,6 @@ AS_OF = dt.date(2026, 2, 1)
 REPORT_SCHEMA = "metric string, key string, value double"
 
 
-@dataclass(frozen=True)
-class Recipe:
-    family: str
-    period: str | None
-    metrics: tuple[str, ...]
-    filters: tuple[str, ...]
-
-
-RECIPES = {
-    "vendas": Recipe("sales", "30d", ("revenue", "avg_ticket", "orders", "sales_by_seller", "sales_by_customer",
-                                      "discount_pct", "monthly_growth", "top_products", "customer_abc"),
-                     ("customer", "seller", "company", "product")),
-    "vendas_diario": Recipe("sales", "1d", ("revenue", "avg_ticket", "orders", "sales_by_seller"), ("company",)),
-    "vendas_semanal": Recipe("sales", "7d", ("revenue", "avg_ticket", "orders", "sales_by_seller",
-                                             "sales_by_customer", "top_products"), ("company", "seller")),
-    "vendas_mensal": Recipe("sales", "6m", ("revenue", "monthly_growth", "sales_by_customer", "customer_abc"),
-                            ("company", "seller")),
-    "compras": Recipe("purchases", "30d", ("purchase_volume", "purchase_orders", "average_unit_cost",
-                                           "supplier_lead_time", "open_order_value", "top_suppliers"),
-                      ("supplier", "company")),
-    "compras_pendentes": Recipe("purchases", "90d", ("open_order_value", "receiving_check_rate"),
-                                ("supplier", "company")),
-    "estoque": Recipe("stock", None, ("stock_value", "stock_units", "stock_turnover", "out_of_stock",
-                                      "stock_abc", "erp_wms_divergence"), ("company", "product", "location")),
-    "estoque_critico": Recipe("stock", None, ("out_of_stock", "stock_units", "erp_wms_divergence"),
-                              ("company", "product", "location")),
-}
-
-
 def _row(metric: str, key: Column | None, value: Column) -> list[Column]:
     return [F.lit(metric).alias("metric"), (key.cast("string") if key is not None
                                             else F.lit(None).cast("string")).alias("key"),
@@ -244,22 +212,20 @@ FAMILIES = {
 }
 
 
-def kpi_report(spark: SparkSession, root: str, recipe: str, as_of: dt.date = AS_OF, period: str | None = None,
+def kpi_report(spark: SparkSession, root: str, family: str, as_of: dt.date = AS_OF, period: str | None = None,
                metrics: tuple[str, ...] | None = None, **filters) -> DataFrame:
-    """Run a report recipe: ``(metric, key, value)`` rows for its metrics, input size, period and cards.
+    """Report on one family of figures: ``(metric, key, value)`` rows, with input size, period and cards.
 
-    ``period`` and ``metrics`` default to the recipe's (``period="all"`` takes
-    the whole history); filters outside the recipe's supported list are ignored.
+    ``metrics`` picks from the family's metrics; all are computed by default.  ``period`` is a named period before
+    ``as_of``; without one, or with ``"all"``, the whole history counts.
     """
-    spec = RECIPES[recipe]
-    build, catalogue, cards, main = FAMILIES[spec.family]
-    period = period if period is not None else spec.period
+    build, catalogue, cards, main = FAMILIES[family]
     start, end = period_bounds(period, as_of) if period and period != "all" else (None, None)
-    chosen = {k: v for k, v in filters.items() if k in spec.filters and v is not None}
+    chosen = {k: v for k, v in filters.items() if v is not None}
     frames = build(spark, root, start, end, chosen)
     present = set().union(*[set(df.columns) for df in frames.values()])
     parts, skipped = [], []
-    for name in metrics or spec.metrics:
+    for name in metrics or catalogue:
         needs, compute = catalogue[name]
         if set(needs) <= present:
             parts.append(compute(frames))
@@ -280,16 +246,16 @@ def kpi_report(spark: SparkSession, root: str, recipe: str, as_of: dt.date = AS_
 
 def sales_kpi_report(spark: SparkSession, root: str, period: str | None = None, as_of: dt.date = AS_OF,
                      **filters) -> DataFrame:
-    """The full sales report recipe over the last 30 days (by default) before ``as_of``."""
-    return kpi_report(spark, root, "vendas", as_of, period, **filters)
+    """The full sales report over the last 30 days (by default) before ``as_of``."""
+    return kpi_report(spark, root, "sales", as_of, period or "30d", **filters)
 
 
 def purchase_kpi_report(spark: SparkSession, root: str, period: str | None = None, as_of: dt.date = AS_OF,
                         **filters) -> DataFrame:
-    """The full purchasing report recipe over the last 30 days (by default) before ``as_of``."""
-    return kpi_report(spark, root, "compras", as_of, period, **filters)
+    """The full purchasing report over the last 30 days (by default) before ``as_of``."""
+    return kpi_report(spark, root, "purchases", as_of, period or "30d", **filters)
 
 
 def stock_kpi_report(spark: SparkSession, root: str, **filters) -> DataFrame:
-    """The full stock report recipe: current stock figures and reconciliation totals."""
-    return kpi_report(spark, root, "estoque", **filters)
+    """The full stock report: current stock figures and reconciliation totals."""
+    return kpi_report(spark, root, "stock", **filters)

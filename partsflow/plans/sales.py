@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from partsflow.operators.ranking import abc_classes, abc_summary, count_rows, top_n, top_with_others
 from partsflow.plans.common import (
-    SALES_CTES, day, load_sales_documents, load_sales_lines,
+    SALES_CTES, SALES_HEADER_CTES, day, load_sales_documents, load_sales_headers, load_sales_lines,
 )
 from partsflow.sources.tables import read_table
 
@@ -247,11 +247,11 @@ WHERE dtneg >= DATE '2026-02-01' - INTERVAL 90 DAY AND dtneg < DATE '2026-02-01'
 def weekly_revenue_series(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per week ending Sunday, empty weeks filled with zero, with series statistics."""
     from partsflow.operators.timeseries import resample
-    docs = load_sales_documents(spark, root)
+    docs = load_sales_headers(spark, root)
     return resample(docs, "dtneg", "vlrnota", freq="W", out_date="week_end", out_value="revenue")
 
 
-WEEKLY_REVENUE_SERIES_SQL = "WITH " + SALES_CTES.removeprefix("WITH ") + """,
+WEEKLY_REVENUE_SERIES_SQL = SALES_HEADER_CTES + """,
 b AS (SELECT (dtneg::DATE + ((7 - isodow(dtneg)) % 7) * INTERVAL 1 DAY)::DATE AS week_end,
              sum(vlrnota) AS revenue FROM sales_docs GROUP BY 1),
 w AS (SELECT unnest(generate_series((SELECT min(week_end) FROM b), (SELECT max(week_end) FROM b),
@@ -306,11 +306,11 @@ FROM o"""
 def company_month_heatmap(spark: SparkSession, root: str) -> DataFrame:
     """Revenue by company and month of year, missing cells zero, with the extreme cells."""
     from partsflow.operators.timeseries import heatmap
-    docs = load_sales_documents(spark, root).withColumn("month", F.month("dtneg"))
+    docs = load_sales_headers(spark, root).withColumn("month", F.month("dtneg"))
     return heatmap(docs, "codemp", "month", "vlrnota", out_value="revenue")
 
 
-COMPANY_MONTH_HEATMAP_SQL = SALES_CTES + """,
+COMPANY_MONTH_HEATMAP_SQL = SALES_HEADER_CTES + """,
 g AS (SELECT codemp, month(dtneg)::INT AS month, sum(vlrnota) AS revenue FROM sales_docs GROUP BY 1, 2),
 cells AS (SELECT c.codemp, m.month, coalesce(g.revenue, 0)::DECIMAL(28,2) AS revenue
           FROM (SELECT DISTINCT codemp FROM g) c CROSS JOIN (SELECT DISTINCT month FROM g) m
@@ -322,7 +322,7 @@ def compare_sales_periods(spark: SparkSession, root: str, as_of: dt.date = AS_OF
                           days: int = 30) -> DataFrame:
     """Revenue of the last ``days`` against the ``days`` before, with change and direction."""
     from partsflow.operators.timeseries import compare_periods
-    docs = load_sales_documents(spark, root)
+    docs = load_sales_headers(spark, root)
     end = F.lit(as_of)
     mid = F.date_sub(end, days)
     start = F.date_sub(end, 2 * days)
@@ -331,7 +331,7 @@ def compare_sales_periods(spark: SparkSession, root: str, as_of: dt.date = AS_OF
     return compare_periods(current, previous, "vlrnota")
 
 
-COMPARE_SALES_PERIODS_SQL = SALES_CTES + """,
+COMPARE_SALES_PERIODS_SQL = SALES_HEADER_CTES + """,
 v AS (SELECT
   coalesce(sum(vlrnota) FILTER (WHERE dtneg >= DATE '2026-02-01' - INTERVAL 30 DAY
                                   AND dtneg < DATE '2026-02-01'), 0)::DECIMAL(28,2) AS current,

@@ -1,0 +1,12 @@
+"""A stream that starts with a new checkpoint adds to an existing table instead of skipping its files."""
+
+from partsflow.streaming.upsert import read_published, upsert_stream
+
+
+def test_new_checkpoint_keeps_new_files(spark, tmp_path):
+    table, schema = str(tmp_path / "table"), "k long, v string"
+    for n in (1, 2):
+        spark.createDataFrame([(n, f"row {n}")], schema).write.parquet(str(tmp_path / f"landing{n}"))
+        for _ in range(2):
+            upsert_stream(spark, str(tmp_path / f"landing{n}"), table, str(tmp_path / f"checkpoint{n}"), schema, ["k"])
+    assert sorted(r["k"] for r in read_published(spark, table).collect()) == [1, 2]

@@ -38,8 +38,8 @@ def test_receipts_keep_their_grain(spark):
         "nurecebimento long, nunota long, situacao int, dtrecebimento timestamp_ntz, conffinal string")
     out = {r["seqreccanh"]: r for r in delivery_receipts(receipts, headers, partners, companies, receiving).collect()}
     assert len(out) == 3
-    assert out[1]["wms_label"] == "Armazenado" and out[1]["vlrnota"] == 11.0 and out[1]["carrier"] == "Transportes"
-    assert out[2]["wms_label"] == "Sem WMS" and out[3]["carrier"] is None
-    counts = {(r["codemp"], r["wms_label"]): r["receipts"] for r in
+    assert out[1]["wms_situacao"] == 6 and out[1]["vlrnota"] == 11.0 and out[1]["carrier"] == "Transportes"
+    assert out[2]["wms_situacao"] is None and out[3]["carrier"] is None
+    counts = {(r["codemp"], r["wms_situacao"]): r["receipts"] for r in
               receipt_counts(delivery_receipts(receipts, headers, partners, companies, receiving)).collect()}
-    assert counts == {(1, "Armazenado"): 1, (1, "Sem WMS"): 1, (2, "Sem WMS"): 1}
+    assert counts == {(1, 6): 1, (1, None): 1, (2, None): 1}
