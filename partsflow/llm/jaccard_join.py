@@ -212,7 +212,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
         return pd.concat(out)
 
     all_prints = stage(spark, texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(prints, f"doc_id {id_type}, text_key long, n_shingles long, print long"), "prints")
-    before = F.lag("a").over(Window.partitionBy("key").orderBy("a"))
+    # Tied to the first set with the key, not to the one before: stars need fewer rounds than chains.
+    before = F.first("a").over(Window.partitionBy("key").orderBy("a"))
     candidates = texts.mapInArrow(keys, "key long, a long, b long").select("a", F.coalesce("b", before).alias("b"))
     clusters = stage(spark, components(spark, candidates.filter("b is not null")), "clusters")
     # Linked sets lie in the same or in neighbouring bands of size; each unit of work has two bands of a cluster.
