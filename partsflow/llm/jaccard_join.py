@@ -2,17 +2,17 @@
 
 Documents with equal shingle sets share one *print*, a 64-bit hash of the set; everything below works on prints.
 
-1. Blocking without loss.  Two sets as similar as asked differ in a bounded number of shingles.  If the hash range is
-   cut into more segments than that, the sets agree entirely on at least one segment.  Each set sends a hash per
-   segment; sets that share one are put in the same cluster.  Unrelated documents practically never share a segment,
-   even where they share a long passage.
+1. Blocking without loss.  If every set is put in the same order and cut after the number of shingles in which it may
+   differ, plus one, then any two linked sets share a shingle of these first ones.  The order is from rare to common, so
+   passages that many unrelated documents quote come last and hardly ever bring two of them together.  Sets that share a
+   first shingle are put in the same cluster.
 2. Signature trees.  Inside a cluster the sets are leaves of a tree whose nodes hold the OR of their bitmaps and the
    range of their sizes.  The tree is traversed against itself; pairs of nodes that cannot overlap enough are skipped,
    pairs of sets that remain are compared exactly, unless other links already join them.
 3. Links between sets give the components.
 
-Clusters are cut into bands of set size, as linked sets are of similar size.  Large bands are cut into chunks and every
-two chunks are joined on their own, so no task holds a whole cluster.  Exact copies, however many, are a single set.
+Clusters are cut into bands of set size, as linked sets are of similar size.  Bands with many shingles are cut into chunks
+and every two chunks are joined on their own, so no task holds a whole cluster.  Exact copies, however many, are a single set.
 """
 
 from __future__ import annotations
@@ -30,11 +30,11 @@ from partsflow.llm.components import components
 from partsflow.llm.texts import bitmap, distinct_sorted, flagged, mix, shingles, slices, table, where_flagged, words
 from partsflow.session import stage
 
-#: Sets of a cluster that one task compares with each other, and texts that one call receives.
-CHUNK = 3000
-#: Size classes for blocking grow by this factor, which exceeds the size ratio of any linked pair from 72% upwards.
-GROWTH = 1.4
+#: Shingles of a cluster that one task compares with each other, and that one call receives.
+CHUNK = 1_000_000
 LEAF, FAN = 16, 8
+#: Size of the table of shingle frequencies: 16 MB.
+SLOTS = 24
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,48 +48,50 @@ def set_prints(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(total[offsets[1:]] - total[offsets[:-1]] + mix(sizes)), np.uint64(0)).view(np.int64)
 
 
-class Segments:
-    """Number of hash segments by size class, for a least similarity of ``percent``."""
-
-    def __init__(self, percent: int):
-        edges = [1]
-        while edges[-1] < 1 << 40:
-            edges.append(max(edges[-1] + 1, int(edges[-1] * GROWTH)))
-        self.edges, self.percent = np.array(edges), percent
-        differ = 2 * (self.edges[1:] - 1) * (100 - percent) // (100 + percent)
-        #: One segment more than needed, so that an empty one need not be sent; 0 where only equal sets can be linked.
-        self.number = np.where(differ > 0, differ + 2, 0)
-
-    def keys(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Segment hashes of all sets and the set each belongs to."""
-        sizes = np.diff(offsets)
-        own = np.searchsorted(self.edges, sizes, side="right") - 1
-        reaches = (sizes > 0) & (100 * sizes >= self.percent * self.edges[own + 1])
-        parts = [self._keys(values, offsets, np.where(sizes > 0, own, -1)), self._keys(values, offsets, np.where(reaches, own + 1, -1))]
-        return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-
-    def _keys(self, values: np.ndarray, offsets: np.ndarray, size_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        number = np.where(size_class >= 0, self.number[size_class], 0)
-        sizes = np.diff(offsets)
-        used = np.repeat(number > 0, sizes)
-        owner = np.repeat(np.arange(len(sizes)), sizes)[used]
-        if not len(owner):
-            return np.zeros(0, np.uint64), owner
-        values = values[used]
-        segment = ((values >> np.uint64(32)) * number[owner].astype(np.uint64)) >> np.uint64(32)
-        first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (segment[1:] != segment[:-1])))
-
-        def place(size_class: np.ndarray, segment: np.ndarray) -> np.ndarray:
-            return mix((size_class.astype(np.uint64) << np.uint64(40)) + segment.astype(np.uint64))
-
-        owners, segments = owner[first], segment[first]
-        keys = mix(np.add.reduceat(values, first) ^ place(size_class[owners], segments))
-        filled = np.bincount(owners, minlength=len(sizes))
-        more = [(keys, owners)]
-        for i in np.flatnonzero(number - filled > 1).tolist():
-            empty = np.setdiff1d(np.arange(number[i]), segments[owners == i].astype(np.int64))
-            more.append((mix(~place(np.full(len(empty), size_class[i]), empty)), np.full(len(empty), i)))
-        return np.concatenate([m[0] for m in more]), np.concatenate([m[1] for m in more])
+def shingle_frequency(texts: DataFrame, size: int) -> np.ndarray:
+    """How common shingles are in all texts, on a logarithmic scale from 0 to 255, at the low ``SLOTS`` bits of their hash.
+
+    The table has a fixed size, so shingles share places.  It only sets the order in which ``first_shingles`` takes them,
+    and any order loses no link.
+    """
+    width = 1 << 16
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOTS, np.uint32)
+        for batch in batches:
+            for part in slices(batch):
+                values, _ = shingle_sets(part.column("text"), size)
+                np.add.at(counts, (values & np.uint64(len(counts) - 1)).astype(np.int64), np.uint32(1))
+        for i, block in enumerate(counts.reshape(-1, width)):
+            if block.any():
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([pa.compress(block, "zstd", asbytes=True)])], names=["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, packed in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
+                counts = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * width, "zstd"), np.uint32)
+                totals[i] = totals.get(i, 0) + counts.astype(np.uint64)
+        for i, total in totals.items():
+            scaled = np.minimum(6 * np.log2(1 + total), 255).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([scaled.tobytes()])], names=["block", "counts"])
+
+    schema = "block int, counts binary"
+    frequency = np.zeros(((1 << SLOTS) // width, width), np.uint8)
+    for block, scaled in texts.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
+        frequency[block] = np.frombuffer(scaled, np.uint8)
+    return frequency.reshape(-1)
+
+
+def first_shingles(values: np.ndarray, offsets: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, so many that sets as similar as ``percent`` share one, and the set each belongs to."""
+    common = frequency[(values & np.uint64(len(frequency) - 1)).astype(np.int64)].astype(np.uint64)
+    ranked, offsets = distinct_sorted((common << np.uint64(56)) | (values >> np.uint64(8)), offsets)
+    sizes = np.diff(offsets)
+    wanted = sizes + percent * -sizes // 100 + 1
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    first = np.arange(len(ranked)) - offsets[owner] < wanted[owner]
+    return ranked[first], owner[first]
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -122,6 +124,8 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         return i
 
     def compare(a: slice, b: slice) -> None:
+        if len({find(i) for s in (a, b) for i in range(s.start, s.stop)}) == 1:
+            return
         need = percent * (sizes[a, None] + sizes[None, b]) / (100 + percent)
         only_a = np.bitwise_count(maps[a, None] & ~maps[None, b]).sum(2, dtype=np.int64)
         only_b = np.bitwise_count(~maps[a, None] & maps[None, b]).sum(2, dtype=np.int64)
@@ -157,11 +161,11 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     with fewer words is one shingle; one without words, or null, is linked with nothing.  ``component_id`` is the
     smallest ``doc_id`` that links lead to; ``text_key`` is ``xxhash64(text)``.  Rows that share an id are compared like any other rows.
     """
-    if percent < 75:
-        raise ValueError("the size classes need a similarity of 75% or more")
+    if not 0 < percent < 100:
+        raise ValueError("percent must lie between 0 and 100")
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    segments = Segments(percent)
+    frequency = shingle_frequency(texts, size)
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +181,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
             found = []
             for part in slices(batch):
                 values, offsets = shingle_sets(part.column("text"), size)
-                hashes, owner = segments.keys(values, offsets)
+                hashes, owner = first_shingles(values, offsets, frequency, percent)
                 found.append((hashes.view(np.int64), set_prints(values, offsets)[owner]))
             if not found:
                 continue
@@ -219,14 +223,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     # Linked sets lie in the same or in neighbouring bands of size; each unit of work has two bands of a cluster.
     band = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent)))
     sized = clusters.join(all_prints.select(F.col("print").alias("node"), "n_shingles").distinct(), "node")
-    banded = stage(spark, sized.select("node", "root", F.explode(F.array(band, band + 1)).alias("band")), "members")
-    sizes = banded.groupBy("root", "band").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"), F.count("*").alias("n"))
+    banded = stage(spark, sized.select("node", "root", "n_shingles", F.explode(F.array(band, band + 1)).alias("band")), "members")
+    sizes = banded.groupBy("root", "band").agg(F.ceil(F.sum("n_shingles") / CHUNK).cast("int").alias("chunks"), F.count("*").alias("n"))
     members = banded.join(sizes.filter("n > 1"), ["root", "band"]).withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     members = members.withColumn("unit", F.xxhash64("root", "band", F.least("chunk", "other"), F.greatest("chunk", "other")))
     grouped = bitmap(clusters, "node")
-    groups = 2 * banded.count() // CHUNK + 1
-    units = texts.mapInArrow(named, "node long, text string").join(members.select("node", "unit"), "node")
+    groups = (banded.agg(F.sum("n_shingles")).first()[0] or 0) // CHUNK + 1
+    # One text stands for all its copies before they meet in a unit.
+    unique = texts.mapInArrow(named, "node long, text string").groupBy("node").agg(F.first("text").alias("text"))
+    units = unique.join(members.select("node", "unit"), "node")
     links = units.withColumn("call", F.pmod("unit", F.lit(groups))).groupBy("call").applyInPandas(verify, "a long, b long")
     roots = components(spark, links)
     joined = all_prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
