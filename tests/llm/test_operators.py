@@ -153,3 +153,15 @@ def test_url_rules(spark):
     got = {r["page_id"]: (r["host"], r["path"], r["rule"]) for r in url_templates.judge_urls(spark.createDataFrame(urls, "page_id long, url string")).collect()}
     assert got[1] == ("www.example.com", "/en/1", "www.example.com/en/") and got[2][2] == "example.com/en/" and got[3] == ("b.net", "/es/3", "net/es/")
     assert got[4] == got[5] == ("", "", None) and got[6][2] == "com/" and got[7][2] is None
+
+
+def test_linked_sets_share_a_first_shingle():
+    rng = np.random.default_rng(3)
+    frequency = rng.integers(0, 256, 1 << 10).astype(np.uint8)
+    for size in (1, 4, 5, 9, 10, 50, 333):
+        for percent in (80, 90):
+            a = rng.integers(0, 2**63, size).astype(np.uint64)
+            # As many shingles taken away, or added, as the least similarity allows.
+            for b in (a[:-(-percent * size // 100)], np.append(a, rng.integers(0, 2**63, size * (100 - percent) // percent).astype(np.uint64))):
+                keys, owner = jaccard_join.first_shingles(*jaccard_join.distinct_sorted(np.append(a, b), np.array([0, size, size + len(b)])), frequency, percent)
+                assert np.intersect1d(keys[owner == 0], keys[owner == 1]).size
