@@ -1,10 +1,11 @@
 """Finding copies of benchmark items in training documents, edited and paraphrased ones included.
 
-Runs of ``SEED`` words that are rare for their item lead from documents to items.  The words around them are then
-aligned with the item (Smith and Waterman, 1981), and the alignment score over the item's length tells a copy from a
-chance match.  Punctuation and letter case do not count.
+Runs of ``SEED`` words lead from documents to items; every run of an item counts, however many documents have it.  The
+words around them are then aligned with the item (Smith and Waterman, 1981), and the alignment score over the item's
+length tells a copy from a chance match.  Punctuation and letter case do not count.
 
-Documents are scanned twice where they lie and never shuffled; only the passages around seeds are.
+Documents are scanned once where they lie and never shuffled; only the passages around seeds are, and each distinct
+passage is aligned once.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from partsflow.llm.texts import ALPHANUMERIC, bitmap, flagged, shingles, slices,
 from partsflow.session import stage
 
 SEED = 3
-#: A seed is rare if it leads to at most this many times as many document-item pairs as the item's median seed does.
-RARE_TIMES = 4
+#: Seeds further apart than this many times the longest item's length go to separate, overlapping passages.
+PASSAGE_ITEMS = 8
 #: Share of the best possible alignment score from which a passage counts as a copy of the item.
 LEAST_SCORE = 0.5
 
@@ -55,6 +56,17 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def may_match(passage: np.ndarray, item: np.ndarray, least: float) -> bool:
+    """Whether enough words of the item lie close together for a score of ``least`` times its length.
+
+    Each match adds 1 and each further word takes 1, so such an alignment covers at most ``(2 - least)`` times the
+    item's length and has at least ``least`` times as many of its words.
+    """
+    known = np.append(0, np.cumsum(np.isin(passage, item)))
+    width = min(int(np.ceil((2 - least) * len(item))), len(passage))
+    return bool((known[width:] - known[:len(known) - width]).max() >= least * len(item))
+
+
 def copies(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
     """Copied benchmark items: ``doc_id, text_key, item_id, score``, one row per text and item.
 
@@ -73,25 +85,7 @@ def copies(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCORE) ->
 
     items = stage(spark, benchmark.select("item_id", "text").mapInArrow(read_items, f"item_id {item_type}, words array<long>, seeds array<long>"), "items")
     of_item = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")).distinct()
-    every = bitmap(of_item, "seed")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            for part in slices(batch):
-                _, _, seeds, offsets = _seeds(part.column("text"))
-                at = np.flatnonzero(flagged(every, seeds))
-                owner = np.searchsorted(offsets, at, side="right")
-                found.append(np.unique(np.stack([owner.astype(np.uint64), seeds[at]], 1), axis=0)[:, 1])
-            seeds, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(n)], names=["seed", "n"])
-
-    seen = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    shared = of_item.groupBy("seed").agg(F.count("*").alias("items"))
-    weighed = stage(spark, of_item.join(seen, "seed").join(shared, "seed").select("item_id", "seed", (F.col("n") * F.col("items")).alias("pairs")), "seeds")
-    usual = weighed.groupBy("item_id").agg(F.percentile_approx("pairs", 0.5, 1000).alias("usual"))
-    rare = stage(spark, weighed.join(usual, "item_id").filter(F.col("pairs") <= RARE_TIMES * F.col("usual")).select("item_id", "seed"), "seeds")
-    chosen, reach = bitmap(rare, "seed"), items.agg(F.max(F.size("words"))).first()[0] or 0
+    chosen, reach = bitmap(of_item, "seed"), items.agg(F.max(F.size("words"))).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,31 +96,33 @@ def copies(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCORE) ->
                     continue
                 owner = np.searchsorted(offsets, at, side="right") - 1
                 word = at - offsets[owner] + counts[owner]
-                first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (np.diff(word) > reach)))
+                block = (word - counts[owner]) // max(PASSAGE_ITEMS * reach, 1)
+                first = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(word) > reach) | (np.diff(block) != 0)))
                 last = np.append(first[1:], len(at)) - 1
                 start = np.maximum(word[first] - reach, counts[owner[first]])
                 stop = np.minimum(word[last] + SEED + reach, counts[owner[first] + 1])
                 rows = pa.array(owner[first])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(rows), part.column("text_key").take(rows), pa.array(start - counts[owner[first]]),
+                    [part.column("doc_id").take(rows), part.column("text_key").take(rows),
                      pa.array([hashes[a:b].view(np.int64) for a, b in zip(start, stop, strict=True)], pa.list_(pa.int64())),
                      pa.array([np.unique(seeds[at[a:b + 1]]).view(np.int64) for a, b in zip(first, last, strict=True)], pa.list_(pa.int64()))],
-                    names=["doc_id", "text_key", "start", "passage", "seeds"])
+                    names=["doc_id", "text_key", "passage", "seeds"])
 
     source = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    passages = stage(spark, source.mapInArrow(cut, f"doc_id {doc_type}, text_key long, start long, passage array<long>, seeds array<long>"), "passages")
-    pairs = passages.select("text_key", "start", F.explode("seeds").alias("seed")).join(rare, "seed").select("text_key", "start", "item_id").distinct()
-    texts = passages.select("text_key", "start", "passage").dropDuplicates(["text_key", "start"])
-    ready = pairs.join(texts, ["text_key", "start"]).join(items.select("item_id", "words"), "item_id")
+    cuts = source.mapInArrow(cut, f"doc_id {doc_type}, text_key long, passage array<long>, seeds array<long>")
+    passages = stage(spark, cuts.withColumn("passage_key", F.xxhash64("passage")), "passages")
+    pairs = passages.select("passage_key", F.explode("seeds").alias("seed")).distinct().join(of_item, "seed").select("passage_key", "item_id").distinct()
+    texts = passages.select("passage_key", "passage").dropDuplicates(["passage_key"])
+    ready = pairs.join(texts, "passage_key").join(items.select("item_id", "words"), "item_id")
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            frame = frame[np.array([may_match(p, w, least) for p, w in zip(frame["passage"], frame["words"], strict=True)], bool)]
             got = align(frame["passage"].tolist(), frame["words"].tolist()) / np.maximum(frame["words"].str.len(), 1)
-            yield frame[["text_key", "item_id"]].assign(score=got)[got >= least]
+            yield frame[["passage_key", "item_id"]].assign(score=got)[got >= least]
 
-    scored = ready.select("text_key", "item_id", "passage", "words").mapInPandas(score, f"text_key long, item_id {item_type}, score double")
-    best = scored.groupBy("text_key", "item_id").agg(F.max("score").alias("score"))
-    return passages.select("doc_id", "text_key").distinct().join(best, "text_key").select("doc_id", "text_key", "item_id", "score")
+    scored = ready.select("passage_key", "item_id", "passage", "words").mapInPandas(score, f"passage_key long, item_id {item_type}, score double")
+    return passages.select("doc_id", "text_key", "passage_key").join(scored, "passage_key").groupBy("doc_id", "text_key", "item_id").agg(F.max("score").alias("score"))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

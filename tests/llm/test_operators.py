@@ -165,3 +165,18 @@ def test_linked_sets_share_a_first_shingle():
             for b in (a[:-(-percent * size // 100)], np.append(a, rng.integers(0, 2**63, size * (100 - percent) // percent).astype(np.uint64))):
                 keys, owner = jaccard_join.first_shingles(*jaccard_join.distinct_sorted(np.append(a, b), np.array([0, size, size + len(b)])), frequency, percent)
                 assert np.intersect1d(keys[owner == 0], keys[owner == 1]).size
+
+
+def test_many_edited_copies_are_all_found(spark):
+    item = prose(902, 40)
+    edited = " ".join(w if i % 5 else f"other{i}" for i, w in enumerate(item.split(" ")))
+    rows = [(i, f"{prose(2 * i, 80)} {item if i == 0 else edited} {prose(2 * i + 1, 80)}", "xx") for i in range(9)]
+    found = decontamination.copies(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(9))
+
+
+def test_close_words_bound_the_alignment_score():
+    rng = np.random.default_rng(8)
+    passages, items = ([rng.integers(0, 12, n) for n in rng.integers(1, 60, 400)] for _ in range(2))
+    for passage, item, score in zip(passages, items, decontamination.align(passages, items), strict=True):
+        assert score < 0.5 * len(item) or decontamination.may_match(passage, item, 0.5)
