@@ -30,7 +30,7 @@ from partsflow.llm.components import components
 from partsflow.llm.texts import bitmap, distinct_sorted, flagged, mix, shingles, slices, table, where_flagged, words
 from partsflow.session import stage
 
-#: Shingles of a cluster that one task compares with each other, and that one call receives.
+#: Shingles of a chunk; a call compares two chunks of a large cluster, or several small clusters of this size together.
 CHUNK = 1_000_000
 LEAF, FAN = 16, 8
 #: Size of the table of shingle frequencies: 16 MB.
@@ -154,6 +154,21 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
+def units_of_work(banded: DataFrame) -> DataFrame:
+    """``node, unit, call`` from ``node, root, n_shingles, band``: a unit joins two chunks of a cluster's band.
+
+    Every two sets of a band meet in a unit.  Units of bands that are cut get a call each; the others share calls that
+    hold about ``CHUNK`` shingles.  So a call's size does not depend on that of the cluster.
+    """
+    sizes = banded.groupBy("root", "band").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("n")).filter("n > 1")
+    sizes = sizes.withColumn("chunks", F.ceil(F.col("total") / CHUNK).cast("int"))
+    shared_calls = (sizes.filter("chunks = 1").agg(F.sum("total")).first()[0] or 0) // CHUNK + 1
+    members = banded.join(sizes, ["root", "band"]).withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    members = members.withColumn("unit", F.xxhash64("root", "band", F.least("chunk", "other"), F.greatest("chunk", "other")))
+    return members.select("node", "unit", F.when(F.col("chunks") > 1, F.col("unit")).otherwise(F.pmod("unit", F.lit(shared_calls))).alias("call"))
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id, text_key, n_shingles, component_id``.
 
@@ -224,16 +239,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     band = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent)))
     sized = clusters.join(all_prints.select(F.col("print").alias("node"), "n_shingles").distinct(), "node")
     banded = stage(spark, sized.select("node", "root", "n_shingles", F.explode(F.array(band, band + 1)).alias("band")), "members")
-    sizes = banded.groupBy("root", "band").agg(F.ceil(F.sum("n_shingles") / CHUNK).cast("int").alias("chunks"), F.count("*").alias("n"))
-    members = banded.join(sizes.filter("n > 1"), ["root", "band"]).withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    members = members.withColumn("unit", F.xxhash64("root", "band", F.least("chunk", "other"), F.greatest("chunk", "other")))
     grouped = bitmap(clusters, "node")
-    groups = (banded.agg(F.sum("n_shingles")).first()[0] or 0) // CHUNK + 1
     # One text stands for all its copies before they meet in a unit.
     unique = texts.mapInArrow(named, "node long, text string").groupBy("node").agg(F.first("text").alias("text"))
-    units = unique.join(members.select("node", "unit"), "node")
-    links = units.withColumn("call", F.pmod("unit", F.lit(groups))).groupBy("call").applyInPandas(verify, "a long, b long")
+    links = unique.join(units_of_work(banded), "node").groupBy("call").applyInPandas(verify, "a long, b long")
     roots = components(spark, links)
     joined = all_prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     smallest = joined.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -180,3 +180,16 @@ def test_close_words_bound_the_alignment_score():
     passages, items = ([rng.integers(0, 12, n) for n in rng.integers(1, 60, 400)] for _ in range(2))
     for passage, item, score in zip(passages, items, decontamination.align(passages, items), strict=True):
         assert score < 0.5 * len(item) or decontamination.may_match(passage, item, 0.5)
+
+
+def test_calls_do_not_grow_with_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CHUNK", 1000)
+    # One band of 20 chunks, and 300 pairs of small sets.
+    banded = spark.range(2000).selectExpr("id as node", "0L as root", "10L as n_shingles", "0L as band").union(
+        spark.range(600).selectExpr("5000 + id as node", "1 + id div 2 as root", "10L as n_shingles", "0L as band"))
+    units = jaccard_join.units_of_work(banded).toPandas()
+    assert units.groupby("call").size().max() * 10 < 3 * 1000
+    met = np.zeros((2000, 2000), bool)
+    for _, unit in units[units["node"] < 5000].groupby("unit"):
+        met[np.ix_(unit["node"], unit["node"])] = True
+    assert met.all() and (units[units["node"] >= 5000].groupby("unit").size() == 2).all()
