@@ -3,7 +3,8 @@
 Explicit rules decide first.  For the rest, each host has a tree of path templates: variable parts of a path (numbers,
 hashes, branches with very many children) become wildcards.  Pages that rules decide are the labelled ones.  A branch
 whose share of blocked pages does not differ significantly from that of its siblings is merged with them.  A template is
-blocked if that share, smoothed towards the same template on all hosts and towards all pages, reaches ``BLOCKED_FROM``.
+blocked if that share, smoothed towards its parents on the same host, reaches ``BLOCKED_FROM``.  Other hosts are no
+evidence: where the first path segment of a host has no labelled pages, everything below it is allowed.
 """
 
 from __future__ import annotations
@@ -55,6 +56,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     """All rows of ``pages`` (``page_id``, ``url``): ``page_id, host, path, rule, verdict, template, blocked_share``.
 
     ``verdict`` is ``allow`` or ``block``, also for null and malformed URLs, which share one empty host and template.
+    ``blocked_share`` is null where no labelled pages tell it.
     """
     host, path = split_url(F.col("url"))
     levels = [f"s{k}" for k in range(DEPTH + 1)]
@@ -73,16 +75,15 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     counts = F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")
     branches = tree.groupBy("host", *general).agg(*counts)
     siblings = branches.groupBy("host", general[0]).agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-    joined = branches.join(siblings, ["host", general[0]])
+    hosts = siblings.groupBy("host").agg((F.sum("all_blocked") / F.greatest(F.sum("all_labelled"), F.lit(1))).alias("host_share"))
+    joined = branches.join(siblings.join(hosts, "host"), ["host", general[0]])
     usual = F.col("all_blocked") / F.greatest("all_labelled", F.lit(1))
     spread = F.sqrt(F.greatest(usual * (1 - usual), F.lit(0.01)) * F.greatest("labelled", F.lit(1)))
     alike = F.abs(F.col("blocked") - usual * F.col("labelled")) <= DIFFERS_FROM * spread
-    merged = joined.select("host", *general, *[F.when(alike, F.col(f"all_{c}")).otherwise(F.col(c)).alias(c) for c in ("labelled", "blocked")])
-
-    anywhere = branches.groupBy(*general).agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
-    total = known.agg((blocked / F.greatest(F.count("ruled"), F.lit(1))).alias("share")).first()[0] or 0.0
-    smoothed = merged.join(anywhere, general).select(
-        "host", *general, ((F.col("blocked") + SMOOTHING * (F.col("b") + SMOOTHING * total) / (F.col("n") + SMOOTHING)) / (F.col("labelled") + SMOOTHING)).alias("blocked_share"))
+    own_labelled, own_blocked = (F.when(alike, F.col(f"all_{c}")).otherwise(F.col(c)) for c in ("labelled", "blocked"))
+    parent = (F.col("all_blocked") + SMOOTHING * F.col("host_share")) / (F.col("all_labelled") + SMOOTHING)
+    smoothed = joined.select(
+        "host", *general, F.when(F.col("all_labelled") > 0, (own_blocked + SMOOTHING * parent) / (own_labelled + SMOOTHING)).alias("blocked_share"))
     decided = tree.select("host", *levels, *general).join(smoothed, ["host", *general]).select(
         "host", *levels, F.rtrim(F.concat_ws("/", F.lit(""), *general), F.lit("/")).alias("template"), "blocked_share")
     verdict = F.coalesce("ruled", F.when(F.col("blocked_share") >= BLOCKED_FROM, "block").otherwise("allow"))

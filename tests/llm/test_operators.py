@@ -193,3 +193,11 @@ def test_calls_do_not_grow_with_the_cluster(spark, monkeypatch):
     for _, unit in units[units["node"] < 5000].groupby("unit"):
         met[np.ix_(unit["node"], unit["node"])] = True
     assert met.all() and (units[units["node"] >= 5000].groupby("unit").size() == 2).all()
+
+
+def test_other_hosts_do_not_block_a_page(spark):
+    urls = [(i, f"http://example.com/en/{i}") for i in range(200)] + [(900, "http://other.org/en/7"), (901, "http://example.com/xx/7")]
+    rules = (("block", "example.com/en/"),)
+    got = {r["page_id"]: r for r in url_templates.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules).collect()}
+    assert len(got) == 202 and got[5]["verdict"] == "block" and got[5]["blocked_share"] > 0.9
+    assert got[900]["verdict"] == got[901]["verdict"] == "allow" and got[900]["blocked_share"] is None
