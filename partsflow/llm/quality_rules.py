@@ -18,8 +18,6 @@ from partsflow.llm.texts import table
 #: Hash buckets of the two n-gram distributions, and the pseudo-count of each bucket.
 BUCKETS = 1 << 14
 SMOOTHING = 1.0
-#: At most this many trusted documents, chosen by a hash of their id, form the target distribution.
-TRUSTED_ROWS = 20_000
 #: Documents below this mean log-likelihood ratio per n-gram are rejected.
 LEAST_RATIO = -0.1
 WINDOW = 5
@@ -71,10 +69,10 @@ def repeated_words(windows: Column) -> Column:
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> Column:
     """Log-likelihood ratio of each bucket, target over corpus, as a constant array.
 
-    All documents are counted; only the count per bucket, a fixed number of rows, reaches the driver.
+    All documents are counted, and all trusted ones for the target; only the count per bucket, a fixed number of rows, reaches the driver.
     """
-    chosen = trusted.select("doc_id").filter(F.col("doc_id").isNotNull()).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    chosen = trusted.select("doc_id").filter(F.col("doc_id").isNotNull()).distinct()
+    marked = docs.select("doc_id", "text").join(chosen.withColumn("trusted", F.lit(1)), "doc_id", "left")
     grams = marked.select("trusted", F.explode(let(word_hashes(split_words(F.col("text"))), lambda h: F.concat(h, pair_hashes(h)))).alias("gram"))
     grams = grams.select("trusted", F.pmod("gram", F.lit(BUCKETS)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("target"))

@@ -201,3 +201,9 @@ def test_other_hosts_do_not_block_a_page(spark):
     got = {r["page_id"]: r for r in url_templates.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules).collect()}
     assert len(got) == 202 and got[5]["verdict"] == "block" and got[5]["blocked_share"] > 0.9
     assert got[900]["verdict"] == got[901]["verdict"] == "allow" and got[900]["blocked_share"] is None
+
+
+def test_every_trusted_document_is_counted(spark):
+    docs = spark.range(20_500).selectExpr("id as doc_id", "concat('w', id) as text")
+    ratios = spark.range(1).select(quality_rules.likelihood_ratios(docs, docs)).first()[0]
+    assert set(ratios) == {0.0}
