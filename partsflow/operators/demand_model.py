@@ -129,7 +129,7 @@ def fit_one(key, ds, y, holiday, sales_days: int, use_holidays: bool = True,
     a = trend_features(t)
     x = season_features(days, holiday)
     uses_weekly = span >= 14
-    uses_yearly = span >= 730
+    uses_yearly = span + 1 >= 730  # days, both ends included
     uses_hol = bool(use_holidays and (holiday >= 0).any())
     active = np.concatenate([np.full(N_WEEKLY, uses_weekly), np.full(N_YEARLY, uses_yearly),
                              np.full(len(HOLIDAY_NAMES), uses_hol)])

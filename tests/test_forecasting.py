@@ -48,6 +48,16 @@ def test_model_recovers_a_planted_weekly_pattern():
     assert list(np.argsort(means)) == list(np.argsort(levels))
 
 
+def test_model_recovers_a_planted_yearly_wave_over_730_days():
+    days = np.arange(19000, 19000 + 730 + 180)
+    wave = 100 * (1 + 0.4 * np.sin(2 * np.pi * days / 365.25))
+    none = np.full(len(days), -1)
+    model = fit_one(1, np.datetime64("1970-01-01", "D") + days[:730], wave[:730], none[:730], 730)
+    assert model["uses_yearly"]
+    yhat, *_ = predict_one(model, days[730:], none[730:])
+    assert np.abs(yhat - wave[730:]).max() < 10
+
+
 def test_too_few_sales_days_is_a_recorded_failure():
     ds, y = _weekly_series(n=30)
     model = fit_one(7, np.array(ds, dtype="datetime64[D]"), y, np.full(30, -1), sales_days=3)
