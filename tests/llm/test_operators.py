@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -207,3 +208,29 @@ def test_every_trusted_document_is_counted(spark):
     docs = spark.range(20_500).selectExpr("id as doc_id", "concat('w', id) as text")
     ratios = spark.range(1).select(quality_rules.likelihood_ratios(docs, docs)).first()[0]
     assert set(ratios) == {0.0}
+
+
+def test_losses_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "COMMON", 60)
+    # More distinct words than a small fixed vocabulary holds; the last text has words that occur once.
+    texts = [" ".join(f"w{x}" for x in np.random.default_rng(i).integers(0, 2500, 200)) for i in range(60)] + ["w1 w2 w1 w2 w1", None, "once only"]
+    rows, good = list(enumerate(texts)), set(range(0, 61, 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in lm_scoring.cross_entropy_difference(docs, docs.filter("doc_id % 2 = 0 and doc_id <= 60")).collect()}
+    split = [(i, (t or "").split()) for i, t in rows]
+    seen, pairs = Counter(w for _, t in split for w in t), Counter(p for _, t in split for p in zip(["", *t], t))
+    vocabulary = {w for w in seen if seen[w] > 1}
+
+    def entry(w):
+        return w if w in vocabulary else (ord(w[-1]) * 31 + ord(w[-2])) % 256
+
+    for name, ids in (("target_loss", good), ("background_loss", set(range(63)))):
+        single = Counter(entry(w) for i, t in split if i in ids for w in t)
+        both = Counter(p for i, t in split if i in ids for p in zip(["", *t], t) if pairs[p] > 1)
+        after = Counter()
+        for (before, _), n in both.items():
+            after[before] += n
+        size = sum(single.values()) + len(vocabulary) + 256
+        for i, t in split:
+            losses = [-np.log((both[b, w] + 50 * (single[entry(w)] + 1) / size) / (after[b] + 50)) for b, w in zip(["", *t], t)]
+            assert got[i][name] == (pytest.approx(np.mean(losses)) if t else None)
