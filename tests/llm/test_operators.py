@@ -234,3 +234,14 @@ def test_losses_match_brute_force(spark, monkeypatch):
         for i, t in split:
             losses = [-np.log((both[b, w] + 50 * (single[entry(w)] + 1) / size) / (after[b] + 50)) for b, w in zip(["", *t], t)]
             assert got[i][name] == (pytest.approx(np.mean(losses)) if t else None)
+
+
+def test_notice_on_few_pages_of_a_large_host_is_removed(spark, monkeypatch):
+    notice = prose(77, 20)
+    rows = [(i, f"http://a.org/{i}", f"<p>{prose(1000 + i, 30)}</p>" + f"<p>{notice}</p>" * (i < 2)) for i in range(40)]
+    rows += [(99, "http://b.org/1", f"<p>{notice}</p>"), (100, "http://b.org/2", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for part in (500, 1):
+        monkeypatch.setattr(html_text, "HOST_PAGES", part)
+        got = {r["page_id"]: r["text"] for r in html_text.main_texts(pages).collect()}
+        assert got == {**{i: prose(1000 + i, 30) for i in range(40)}, 99: notice, 100: ""}
