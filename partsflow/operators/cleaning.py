@@ -60,7 +60,7 @@ def _parse(col: str, fmt: str) -> Column:
 
 
 def parse_dates(df: DataFrame, cols: Sequence[str], formats: Sequence[str] = DATE_FORMATS,
-                min_share: float = 0.8) -> DataFrame:
+                min_share: float = 0.8, shares_of: DataFrame | None = None) -> DataFrame:
     """Parse text date columns, choosing one layout per column.
 
     For each column the first layout that parses at least ``min_share`` of the
@@ -68,8 +68,9 @@ def parse_dates(df: DataFrame, cols: Sequence[str], formats: Sequence[str] = DAT
     layout reaches the share, each value takes the first layout that parses it.
     The shares come from one aggregate over the whole column, evaluated as
     scalar subqueries, so the choice is made per column, never per row.
+    ``shares_of`` is the frame to take them from, ``df`` unless given.
     """
-    shares = df.agg(*[
+    shares = (df if shares_of is None else shares_of).agg(*[
         F.try_divide(F.count(_parse(c, f)), F.count(F.col(c))).alias(f"{c}|{i}")
         for c in cols for i, f in enumerate(formats)])
     out = {}

@@ -159,13 +159,16 @@ def fit_one(key, ds, y, holiday, sales_days: int, use_holidays: bool = True,
             "season_coef": beta_s.tolist()}
 
 
-def fit_groups(use_holidays: bool = True, min_sales_days: int = MIN_SALES_DAYS):
-    """``applyInPandas`` function: one product's rows ``(codprod, ds, y, holiday, sales_days)`` to one model row."""
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = fit_one(int(pdf["codprod"].iloc[0]), pdf["ds"].values, pdf["y"].values,
-                      pdf["holiday"].values, int(pdf["sales_days"].iloc[0]), use_holidays, min_sales_days)
-        return pd.DataFrame([row], columns=[f.split()[0] for f in MODEL_SCHEMA.split(", ")])
-    return fit
+def holiday_codes(days: np.ndarray, holidays: dict[int, int]) -> np.ndarray:
+    """Holiday index of each day number, -1 on ordinary days."""
+    if not holidays or not len(days):
+        return np.full(len(days), -1, dtype=np.int64)
+    first = int(days.min())
+    codes = np.full(int(days.max()) - first + 1, -1, dtype=np.int64)
+    for day, code in holidays.items():
+        if 0 <= day - first < len(codes):
+            codes[day - first] = code
+    return codes[days - first]
 
 
 def fit_batches(holidays: dict[int, int], use_holidays: bool = True, min_sales_days: int = MIN_SALES_DAYS):
@@ -182,8 +185,7 @@ def fit_batches(holidays: dict[int, int], use_holidays: bool = True, min_sales_d
             for key, start, y, sales_days in zip(pdf["codprod"], pdf["start"], pdf["y"], pdf["sales_days"]):
                 values = np.asarray(y, dtype=float)
                 days = _days([start])[0] + np.arange(len(values))
-                hol = np.array([holidays.get(int(d), -1) for d in days], dtype=np.int64)
-                out.append(fit_one(int(key), EPOCH + days, values, hol, int(sales_days), use_holidays,
+                out.append(fit_one(int(key), EPOCH + days, values, holiday_codes(days, holidays), int(sales_days), use_holidays,
                                    min_sales_days))
             yield pd.DataFrame(out, columns=columns)
     return run
@@ -226,10 +228,9 @@ def forecast_batches(holidays: dict[int, int]):
                     continue
                 last = _days([model["last_day"]])[0]
                 days = last + np.arange(1, horizon + 1)
-                hol = np.array([holidays.get(int(d), -1) for d in days], dtype=np.int64)
                 keys.append(np.full(horizon, model["codprod"], dtype=np.int64))
                 all_days.append(days)
-                parts.append(predict_one(model, days, hol))
+                parts.append(predict_one(model, days, holiday_codes(days, holidays)))
             if parts:
                 # One frame per batch: columns are joined as arrays, not as one small frame per model.
                 yhat, lo, hi, weekly = (np.concatenate([p[i] for p in parts]) for i in range(4))
@@ -238,3 +239,32 @@ def forecast_batches(holidays: dict[int, int]):
                     "ds": (EPOCH + np.concatenate(all_days)).astype("datetime64[D]").astype(object),
                     "yhat": yhat, "yhat_lower": lo, "yhat_upper": hi, "weekly": weekly})
     return run
+
+
+BACKTEST_SCHEMA = "codprod bigint, n_train bigint, n_test bigint, mape double, mae double, rmse double, r2 double"
+
+
+def accuracy(actual: np.ndarray, predicted: np.ndarray) -> tuple[float, float, float, float]:
+    """MAPE over non-zero actuals (0 without any), MAE, RMSE, and R squared (0 for constant actuals)."""
+    error, sold = np.abs(actual - predicted), actual != 0
+    spread = float(((actual - actual.mean()) ** 2).sum()) if np.ptp(actual) else 0.0
+    return (float(100 * (error[sold] / np.abs(actual[sold])).mean()) if sold.any() else 0.0, float(error.mean()),
+            float(np.sqrt((error ** 2).mean())), float(1 - (error ** 2).sum() / spread) if spread else 0.0)
+
+
+def backtest_batches(train_share: float):
+    """``mapInPandas`` function: product rows ``(codprod, start, y)`` to errors on the days after the first ``train_share``.
+
+    The model is fitted without holiday effects on the first part, and its forecast meets the rest where the series lies.
+    """
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for key, start, y in zip(pdf["codprod"], pdf["start"], pdf["y"]):
+                values = np.asarray(y, dtype=float)
+                days, n = _days([start])[0] + np.arange(len(values)), int(len(values) * train_share)
+                no_holidays = np.full(len(values), -1)
+                model = fit_one(int(key), EPOCH + days[:n], values[:n], no_holidays[:n], n, use_holidays=False, min_sales_days=0)
+                out.append((int(key), n, len(values) - n, *accuracy(values[n:], predict_one(model, days[n:], no_holidays[n:])[0])))
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])
+    return run

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from partsflow.operators.ranking import running_total
+
 DATE_COLUMNS = ("dtneg", "data", "dt_negociacao", "data_negociacao")
 
 TRAILING_DAYS = {"1d": 1, "7d": 7, "15d": 15, "30d": 30, "60d": 60, "90d": 90, "6m": 180, "1y": 365}
@@ -63,18 +65,19 @@ def period_bounds(period: str, as_of: dt.date) -> tuple[dt.date, dt.date]:
 
     Trailing periods (``1d`` .. ``90d``, ``6m`` = 180 days, ``1y`` = 365 days)
     end before ``as_of``; ``current_month`` and ``ytd`` run from the start of
-    ``as_of``'s month or year; ``previous_month`` is the whole previous month.
+    ``as_of``'s month or year through the whole of ``as_of``; ``previous_month``
+    is the whole previous month.
     """
     key = period.lower()
     if key in TRAILING_DAYS:
         return as_of - dt.timedelta(days=TRAILING_DAYS[key]), as_of
     first = as_of.replace(day=1)
     if key == "current_month":
-        return first, as_of
+        return first, as_of + dt.timedelta(days=1)
     if key == "previous_month":
         return _add_months(first, -1), first
     if key == "ytd":
-        return as_of.replace(month=1, day=1), as_of
+        return as_of.replace(month=1, day=1), as_of + dt.timedelta(days=1)
     raise ValueError(f"unknown period {period!r}")
 
 
@@ -103,72 +106,57 @@ def _is_number(value) -> bool:
     return isinstance(value, str) and value.strip().isdigit()
 
 
-def dynamic_filter(df: DataFrame, products: DataFrame | None = None, **filters) -> DataFrame:
+def dynamic_filter(df: DataFrame, names: dict[str, DataFrame] | None = None, **filters) -> DataFrame:
     """AND the set filters; numbers compare by equality, text searches case-insensitively.
 
-    A numeric value filters the filter's code column.  A text value on
-    ``product`` searches the product description, joined from ``products`` when
-    ``df`` lacks it; other text values search the first text column present.
-    Unknown filter names and unset values are ignored.
+    A numeric value filters the filter's code column, a text value its text column.  Where ``df`` has no text column,
+    ``names`` tells which codes carry the text: per filter, a frame with the code and one text column.  Unset values and
+    unknown filter names are ignored; a filter that ``df`` can't answer is an error.
     """
     for name, value in filters.items():
         if value is None or name not in FILTER_COLUMNS:
             continue
-        candidates = FILTER_COLUMNS[name]
-        if _is_number(value):
-            code = next((c for c in candidates if c in df.columns
-                         and isinstance(df.schema[c].dataType, NumericType)), None)
-            if code is not None:
-                df = df.filter(F.col(code) == F.lit(int(value)))
-            continue
-        text = str(value).lower()
-        text_col = next((c for c in candidates if c in df.columns
-                         and not isinstance(df.schema[c].dataType, NumericType)), None)
-        if text_col is None and name == "product" and products is not None:
-            df = df.join(products.select("codprod", "descrprod"), "codprod", "left")
-            text_col = "descrprod"
-            df = df.filter(F.coalesce(F.lower(F.col(text_col)).contains(text), F.lit(False)))
-            df = df.drop("descrprod")
-            continue
-        if text_col is not None:
-            df = df.filter(F.coalesce(F.lower(F.col(text_col)).contains(text), F.lit(False)))
+        present = [c for c in FILTER_COLUMNS[name] if c in df.columns]
+        codes = [c for c in present if isinstance(df.schema[c].dataType, NumericType)]
+        texts = [c for c in present if c not in codes]
+        if _is_number(value) and codes:
+            df = df.filter(F.col(codes[0]) == F.lit(int(value)))
+        elif texts:
+            df = df.filter(F.coalesce(F.lower(F.col(texts[0])).contains(str(value).lower()), F.lit(False)))
+        elif codes and name in (names or {}):
+            code, text = names[name].columns
+            found = names[name].filter(F.lower(F.col(text)).contains(str(value).lower())).select(F.col(code).alias(codes[0]))
+            df = df.join(found, codes[0], "left_semi")
+        else:
+            raise ValueError(f"no column to find {name} {value!r} in")
     return df
 
 
-def optional_filters(df: DataFrame, equals: dict | None = None, date_col: str | None = None,
-                     start: dt.date | None = None, end: dt.date | None = None,
-                     value_col: str | None = None, min_value=None, max_value=None,
-                     like: dict | None = None, contains_any: dict | None = None) -> DataFrame:
-    """Fold the set parameters into one predicate; each applies only when given.
+def optional_filters(df: DataFrame, equals: dict | None = None, ranges: dict | None = None, below: dict | None = None) -> DataFrame:
+    """Keep rows that satisfy every condition that is set; None sets none, and null values never satisfy one.
 
-    ``equals`` maps columns to values; dates are half-open ``[start, end)``;
-    the value range is closed; ``like`` maps columns to SQL patterns (case
-    ignored); ``contains_any`` maps array columns to values that must be members.
+    ``equals`` maps columns to values, ``ranges`` to pairs of a least and a greatest value, both included, and ``below`` to
+    a bound that is left out.
     """
-    cond = F.lit(True)
-    for col, value in (equals or {}).items():
-        if value is not None:
-            cond = cond & (F.col(col) == F.lit(value))
-    if date_col and start is not None:
-        cond = cond & (F.col(date_col) >= F.lit(start))
-    if date_col and end is not None:
-        cond = cond & (F.col(date_col) < F.lit(end))
-    if value_col and min_value is not None:
-        cond = cond & (F.col(value_col) >= F.lit(min_value))
-    if value_col and max_value is not None:
-        cond = cond & (F.col(value_col) <= F.lit(max_value))
-    for col, pattern in (like or {}).items():
-        if pattern is not None:
-            cond = cond & F.col(col).ilike(pattern)
-    for col, value in (contains_any or {}).items():
+    for column, value in (equals or {}).items():
         if value is not None:
-            cond = cond & F.coalesce(F.array_contains(F.col(col), F.lit(value)), F.lit(False))
-    return df.filter(cond)
+            df = df.filter(F.col(column) == F.lit(value))
+    for column, (least, most) in (ranges or {}).items():
+        if least is not None:
+            df = df.filter(F.col(column) >= F.lit(least))
+        if most is not None:
+            df = df.filter(F.col(column) <= F.lit(most))
+    for column, bound in (below or {}).items():
+        if bound is not None:
+            df = df.filter(F.col(column) < F.lit(bound))
+    return df
+
 
+def numbered_pages(df: DataFrame, order: Sequence[Column], page_size: int, page: int | None = None) -> DataFrame:
+    """Number all rows 1, 2, 3, ... by ``order`` (``position``) and split them into pages (``page``); keep one ``page`` if set.
 
-def sorted_page(df: DataFrame, order: Sequence[Column], limit: int, offset: int = 0) -> DataFrame:
-    """Sort with explicit null placement, skip ``offset`` rows and keep ``limit``."""
-    ordered = df.orderBy(*order)
-    if offset:
-        ordered = ordered.offset(offset)
-    return ordered.limit(limit)
+    ``order`` must break all ties.  Rows are numbered in ranges, so no task sorts them all, however many match.
+    """
+    rows = running_total(df.withColumn("_one", F.lit(1).cast("bigint")), "_one", order, out="position").drop("_one")
+    rows = rows.withColumn("page", F.floor((F.col("position") - 1) / page_size).cast("bigint") + 1)
+    return rows if page is None else rows.filter(F.col("page") == page)

@@ -16,6 +16,7 @@ from partsflow.operators.documents import (
     CONFIRMED, PURCHASE_INVOICE, SALE, current_documents, document_lines,
     documents_with_lines, of_kind,
 )
+from partsflow.operators.filters import dynamic_filter
 from partsflow.sources.tables import read_table
 
 
@@ -55,6 +56,19 @@ def load_purchase_lines(spark: SparkSession, root: str, carry: Sequence[str] = (
     return document_lines(load_items(spark, root), docs, carry)
 
 
+# Filter -> raw table, code and text that a name is looked up in.
+NAMES = {
+    "customer": ("partner", "codparc", "nomeparc"), "supplier": ("partner", "codparc", "nomeparc"),
+    "seller": ("seller", "codvend", "apelido"), "product": ("product", "codprod", "descrprod"),
+}
+
+
+def narrowed(spark: SparkSession, root: str, df: DataFrame, **filters) -> DataFrame:
+    """``df`` by customer, supplier, seller, company, product or location, each a code or, but for the last two, part of a name."""
+    names = {f: read_table(spark, root, table).select(code, text) for f, (table, code, text) in NAMES.items() if isinstance(filters.get(f), str)}
+    return dynamic_filter(df, names, **filters)
+
+
 def day(col: str = "dtneg"):
     return F.to_date(F.col(col))
 

@@ -16,6 +16,7 @@ with ``mapInPandas`` over the model rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,28 +24,33 @@ from pyspark.sql.utils import AnalysisException
 
 from partsflow.operators.calendar import holiday_calendar
 from partsflow.operators.demand_model import (
-    EPOCH, FORECAST_SCHEMA, MAX_PERIODS, MIN_SALES_DAYS, MODEL_SCHEMA, fit_batches, forecast_batches,
+    BACKTEST_SCHEMA, EPOCH, FORECAST_SCHEMA, HOLIDAY_NAMES, MAX_PERIODS, MIN_SALES_DAYS, MODEL_SCHEMA, N_WEEKLY, N_YEARLY, WEEKLY_ORDER,
+    backtest_batches, fit_batches, forecast_batches,
 )
+from partsflow.operators.filters import optional_filters
 from partsflow.operators.timeseries import iso_weekday
 from partsflow.operators.ranking import top_n
 from partsflow.operators.totals import with_totals
+from partsflow.operators.versions import latest_version
 from partsflow.plans.common import CURRENT_DOCUMENTS_CTE, load_sales_documents, load_sales_lines
-from partsflow.session import stage, work_folder
+from partsflow.plans.purchasing import open_order_lines
+from partsflow.session import work_folder
 from partsflow.sources.tables import read_table
 
 MAX_DAYS = 730
+AS_OF = dt.date(2026, 2, 1)
 
 
-def daily_quantities(spark: SparkSession, root: str) -> DataFrame:
-    """Sold quantity per product and day, from distinct lines of current confirmed sales documents."""
-    lines = load_sales_lines(spark, root, carry=["dtneg"])
+def daily_quantities(spark: SparkSession, root: str, until: dt.date | None = None) -> DataFrame:
+    """Sold quantity per product and day, from distinct lines of current confirmed sales documents, before ``until`` if set."""
+    lines = optional_filters(load_sales_lines(spark, root, carry=["dtneg"]), below={"dtneg": until})
     return (lines.groupBy("codprod", F.to_date("dtneg").alias("ds"))
                  .agg(F.sum("qtdneg").cast("double").alias("raw")))
 
 
 def product_series(spark: SparkSession, root: str, max_days: int = MAX_DAYS, z: float = 3.0,
-                   products: list[int] | None = None) -> DataFrame:
-    """One row per product: its kept days as arrays.
+                   products: list[int] | None = None, until: dt.date | None = None) -> DataFrame:
+    """One row per product: its kept days as arrays, from sales before ``until`` if set.
 
     Columns: ``codprod``, ``start`` (first kept day), ``y`` (filled, outliers
     replaced), ``replaced`` and ``observed`` (per-day flags) and ``sales_days``
@@ -56,7 +62,7 @@ def product_series(spark: SparkSession, root: str, max_days: int = MAX_DAYS, z:
     from a day-to-quantity map.  Arrays hold one entry per calendar day of the
     product's span, so their size is bounded by the time range, not by volume.
     """
-    raw = daily_quantities(spark, root)
+    raw = daily_quantities(spark, root, until)
     if products is not None:
         raw = raw.filter(F.col("codprod").isin(products))
     per = raw.groupBy("codprod").agg(
@@ -236,13 +242,27 @@ def fit_demand_models(spark: SparkSession, rows: DataFrame, holidays: dict[int,
                 .mapInPandas(fit_batches(holidays, use_holidays, min_sales_days), MODEL_SCHEMA))
 
 
-def save_models(spark: SparkSession, models: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the parameter table and return it read back (later steps do not refit)."""
+def save_models(spark: SparkSession, models: DataFrame, path: str | None = None, trained_at: dt.datetime | None = None,
+                mode: str = "overwrite") -> DataFrame:
+    """Write the parameter table with its training time and return it read back (later steps do not refit)."""
     path = path or work_folder(spark, "demand-models")
-    models.write.mode("overwrite").parquet(path)
+    trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    models.withColumn("trained_at", F.lit(trained_at).cast("timestamp_ntz")).write.mode(mode).parquet(path)
     return spark.read.parquet(path)
 
 
+def newest_models(saved: DataFrame) -> DataFrame:
+    """Each product's successful model that was trained last; failed fits are no models."""
+    return latest_version(saved.filter("ok"), ["codprod"], [F.col("trained_at").desc()])
+
+
+def checked_periods(periods: int) -> int:
+    """``periods`` if a model can forecast that many days."""
+    if not 0 <= periods <= MAX_PERIODS:
+        raise ValueError(f"periods must lie from 0 to {MAX_PERIODS}, not {periods}")
+    return int(periods)
+
+
 def sales_holidays(spark: SparkSession, root: str) -> dict[int, int]:
     """Holidays from the first sales year to two years after the last.
 
@@ -273,10 +293,10 @@ def forecast_from_models(spark: SparkSession, models: DataFrame, horizon: Column
 
 
 def demand_models(spark: SparkSession, root: str, models_path: str | None = None,
-                  use_holidays: bool = True, holidays: dict[int, int] | None = None) -> DataFrame:
-    """Fit every product's series and save the parameter table (failures included, with a reason)."""
+                  use_holidays: bool = True, holidays: dict[int, int] | None = None, until: dt.date | None = None) -> DataFrame:
+    """Fit every product's series, of sales before ``until`` if set, and save the parameter table (failures with a reason)."""
     holidays = sales_holidays(spark, root) if holidays is None else holidays
-    fitted = fit_demand_models(spark, product_series(spark, root), holidays, use_holidays)
+    fitted = fit_demand_models(spark, product_series(spark, root, until=until), holidays, use_holidays)
     return save_models(spark, fitted, models_path)
 
 
@@ -286,13 +306,64 @@ def forecast_failures(models: DataFrame) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, root: str, periods: int = 30, models_path: str | None = None) -> DataFrame:
-    """Daily forecast with 80% bounds and weekly effect for ``periods`` days after each product's history."""
-    periods = max(0, min(int(periods), MAX_PERIODS))
+    """Daily forecast with 80% bounds and weekly effect for ``periods`` days after each product's history.
+
+    The models are fitted anew and saved at ``models_path``; ``forecast_saved_models`` reads them again.
+    """
+    periods = checked_periods(periods)
     holidays = sales_holidays(spark, root)
     models = demand_models(spark, root, models_path, holidays=holidays)
     return forecast_from_models(spark, models, periods, holidays)
 
 
+def forecast_saved_models(spark: SparkSession, models_path: str, periods: int = 60) -> DataFrame:
+    """Daily forecast from a saved parameter table alone, by each product's newest model; nothing is fitted, no sales are read."""
+    return forecast_from_models(spark, newest_models(spark.read.parquet(models_path)), checked_periods(periods))
+
+
+def forecast_from_saved_models(spark: SparkSession, root: str, periods: int = 60, models_path: str | None = None) -> DataFrame:
+    """Forecast every product from the models saved at ``models_path``; without it, models are fitted and saved first."""
+    if models_path is None:
+        models_path = work_folder(spark, "demand-models")
+        demand_models(spark, root, models_path)
+    return forecast_saved_models(spark, models_path, periods).drop("weekly")
+
+
+def model_fits(saved: DataFrame) -> DataFrame:
+    """Each product's newest fit: the data it used, and its coefficients or the reason why there are none.
+
+    ``yhat = (trend . [1, t, max(t - c, 0) ...]) * (1 + weekly[weekday] + yearly . [sin, cos] + holidays[holiday])``, with ``t``
+    running from 0 on ``first_day`` to 1 on ``last_day`` and the changepoints ``c`` and yearly terms of ``demand_model``.
+    """
+    fits = latest_version(saved, ["codprod"], [F.col("trained_at").desc()])
+
+    def effect(weekday: Column) -> Column:
+        """The weekly terms on a weekday; day 4 after 1970-01-01 was a Monday."""
+        terms = [F.element_at("season_coef", k + 1 + part * WEEKLY_ORDER) * wave(weekday + 4, k + 1)
+                 for part, wave in enumerate((lambda d, k: F.sin(d * (2 * math.pi * k / 7)), lambda d, k: F.cos(d * (2 * math.pi * k / 7))))
+                 for k in range(WEEKLY_ORDER)]
+        return sum(terms[1:], terms[0])
+
+    def where_ok(column: Column) -> Column:
+        return F.when(F.col("ok"), column)
+
+    return fits.select(
+        "codprod", "ok", "reason", F.col("sales_days").cast("bigint").alias("sales_days"), F.col("n_days").cast("bigint").alias("series_days"), "first_day", "last_day",
+        where_ok(F.transform("trend_coef", lambda c: c * F.col("scale"))).alias("trend"),
+        where_ok(F.transform(F.sequence(F.lit(0), F.lit(6)), effect)).alias("weekly"),
+        where_ok(F.slice("season_coef", N_WEEKLY + 1, N_YEARLY)).alias("yearly"),
+        where_ok(F.slice("season_coef", N_WEEKLY + N_YEARLY + 1, len(HOLIDAY_NAMES))).alias("holidays"))
+
+
+def demand_model_fits(spark: SparkSession, root: str, models_path: str | None = None) -> DataFrame:
+    """Fit and save every product's model, and list the fits as read back from the saved table."""
+    return model_fits(demand_models(spark, root, models_path))
+
+
+def _forecast(spark: SparkSession, root: str, periods: int, saved_models: str | None) -> DataFrame:
+    return forecast_saved_models(spark, saved_models, periods) if saved_models else demand_forecast(spark, root, periods)
+
+
 def forecast_summary_of(forecast: DataFrame) -> DataFrame:
     """Per product: total, daily mean, summed bounds, and the trend of the last week against the first."""
     asc = Window.partitionBy("codprod").orderBy(F.col("ds").asc())
@@ -313,9 +384,9 @@ def forecast_summary_of(forecast: DataFrame) -> DataFrame:
     return out.select("codprod", "total", "daily_mean", "lower", "upper", "change_pct", trend.alias("trend"))
 
 
-def forecast_summary(spark: SparkSession, root: str, periods: int = 30) -> DataFrame:
-    """Forecast summary per product for the next ``periods`` days."""
-    return forecast_summary_of(demand_forecast(spark, root, periods))
+def forecast_summary(spark: SparkSession, root: str, periods: int = 30, saved_models: str | None = None) -> DataFrame:
+    """Forecast summary per product for the next ``periods`` days; from ``saved_models`` if given, else from new fits."""
+    return forecast_summary_of(_forecast(spark, root, periods, saved_models))
 
 
 def weekly_profile_of(forecast: DataFrame) -> DataFrame:
@@ -330,9 +401,9 @@ def weekly_profile_of(forecast: DataFrame) -> DataFrame:
                           worst.getField("w").cast("int").alias("worst"))
 
 
-def weekly_seasonality_profile(spark: SparkSession, root: str, periods: int = 30) -> DataFrame:
-    """Weekly effect by weekday per forecast product."""
-    return weekly_profile_of(demand_forecast(spark, root, periods))
+def weekly_seasonality_profile(spark: SparkSession, root: str, periods: int = 30, saved_models: str | None = None) -> DataFrame:
+    """Weekly effect by weekday per forecast product; from ``saved_models`` if given, else from new fits."""
+    return weekly_profile_of(_forecast(spark, root, periods, saved_models))
 
 
 def peaks_of(forecast: DataFrame, n: int = 5) -> DataFrame:
@@ -342,9 +413,9 @@ def peaks_of(forecast: DataFrame, n: int = 5) -> DataFrame:
                     .select("codprod", "rank", "ds", "yhat", iso_weekday(F.col("ds")).alias("weekday")))
 
 
-def forecast_peaks(spark: SparkSession, root: str, n: int = 5, periods: int = 30) -> DataFrame:
-    """Highest forecast days per product."""
-    return peaks_of(demand_forecast(spark, root, periods), n)
+def forecast_peaks(spark: SparkSession, root: str, n: int = 5, periods: int = 30, saved_models: str | None = None) -> DataFrame:
+    """Highest forecast days per product; from ``saved_models`` if given, else from new fits."""
+    return peaks_of(_forecast(spark, root, periods, saved_models), n)
 
 
 # --- accuracy ------------------------------------------------------------------------------------
@@ -367,11 +438,11 @@ def accuracy_metrics(df: DataFrame, keys: list[str], actual: str = "actual", pre
 
 
 def forecast_accuracy_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Error metrics of the same-weekday-last-week prediction against each series."""
-    series = demand_series(spark, root).select("codprod", "ds", "y")
-    earlier = series.select("codprod", F.date_add("ds", 7).alias("ds"), F.col("y").alias("predicted"))
-    pairs = series.join(earlier, ["codprod", "ds"]).withColumnRenamed("y", "actual")
-    return accuracy_metrics(pairs, ["codprod"])
+    """Error metrics of the same-weekday-last-week prediction against each series, compared within the product's array."""
+    later = F.greatest(F.size("y") - 7, F.lit(0))
+    pairs = product_series(spark, root).select("codprod", F.explode(F.arrays_zip(
+        F.slice("y", 8, later).alias("actual"), F.slice("y", 1, later).alias("predicted"))).alias("_p"))
+    return accuracy_metrics(pairs.select("codprod", "_p.actual", "_p.predicted"), ["codprod"])
 
 
 FORECAST_ACCURACY_METRICS_SQL = SERIES_CTES + """,
@@ -386,26 +457,11 @@ SELECT codprod, n, round_even(coalesce(100 * ape, 0), 4) AS mape, round_even(mae
 FROM m"""
 
 
-def forecast_backtest(spark: SparkSession, root: str, min_days: int = 30, train_share: float = 0.8,
-                      models_path: str | None = None) -> DataFrame:
-    """Refit on the first ``int(0.8 n)`` series days (no holiday effects) and score the held-out rest."""
-    rows = stage(spark, product_series(spark, root).filter(F.size("y") >= min_days)
-                 .withColumn("n_train", F.floor(F.size("y") * train_share).cast("int"))
-                 .withColumn("n_test", (F.size("y") - F.col("n_train")).cast("int")), "backtest-series")
-    train = rows.select("codprod", "start", F.slice("y", 1, F.col("n_train")).alias("y"), "sales_days")
-    holidays = sales_holidays(spark, root)
-    models = save_models(spark, fit_demand_models(spark, train, holidays, use_holidays=False,
-                                                  min_sales_days=0), models_path)
-    horizon = rows.select("codprod", "n_test")
-    predicted = forecast_from_models(spark, models.join(horizon, "codprod"), F.col("n_test"), holidays)
-    test = (rows.select("codprod", "start", "n_train", F.posexplode("y").alias("_i", "actual"))
-                .filter(F.col("_i") >= F.col("n_train"))
-                .select("codprod", F.date_add("start", F.col("_i")).alias("ds"), "actual"))
-    scored = accuracy_metrics(test.join(predicted.select("codprod", "ds", F.col("yhat").alias("predicted")),
-                                        ["codprod", "ds"]), ["codprod"])
-    return (rows.join(scored, "codprod")
-                .select("codprod", F.col("n_train").cast("bigint").alias("n_train"),
-                        F.col("n_test").cast("bigint").alias("n_test"), "mape", "mae", "rmse", "r2"))
+def forecast_backtest(spark: SparkSession, root: str, min_days: int = 30, train_share: float = 0.8) -> DataFrame:
+    """Refit on the first ``int(0.8 n)`` series days (no holiday effects) and score the held-out rest, product by product."""
+    rows = product_series(spark, root).filter(F.size("y") >= min_days).select("codprod", "start", "y")
+    scored = rows.mapInPandas(backtest_batches(train_share), BACKTEST_SCHEMA)
+    return scored.withColumns({c: F.bround(c, 4) for c in ("mape", "mae", "rmse", "r2")})
 
 
 def category_forecast_portfolio(spark: SparkSession, root: str, group: str = "FREIOS", top: int = 10,
@@ -421,7 +477,7 @@ def category_forecast_portfolio(spark: SparkSession, root: str, group: str = "FR
     holidays = sales_holidays(spark, root)
     series = product_series(spark, root, products=keys)
     models = save_models(spark, fit_demand_models(spark, series, holidays), models_path)
-    periods = max(0, min(int(periods), MAX_PERIODS))
+    periods = checked_periods(periods)
     totals = forecast_from_models(spark, models, periods, holidays).groupBy("codprod").agg(F.sum("yhat").alias("_total"))
     per_product = (chosen.join(models.select("codprod", "ok"), "codprod", "left").join(totals, "codprod", "left")
                          .select("codprod", F.coalesce("ok", F.lit(False)).alias("ok"),
@@ -445,18 +501,16 @@ def refresh_model_registry(spark: SparkSession, root: str, registry: str, force:
                            trained_at: dt.datetime | None = None) -> DataFrame:
     """Train models only for products without one (all when ``force``), append them, and list the newest.
 
-    Returns one row per product: its newest model's status and training time,
-    and whether it was trained in this refresh or reused.
+    A failed fit is no model, so its product is tried again.  Returns one row per product: its newest fit's status and
+    training time, and whether it was trained in this refresh or reused.
     """
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     series = product_series(spark, root)
     existing = _read_registry(spark, registry)
     if existing is not None and not force:
-        series = series.join(existing.select("codprod").distinct(), "codprod", "left_anti")
-    fitted = fit_demand_models(spark, series, sales_holidays(spark, root))
-    fitted.withColumn("trained_at", F.lit(trained_at).cast("timestamp_ntz")) \
-          .write.mode("append").parquet(registry)
-    latest = (spark.read.parquet(registry).groupBy("codprod")
+        series = series.join(existing.filter("ok").select("codprod").distinct(), "codprod", "left_anti")
+    saved = save_models(spark, fit_demand_models(spark, series, sales_holidays(spark, root)), registry, trained_at, mode="append")
+    latest = (saved.groupBy("codprod")
               .agg(F.max_by(F.struct("ok", "reason", "n_days", "sales_days", "trained_at"), "trained_at").alias("m"),
                    F.count(F.lit(1)).alias("versions")))
     return latest.select("codprod", "m.ok", "m.reason", "m.n_days", "m.sales_days", "m.trained_at", "versions",
@@ -472,3 +526,67 @@ def model_registry_refresh(spark: SparkSession, root: str, registry: str | None
 def demand_forecast_failures(spark: SparkSession, root: str, models_path: str | None = None) -> DataFrame:
     """Products that got no demand model when every product was fitted, with the reason."""
     return forecast_failures(demand_models(spark, root, models_path))
+
+
+# --- forecasts at work ---------------------------------------------------------------------------
+
+def forecast_monitoring(spark: SparkSession, root: str, cut: dt.date = dt.date(2026, 1, 1), as_of: dt.date = AS_OF, target: float = 25.0,
+                        models_path: str | None = None) -> DataFrame:
+    """Saved forecasts against the sales that followed, from ``cut`` to the day before ``as_of``; one row per product.
+
+    The models know sales before ``cut`` only.  Products whose model doesn't reach all the days are left out; the others are
+    on target if their mean percentage error is below ``target``.
+    """
+    models_path = models_path or work_folder(spark, "demand-models")
+    demand_models(spark, root, models_path, until=cut)
+    last = as_of - dt.timedelta(days=1)
+    models = newest_models(spark.read.parquet(models_path)).filter(F.datediff(F.lit(last), "last_day") <= MAX_PERIODS)
+    forecast = forecast_from_models(spark, models, F.datediff(F.lit(last), "last_day")).filter(F.col("ds") >= F.lit(cut))
+    sold = (load_sales_lines(spark, root, carry=["dtneg"]).filter((F.col("dtneg") >= F.lit(cut)) & (F.col("dtneg") < F.lit(as_of)))
+            .groupBy("codprod", F.to_date("dtneg").alias("ds")).agg(F.sum("qtdneg").alias("sold")))
+    days = forecast.join(sold, ["codprod", "ds"], "left").withColumn("sold", F.coalesce("sold", F.lit(0))).withColumn("actual", F.col("sold").cast("double"))
+    inside = F.col("actual").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    totals = days.groupBy("codprod").agg(
+        F.sum("sold").cast("decimal(38,4)").alias("actual_total"), F.count_if(F.col("sold") != 0).alias("sales_days"), F.sum("yhat").alias("forecast_total"),
+        (100.0 * F.count_if(inside) / F.count(F.lit(1))).alias("coverage_pct"))
+    errors = accuracy_metrics(days.withColumn("predicted", F.col("yhat")), ["codprod"]).select("codprod", "mape", "mae")
+    return totals.join(errors, "codprod").select(
+        "codprod", "actual_total", "sales_days", "forecast_total", "mape", "mae", "coverage_pct",
+        F.when(F.col("sales_days") > 0, F.col("mape") < target).alias("on_target"))
+
+
+def shortages(demand: DataFrame, available: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per product: demand, stock, arrivals, the greatest gap between them at any day's end, and the first day with one.
+
+    ``demand`` and ``arrivals`` have ``codprod, ds`` and a ``quantity`` per day, ``available`` one per product.  Every product of
+    ``demand`` has a row.
+    """
+    days = demand.withColumnRenamed("quantity", "wanted").join(arrivals.withColumnRenamed("quantity", "arriving"), ["codprod", "ds"], "left")
+    so_far = Window.partitionBy("codprod").orderBy("ds")
+    stocked = days.join(available, "codprod", "left").withColumn("quantity", F.coalesce("quantity", F.lit(0)))
+    gap = F.sum("wanted").over(so_far) - F.col("quantity").cast("double") - F.sum(F.coalesce("arriving", F.lit(0))).over(so_far).cast("double")
+    return stocked.withColumn("gap", gap).groupBy("codprod").agg(
+        F.sum("wanted").alias("demand"), F.first("quantity").cast("decimal(38,4)").alias("available"),
+        F.coalesce(F.sum("arriving"), F.lit(0)).cast("decimal(38,4)").alias("incoming"),
+        F.greatest(F.max("gap"), F.lit(0.0)).alias("missing"), F.min(F.when(F.col("gap") > 0, F.col("ds"))).alias("short_on"))
+
+
+def replenishment_plan(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = 7, models_path: str | None = None) -> DataFrame:
+    """Products' forecast demand over the coming ``days`` against free stock and purchases due, from saved models.
+
+    Models are fitted and saved first if ``models_path`` isn't given.  Overdue purchases count as arriving on ``as_of``, those
+    without a date never.  Products whose model doesn't reach every day are left out.
+    """
+    if models_path is None:
+        models_path = work_folder(spark, "demand-models")
+        demand_models(spark, root, models_path)
+    last = as_of + dt.timedelta(days=days - 1)
+    reach = F.datediff(F.lit(last), "last_day")
+    models = newest_models(spark.read.parquet(models_path)).filter((reach <= MAX_PERIODS) & (F.col("last_day") < F.lit(as_of)))
+    demand = forecast_from_models(spark, models, reach).filter(F.col("ds") >= F.lit(as_of)).select(
+        "codprod", "ds", F.greatest("yhat", F.lit(0.0)).alias("quantity"))
+    stock = read_table(spark, root, "stock").groupBy("codprod").agg(
+        F.sum(F.coalesce("estoque", F.lit(0)) - F.coalesce("reservado", F.lit(0))).alias("quantity"))
+    due = open_order_lines(spark, root, carry=("dtprevent",)).filter(F.to_date("dtprevent") <= F.lit(last))
+    arrivals = due.groupBy("codprod", F.greatest(F.to_date("dtprevent"), F.lit(as_of)).alias("ds")).agg(F.sum("open_qty").alias("quantity"))
+    return shortages(demand, stock, arrivals)

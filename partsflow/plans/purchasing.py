@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.operators.documents import CANCELLED, PURCHASE_INVOICE, PURCHASE_ORDER
-from partsflow.operators.filters import months_before
+from partsflow.operators.documents import CANCELLED, PURCHASE_INVOICE, PURCHASE_ORDER, document_lines, documents_with_lines, of_kind
+from partsflow.operators.filters import months_before, optional_filters
 from partsflow.operators.ranking import count_rows, top_n
+from partsflow.operators.totals import with_totals
 from partsflow.plans.common import (
     CURRENT_DOCUMENTS_CTE, PURCHASE_CTES, day, load_current_documents, load_items,
     load_purchase_documents, load_purchase_lines,
@@ -351,35 +352,40 @@ FROM g ORDER BY late DESC, late_pct DESC NULLS LAST, codparc LIMIT 20"""
 
 def open_order_lines(spark: SparkSession, root: str, carry=("codparc", "codtipoper", "dtneg")) -> DataFrame:
     """Open lines of open, uncancelled purchase orders, with ``open_qty`` and ``value``."""
-    docs = _open_orders(load_current_documents(spark, root)).select("nunota", *carry)
-    lines = load_items(spark, root).filter(F.col("pendente") == "S").join(docs, "nunota").distinct()
+    return open_lines_of(load_items(spark, root), _open_orders(load_current_documents(spark, root)).select("nunota", *carry))
+
+
+def open_lines_of(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines of ``orders`` that are still open, with ``open_qty`` and ``value``."""
+    lines = items.filter(F.col("pendente") == "S").join(orders, "nunota").distinct()
     open_qty = F.col("qtdneg") - F.coalesce("qtdentregue", F.lit(0))
     return (lines.withColumn("open_qty", open_qty).filter(F.col("open_qty") > 0)
                  .withColumn("value", F.col("open_qty") * F.col("vlrunit")))
 
 
-def open_purchase_backlog(spark: SparkSession, root: str) -> DataFrame:
-    """Open purchase order value overall and by company, operation, supplier and month."""
-    lines = open_order_lines(spark, root).select(
-        "value", "nunota", "codparc", "codprod",
-        F.col("codemp").cast("string").alias("g_company"),
-        F.col("codtipoper").cast("string").alias("g_operation"),
-        F.col("codparc").cast("string").alias("g_supplier"),
-        F.date_format("dtneg", "yyyy-MM").alias("g_month"))
-    dims = ["g_company", "g_operation", "g_supplier", "g_month"]
-    grouped = lines.groupingSets([[], ["g_company"], ["g_operation"], ["g_supplier"], ["g_month"]], *dims) \
-        .agg(F.sum("value").alias("value"), F.count_distinct("nunota").alias("orders"),
-             F.count_distinct("codparc").alias("suppliers"), F.count_distinct("codprod").alias("products"),
-             F.grouping_id(*dims).alias("gid"))
+def by_dimension(lines: DataFrame, *figures: Column) -> DataFrame:
+    """``value``, its share and ``figures`` of ``lines``: overall and by company, operation, supplier and month.
+
+    ``lines`` has ``value`` and the document's ``codemp``, ``codtipoper``, ``codparc`` and ``dtneg``.
+    """
+    groups = {"company": F.col("codemp"), "operation": F.col("codtipoper"), "supplier": F.col("codparc"), "month": F.date_format("dtneg", "yyyy-MM")}
+    keyed = lines.withColumns({f"g_{name}": column.cast("string") for name, column in groups.items()})
+    dims = [f"g_{name}" for name in groups]
+    grouped = keyed.groupingSets([[], *([d] for d in dims)], *dims).agg(F.sum("value").alias("value"), *figures, F.grouping_id(*dims).alias("gid"))
     dimension = (F.when(F.col("gid") == 15, F.lit("all")).when(F.col("gid") == 7, F.lit("company"))
                   .when(F.col("gid") == 11, F.lit("operation")).when(F.col("gid") == 13, F.lit("supplier"))
                   .otherwise(F.lit("month")))
     total = lines.agg(F.sum("value")).scalar()
-    return grouped.select(
-        dimension.alias("dimension"), F.coalesce(*dims).alias("group_value"),
-        F.col("value").cast("decimal(38,6)").alias("value"),
-        F.coalesce(F.try_divide(F.col("value") * 100, total).cast("double"), F.lit(0.0)).alias("share_pct"),
-        "orders", "suppliers", "products")
+    share = F.coalesce(F.try_divide(F.col("value") * 100, total).cast("double"), F.lit(0.0))
+    return grouped.select(dimension.alias("dimension"), F.coalesce(*dims).alias("group_value"), "value", share.alias("share_pct"),
+                          *[c for c in grouped.columns if c not in (*dims, "value", "gid")])
+
+
+def open_purchase_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Open purchase order value overall and by company, operation, supplier and month."""
+    rows = by_dimension(open_order_lines(spark, root), F.count_distinct("nunota").alias("orders"),
+                        F.count_distinct("codparc").alias("suppliers"), F.count_distinct("codprod").alias("products"))
+    return rows.withColumn("value", F.col("value").cast("decimal(38,6)"))
 
 
 OPEN_LINES_CTE = """
@@ -420,3 +426,61 @@ OLDEST_OPEN_ORDERS_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + "," + OPEN_LINES_CTE
 SELECT nunota, h_codparc AS codparc, dtneg, sum(value)::DECIMAL(38,6) AS pending_value,
        date_diff('day', dtneg::DATE, DATE '2026-02-01')::INT AS age_days
 FROM v GROUP BY nunota, h_codparc, dtneg ORDER BY dtneg, nunota LIMIT 20"""
+
+
+def open_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of purchase invoices whose goods are awaited, by the receiving desk's newest flag; the header has none."""
+    awaited = (read_table(spark, root, "invoice_status").groupBy("nunota").agg(F.max_by("pendente", "dhalter").alias("pendente"))
+               .filter(F.col("pendente") == "S").select("nunota"))
+    docs = of_kind(load_current_documents(spark, root), PURCHASE_INVOICE).join(awaited, "nunota", "left_semi")
+    lines = document_lines(load_items(spark, root), docs, carry=["codemp", "codtipoper", "codparc", "dtneg"])
+    return lines.withColumns({"codemp": F.col("doc_codemp"), "value": F.col("vlrtot")})
+
+
+def open_invoice_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Value and counts of invoices whose goods are awaited, overall and by company, operation, supplier and month."""
+    rows = by_dimension(open_invoice_lines(spark, root), F.count_distinct("nunota").alias("invoices"), F.count_distinct("codparc").alias("suppliers"),
+                        F.count_distinct("codprod").alias("products"), F.to_date(F.min("dtneg")).alias("oldest"))
+    return rows.withColumn("value", F.col("value").cast("decimal(38,2)"))
+
+
+OPEN_INVOICE_BACKLOG_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + """,
+awaited AS (SELECT nunota FROM invoice_status GROUP BY 1 HAVING arg_max(pendente, dhalter) = 'S'),
+v AS (SELECT i.nunota, i.codprod, i.vlrtot, h.codemp, h.codtipoper, h.codparc, h.dtneg
+      FROM items i JOIN cur h USING (nunota) WHERE h.tipmov = 'C' AND nunota IN (SELECT nunota FROM awaited)),
+d AS (SELECT 'all' AS dimension, NULL AS group_value, * FROM v UNION ALL SELECT 'company', codemp::VARCHAR, * FROM v
+      UNION ALL SELECT 'operation', codtipoper::VARCHAR, * FROM v UNION ALL SELECT 'supplier', codparc::VARCHAR, * FROM v
+      UNION ALL SELECT 'month', strftime(dtneg, '%Y-%m'), * FROM v)
+SELECT dimension, group_value, sum(vlrtot)::DECIMAL(38,2) AS value,
+       coalesce(100 * sum(vlrtot)::DOUBLE / nullif((SELECT sum(vlrtot) FROM v)::DOUBLE, 0), 0) AS share_pct,
+       count(DISTINCT nunota) AS invoices, count(DISTINCT codparc) AS suppliers, count(DISTINCT codprod) AS products, min(dtneg)::DATE AS oldest
+FROM d GROUP BY 1, 2"""
+
+
+def purchase_report_recipes(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = 90, company: int | None = None,
+                            supplier: int | None = None) -> DataFrame:
+    """One row: the value of open purchase orders, and how many purchase invoices are stored, over the last ``days``.
+
+    ``company`` and ``supplier`` narrow orders and invoices alike; without a match all figures are zero.
+    """
+    docs = optional_filters(load_current_documents(spark, root), equals={"codemp": company, "codparc": supplier},
+                            ranges={"dtneg": (as_of - dt.timedelta(days=days), None)}, below={"dtneg": as_of})
+    open_lines = open_lines_of(load_items(spark, root), _open_orders(docs).select("nunota"))
+    orders = open_lines.agg(F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(38,6)").alias("open_value"), F.count_distinct("nunota").alias("open_orders"))
+    invoices = documents_with_lines(of_kind(docs, PURCHASE_INVOICE), load_items(spark, root))
+    stored, code = F.count_if(F.col("cod_situacao") == 19), F.col("cod_situacao")
+    return with_totals(orders, invoices.agg(
+        F.count(F.lit(1)).alias("documents"), stored.alias("stored"), F.count_if(code.between(12, 18)).alias("in_progress"),
+        F.coalesce(F.try_divide(stored * 100.0, F.count(F.lit(1))), F.lit(0)).cast("double").alias("stored_pct")))
+
+
+PURCHASE_REPORT_RECIPES_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + """,
+recent AS (SELECT * FROM cur WHERE dtneg >= DATE '2026-02-01' - INTERVAL 90 DAY AND dtneg < DATE '2026-02-01'),
+o AS (SELECT nunota, qtdneg - coalesce(qtdentregue, 0) AS open_qty, i.vlrunit FROM items i JOIN recent h USING (nunota)
+      WHERE i.pendente = 'S' AND h.tipmov = 'O' AND h.pendente = 'S' AND h.statusnota <> 'C'),
+c AS (SELECT * FROM recent WHERE tipmov = 'C' AND nunota IN (SELECT nunota FROM doc_item))
+SELECT (SELECT coalesce(sum(open_qty * vlrunit), 0) FROM o WHERE open_qty > 0)::DECIMAL(38,6) AS open_value,
+       (SELECT count(DISTINCT nunota) FROM o WHERE open_qty > 0) AS open_orders, count(*) AS documents,
+       count(*) FILTER (WHERE cod_situacao = 19) AS stored, count(*) FILTER (WHERE cod_situacao BETWEEN 12 AND 18) AS in_progress,
+       coalesce(100.0 * count(*) FILTER (WHERE cod_situacao = 19) / nullif(count(*), 0), 0)::DOUBLE AS stored_pct
+FROM c"""

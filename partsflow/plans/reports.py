@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsflow.operators.documents import CANCELLED, PURCHASE_INVOICE, PURCHASE_ORDER
-from partsflow.operators.filters import dynamic_filter, period_bounds
+from partsflow.operators.filters import period_bounds
 from partsflow.operators.ranking import abc_classes
 from partsflow.operators.totals import with_totals
-from partsflow.plans.common import load_current_documents, load_items, load_sales_lines
+from partsflow.plans.common import load_current_documents, load_items, load_sales_lines, narrowed
 from partsflow.plans.stock import book_by_product
 from partsflow.session import stage
 from partsflow.sources.tables import read_table
@@ -53,8 +53,7 @@ def _sales_frames(spark: SparkSession, root: str, start, end, filters: dict) ->
                                                                                                   "codemp")
     if start is not None:
         lines = lines.filter((F.col("dtneg") >= F.lit(start)) & (F.col("dtneg") < F.lit(end)))
-    products = read_table(spark, root, "product").select("codprod", "descrprod")
-    lines = stage(spark, dynamic_filter(lines, products, **filters), "sales-report")
+    lines = stage(spark, narrowed(spark, root, lines, **filters), "sales-report")
     docs = lines.select("nunota", "dtneg", "codparc", "codvend", "vlrnota", "vlrdesctot", "codemp").distinct()
     return {"lines": lines, "docs": docs}
 
@@ -110,17 +109,14 @@ def _purchase_frames(spark: SparkSession, root: str, start, end, filters: dict)
     invoices = docs.filter(F.col("tipmov") == PURCHASE_INVOICE)
     if start is not None:
         invoices = invoices.filter((F.col("dtneg") >= F.lit(start)) & (F.col("dtneg") < F.lit(end)))
-    supplier = filters.pop("supplier", None)
-    if supplier is not None:
-        filters["customer"] = supplier
-    invoices = dynamic_filter(invoices.select("nunota", "codparc", "codemp", "dtneg", "dtentsai", "vlrnota",
-                                              "cod_situacao"), None, **filters)
+    invoices = narrowed(spark, root, invoices.select("nunota", "codparc", "codemp", "dtneg", "dtentsai", "vlrnota",
+                                                     "cod_situacao"), **filters)
     items = load_items(spark, root)
     inv = stage(spark, invoices.join(items.select("nunota"), "nunota", "left_semi"), "purchase-report-docs")
     lines = inv.select("nunota").join(items, "nunota").distinct()
-    orders = dynamic_filter(docs.filter((F.col("tipmov") == PURCHASE_ORDER) & (F.col("statusnota") != CANCELLED)
-                                        & (F.col("pendente") == "S"))
-                            .select("nunota", "codparc", "codemp"), None, **filters)
+    orders = narrowed(spark, root, docs.filter((F.col("tipmov") == PURCHASE_ORDER) & (F.col("statusnota") != CANCELLED)
+                                               & (F.col("pendente") == "S"))
+                      .select("nunota", "codparc", "codemp"), **filters)
     open_lines = (items.filter(F.col("pendente") == "S").join(orders.select("nunota"), "nunota").distinct()
                   .withColumn("_open", (F.col("qtdneg") - F.coalesce("qtdentregue", F.lit(0))))
                   .filter((F.col("qtdneg") > 0) & (F.col("_open") > 0)))
@@ -158,11 +154,16 @@ def _purchase_cards(f: dict) -> DataFrame:
 # --- stock ----------------------------------------------------------------------------------------
 
 def _stock_frames(spark: SparkSession, root: str, start, end, filters: dict) -> dict[str, DataFrame]:
-    stock = read_table(spark, root, "stock")
-    products = read_table(spark, root, "product").select("codprod", "descrprod")
-    stock = stage(spark, dynamic_filter(stock, products, **filters), "stock-report")
-    sales = load_sales_lines(spark, root)
-    return {"stock": stock, "sales": sales, "wms": read_table(spark, root, "wms_stock")}
+    """Book stock, warehouse stock and sales, all narrowed alike, so that figures that compare them speak of the same goods.
+
+    Warehouse addresses don't belong to a stock location: with a ``location`` set there is no warehouse side.
+    """
+    stock = stage(spark, narrowed(spark, root, read_table(spark, root, "stock"), **filters), "stock-report")
+    sales = load_sales_lines(spark, root, carry=["codemp"])
+    frames = {"stock": stock, "sales": narrowed(spark, root, sales.drop("codemp").withColumnRenamed("doc_codemp", "codemp"), **filters)}
+    if filters.get("location") is None:
+        frames["wms"] = narrowed(spark, root, read_table(spark, root, "wms_stock"), **filters)
+    return frames
 
 
 def _turnover(f: dict) -> DataFrame:
@@ -192,7 +193,7 @@ STOCK_METRICS: dict[str, tuple[tuple[str, ...], Callable[[dict], DataFrame]]] =
     "stock_abc": (("estoque", "vlrunit"), lambda f: _abc(
         f["stock"].groupBy("codprod").agg(F.sum(F.col("estoque") * F.col("vlrunit")).alias("_v")),
         "codprod", "stock_abc")),
-    "erp_wms_divergence": (("estoque",), _divergence),
+    "erp_wms_divergence": (("estoque", "codend"), _divergence),
 }
 
 

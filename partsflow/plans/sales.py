@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from partsflow.operators.ranking import abc_classes, abc_summary, count_rows, top_n, top_with_others
 from partsflow.plans.common import (
-    SALES_CTES, SALES_HEADER_CTES, day, load_sales_documents, load_sales_headers, load_sales_lines,
+    SALES_CTES, SALES_HEADER_CTES, day, load_sales_documents, load_sales_headers, load_sales_lines, narrowed,
 )
 from partsflow.sources.tables import read_table
 
@@ -210,17 +210,13 @@ def filtered_sales_lines(spark: SparkSession, root: str, customer=None, seller=N
                          product="pastilha", **unknown) -> DataFrame:
     """Sales lines narrowed by optional filters, ANDed; unknown filter names are ignored.
 
-    Numbers filter by equality on the code column.  A text ``product`` matches
-    the product description case-insensitively (a null description never matches).
+    Numbers filter by equality on the code column.  Texts match the product's
+    description or the partner's or seller's name, case-insensitively.
     """
-    from partsflow.operators.filters import dynamic_filter
     lines = load_sales_lines(spark, root, carry=["codparc", "codvend", "codemp"])
     lines = lines.select("nunota", "sequencia", "codparc", "codvend",
                          F.col("doc_codemp").alias("codemp"), "codprod", "vlrtot")
-    products = read_table(spark, root, "product").select("codprod", "descrprod")
-    kept = dynamic_filter(lines, products, customer=customer, seller=seller, company=company,
-                          product=product)
-    return kept.select(*lines.columns)
+    return narrowed(spark, root, lines, customer=customer, seller=seller, company=company, product=product).select(*lines.columns)
 
 
 FILTERED_SALES_LINES_SQL = SALES_CTES + """

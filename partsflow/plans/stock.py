@@ -6,6 +6,8 @@ product held in many locations or addresses never multiplies the other side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from partsflow.operators.documents import CONFIRMED, SALE
 from partsflow.operators.ranking import abc_classes, abc_summary, top_n
 from partsflow.plans.common import CURRENT_DOCUMENTS_CTE, SALES_CTES, load_current_documents, load_items, \
     load_sales_lines
+from partsflow.plans.purchasing import open_order_lines
 from partsflow.sources.tables import read_table
 
+AS_OF = dt.date(2026, 2, 1)
 SEPARATION_LOT = "#EXPLOTESEP"
 # Sales operation codes whose open confirmed orders consume physical stock.
 DEMAND_OPERATIONS = (1000, 1001, 1002, 1007, 1010, 1011, 1020, 1100)
@@ -388,3 +392,63 @@ SELECT count(*) AS products, coalesce(sum(erp), 0)::DECIMAL(38,4) AS total_erp,
        coalesce(sum(wms), 0)::DECIMAL(38,4) AS total_wms,
        coalesce(sum(abs(difference)), 0)::DECIMAL(38,4) AS total_abs
 FROM r"""
+
+
+def stock_cover(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = 90) -> DataFrame:
+    """Per product with book stock: days until it runs out at the sales of the last ``days``, what is on order, and its last sale.
+
+    Without stock the cover is 0, without recent sales it is null.  Lines are summed per product before they meet the stock.
+    """
+    start = as_of - dt.timedelta(days=days)
+    held = read_table(spark, root, "stock").groupBy("codprod").agg(F.sum(_zero("estoque")).cast(Q).alias("units"))
+    sales = (load_sales_lines(spark, root, carry=["dtneg"]).filter(F.col("dtneg") < F.lit(as_of)).groupBy("codprod")
+             .agg(F.sum(F.when(F.col("dtneg") >= F.lit(start), F.col("qtdneg"))).alias("sold"),
+                  F.to_date(F.max(F.when(F.col("qtdneg") > 0, F.col("dtneg")))).alias("last_sale")))
+    ordered = open_order_lines(spark, root).groupBy("codprod").agg(F.sum("open_qty").alias("on_order"))
+    rows = held.join(sales, "codprod", "left").join(ordered, "codprod", "left").withColumn("sold", _zero("sold").cast(Q))
+    cover = (F.when(F.col("sold") <= 0, None).when(F.col("units") <= 0, 0.0)
+             .otherwise(F.try_divide(F.col("units").cast("double") * days, F.col("sold").cast("double"))))
+    return rows.select("codprod", "units", "sold", cover.alias("cover_days"), _zero("on_order").cast(Q).alias("on_order"), "last_sale",
+                       F.datediff(F.lit(as_of), "last_sale").alias("idle_days"))
+
+
+STOCK_COVER_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + """,
+l AS (SELECT i.*, h.dtneg FROM items i JOIN cur h USING (nunota) WHERE h.tipmov = 'V' AND h.statusnota = 'L' AND h.dtneg < DATE '2026-02-01'),
+s AS (SELECT codprod, coalesce(sum(qtdneg) FILTER (WHERE dtneg >= DATE '2026-02-01' - INTERVAL 90 DAY), 0) AS sold,
+             max(dtneg) FILTER (WHERE qtdneg > 0)::DATE AS last_sale FROM l GROUP BY 1),
+o AS (SELECT codprod, sum(i.qtdneg - coalesce(i.qtdentregue, 0)) AS on_order FROM items i JOIN cur h USING (nunota)
+      WHERE i.pendente = 'S' AND h.tipmov = 'O' AND h.pendente = 'S' AND h.statusnota <> 'C' AND i.qtdneg > coalesce(i.qtdentregue, 0) GROUP BY 1),
+k AS (SELECT codprod, sum(coalesce(estoque, 0)) AS units FROM stock GROUP BY 1)
+SELECT codprod, units::DECIMAL(38,4) AS units, coalesce(sold, 0)::DECIMAL(38,4) AS sold,
+       CASE WHEN coalesce(sold, 0) <= 0 THEN NULL WHEN units <= 0 THEN 0 ELSE units::DOUBLE * 90 / sold::DOUBLE END AS cover_days,
+       coalesce(on_order, 0)::DECIMAL(38,4) AS on_order, last_sale, date_diff('day', last_sale, DATE '2026-02-01')::INT AS idle_days
+FROM k LEFT JOIN s USING (codprod) LEFT JOIN o USING (codprod)"""
+
+
+def stock_critical_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per company: book units, products out of stock, and how far book and warehouse stock are apart, product by product.
+
+    Companies that don't run the warehouse system have nulls on the warehouse side.
+    """
+    stock = read_table(spark, root, "stock")
+    runs = read_table(spark, root, "company").filter(F.col("utilizawms") == "S").select("codemp")
+    book = stock.groupBy("codemp", "codprod").agg(F.sum(_zero("estoque")).alias("book"), F.max((_zero("estoque") <= 0).cast("int")).alias("out"))
+    warehouse = (read_table(spark, root, "wms_stock").join(runs, "codemp", "left_semi").groupBy("codemp", "codprod").agg(F.sum(_zero("estoque")).alias("stored")))
+    products = book.join(warehouse, ["codemp", "codprod"], "full").join(runs.withColumn("runs", F.lit(True)), "codemp", "left")
+    gap = _zero("book") - _zero("stored")
+    checked = F.col("runs").isNotNull()
+    return products.groupBy("codemp").agg(
+        F.coalesce(F.sum("book"), F.lit(0)).cast(Q).alias("book_units"), F.count("out").alias("products"), F.coalesce(F.sum("out"), F.lit(0)).cast("bigint").alias("out_of_stock"),
+        F.sum(F.when(checked, _zero("stored"))).cast(Q).alias("warehouse_units"), F.sum(F.when(checked, (gap != 0).cast("bigint"))).alias("divergent"),
+        F.sum(F.when(checked, F.abs(gap))).cast(Q).alias("divergence"))
+
+
+STOCK_CRITICAL_REPORT_SQL = """
+WITH runs AS (SELECT codemp FROM company WHERE utilizawms = 'S'),
+b AS (SELECT codemp, codprod, sum(coalesce(estoque, 0)) AS book, max((coalesce(estoque, 0) <= 0)::INT) AS gone FROM stock GROUP BY 1, 2),
+w AS (SELECT codemp, codprod, sum(coalesce(estoque, 0)) AS stored FROM wms_stock WHERE codemp IN (SELECT codemp FROM runs) GROUP BY 1, 2),
+p AS (SELECT *, codemp IN (SELECT codemp FROM runs) AS checked, coalesce(book, 0) - coalesce(stored, 0) AS gap FROM b FULL JOIN w USING (codemp, codprod))
+SELECT codemp, coalesce(sum(book), 0)::DECIMAL(38,4) AS book_units, count(gone) AS products, coalesce(sum(gone), 0)::BIGINT AS out_of_stock,
+       CASE WHEN checked THEN coalesce(sum(stored), 0) END::DECIMAL(38,4) AS warehouse_units, CASE WHEN checked THEN count(*) FILTER (WHERE gap <> 0) END AS divergent,
+       CASE WHEN checked THEN sum(abs(gap)) END::DECIMAL(38,4) AS divergence
+FROM p GROUP BY codemp, checked"""

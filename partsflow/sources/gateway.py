@@ -1,111 +1,33 @@
 """Extraction by id ranges, and the row-oriented JSON envelopes of a SQL-over-HTTP gateway.
 
-``id_ranges`` is a Python data source: every input partition covers a group
-of half-open id ranges ``[lo, lo + step)`` and fetches each range with an
-injectable fetch function.  A failing range fails its task (and, after
-Spark's retries, the job) instead of being skipped, and full ranges are never
-truncated, so the union of all ranges is the whole table.
-
 Envelopes have the shape ``{status, responseBody: {fieldsMetadata: [{name}],
 rows: [[text, ...]]}}``; only status ``"1"`` is a success.
 """
 
 from __future__ import annotations
 
-import importlib
 import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
+from partsflow.session import stage
+
 log = logging.getLogger(__name__)
 
 ENVELOPE_SCHEMA = ("status string, responseBody struct<fieldsMetadata: array<struct<name: string>>, "
                    "rows: array<array<string>>>")
 
 
-def parquet_range_fetch(path: str, id_column: str, columns: list[str], lo: int, hi: int):
-    """Rows of a Parquet dataset with ``lo <= id < hi`` as an Arrow table (the default fetch)."""
-    import pyarrow.dataset as ds
-    dataset = ds.dataset(path, format="parquet")
-    flt = (ds.field(id_column) >= lo) & (ds.field(id_column) < hi)
-    return dataset.to_table(columns=columns, filter=flt)
-
-
-class RangeGroup(InputPartition):
-    def __init__(self, bounds: list[tuple[int, int]]):
-        super().__init__(bounds)
-        self.bounds = bounds
-
-
-class IdRangeReader(DataSourceReader):
-    def __init__(self, options: dict, schema: StructType):
-        self.options = options
-        self.schema = schema
-
-    def partitions(self):
-        lo, hi, step = (int(self.options[k]) for k in ("lo", "hi", "step"))
-        starts = list(range(lo, hi + 1, step))
-        bounds = [(s, s + step) for s in starts]
-        # Ranges are grouped so that there are about ``partitions`` input partitions.
-        target = max(1, int(self.options.get("partitions", "16")))
-        per_partition = int(self.options.get("ranges_per_partition", "0")) or max(1, -(-len(bounds) // target))
-        return [RangeGroup(bounds[i:i + per_partition]) for i in range(0, len(bounds), per_partition)]
-
-    def read(self, partition: RangeGroup):
-        import pyarrow as pa
-        module, _, name = self.options.get("fetch", f"{__name__}:parquet_range_fetch").partition(":")
-        fetch = getattr(importlib.import_module(module), name)
-        columns = [f.name for f in self.schema.fields if f.name != "range_lo"]
-        for lo, hi in partition.bounds:
-            try:
-                table = fetch(self.options["path"], self.options["id_column"], columns, lo, hi)
-            except Exception as err:
-                raise RuntimeError(f"range [{lo}, {hi}) of {self.options['path']} failed: {err}") from err
-            table = table.select(columns)
-            table = table.add_column(0, "range_lo", pa.array([lo] * table.num_rows, type=pa.int64()))
-            yield from table.to_batches()
+def by_id_range(df: DataFrame, id_column: str, step: int = 5000) -> DataFrame:
+    """All rows with ``range_lo``, the lower bound of their half-open id range of ``step``, counted from the least id.
 
-
-class IdRangeSource(DataSource):
-    """Read a table as a union of half-open id ranges (options: path, id_column, lo, hi, step)."""
-
-    @classmethod
-    def name(cls):
-        return "id_ranges"
-
-    def schema(self):
-        return self.options["schema"]
-
-    def reader(self, schema: StructType):
-        return IdRangeReader(self.options, schema)
-
-
-def range_scan(spark: SparkSession, path: str, id_column: str, schema: str, step: int = 5000,
-               lo: int | None = None, hi: int | None = None, fetch: str | None = None,
-               partitions: int | None = None) -> DataFrame:
-    """Extract ``path`` by id ranges of ``step``; bounds default to the data's own min and max id.
-
-    ``schema`` is the DDL of the fetched columns; the result starts with
-    ``range_lo bigint``, the lower bound of the row's range.  The ranges are
-    spread over ``partitions`` input partitions (default: two per core).
+    One scan serves all ranges; a filter on the id column still reaches the files.
     """
-    partitions = partitions or 2 * spark.sparkContext.defaultParallelism
-    if lo is None or hi is None:
-        bounds = spark.read.parquet(path).agg(F.min(id_column), F.max(id_column)).first()
-        lo = bounds[0] if lo is None else lo
-        hi = bounds[1] if hi is None else hi
-    full = f"range_lo bigint, {schema}"
-    spark.dataSource.register(IdRangeSource)
-    reader = (spark.read.format("id_ranges").schema(full)
-              .option("path", path).option("id_column", id_column).option("step", str(step))
-              .option("lo", str(lo if lo is not None else 0)).option("hi", str(hi if hi is not None else -1))
-              .option("partitions", str(partitions)))
-    if fetch:
-        reader = reader.option("fetch", fetch)
-    return reader.load()
+    first = df.agg(F.min(id_column)).scalar()
+    key = F.col(id_column)
+    return df.select((key - F.pmod(key - first, F.lit(step))).cast("bigint").alias("range_lo"), "*")
 
 
 def to_envelopes(df: DataFrame, batch_rows: int = 500, status: Column | None = None) -> DataFrame:
@@ -143,3 +65,10 @@ def decode_envelopes(envelopes: DataFrame, schema: StructType, failed: Observati
     return rows.select(*[F.try_element_at(by_name, F.lit(f.name)).try_cast(f.dataType).alias(f.name)
                          for f in schema.fields])
 
+
+def load_envelopes(spark: SparkSession, folder: str, schema: StructType) -> tuple[DataFrame, dict[str, int]]:
+    """Typed rows of all envelopes in the JSON files of ``folder``, and how many ``envelopes`` there were and ``failed``."""
+    seen = Observation()
+    rows = stage(spark, decode_envelopes(spark.read.schema(ENVELOPE_SCHEMA).json(folder), schema, seen), "envelopes")
+    log.log(logging.WARNING if seen.get["failed"] else logging.INFO, "%s of %s envelopes failed and were skipped", seen.get["failed"], seen.get["envelopes"])
+    return rows, seen.get

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from partsflow.session import stage
+
 log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "processed", "curated")
@@ -30,6 +33,7 @@ class WriteReport:
     path: str
     rows: int
     columns: int
+    rows_read: int | None = None
 
 
 def entity_path(root: str, layer: str, entity: str) -> str:
@@ -41,21 +45,30 @@ def entity_path(root: str, layer: str, entity: str) -> str:
 def write_entity(df: DataFrame, root: str, entity: str, layer: str = "raw") -> WriteReport:
     """Replace a layer's dataset with ``df``; an empty frame is refused.
 
-    The frame is persisted so that the emptiness check and the write share one
-    computation; the row count is observed during the write.
+    The rows are computed once, into a new folder, and counted on the way.  Only when that has succeeded and there are rows
+    is the old dataset replaced with a copy, so a failing or empty load leaves it as it was, even if ``df`` reads from it.
     """
     path = entity_path(root, layer, entity)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if cached.isEmpty():
-            raise ValueError(f"refusing to write an empty {entity} dataset to {path}")
-        obs = Observation(f"write_{entity}")
-        cached.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        report = WriteReport(entity, layer, path, int(obs.get["rows"]), len(df.columns))
-    finally:
-        cached.unpersist()
-    log.info("wrote %s rows, %s columns of %s to %s", report.rows, report.columns, entity, path)
-    return report
+    obs = Observation(f"write_{entity}")
+    loaded = stage(df.sparkSession, df.observe(obs, F.count(F.lit(1)).alias("rows")), f"load-{entity}")
+    rows = int(obs.get.get("rows") or 0)
+    if not rows:
+        raise ValueError(f"refusing to write an empty {entity} dataset to {path}")
+    loaded.write.mode("overwrite").parquet(path)
+    log.info("wrote %s rows, %s columns of %s to %s", rows, len(df.columns), entity, path)
+    return WriteReport(entity, layer, path, rows, len(df.columns))
+
+
+def load_entity(spark: SparkSession, df: DataFrame, root: str, entity: str, layer: str = "processed", loaded_at: dt.datetime | None = None,
+                rows_read: int | None = None) -> tuple[DataFrame, WriteReport]:
+    """Write ``df`` with its entity name and load time; returns the dataset read back, with the columns of ``df``, and the report."""
+    loaded = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamped = df.withColumns({"_entity": F.lit(entity), "_extracted_at": F.lit(loaded).cast("timestamp_ntz")})
+    report = write_entity(stamped, root, entity, layer)
+    report.rows_read = rows_read
+    if rows_read is not None:
+        log.info("%s: read %s, written %s", entity, rows_read, report.rows)
+    return spark.read.parquet(report.path).select(*df.columns), report
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
@@ -70,20 +83,35 @@ def read_entity(spark: SparkSession, path: str) -> DataFrame:
             .parquet(path))
 
 
-def read_with_fallback(primary, fallback, force: str | None = None) -> DataFrame:
-    """Use ``primary()`` unless it is missing, fails or is empty; then ``fallback()``.
+@dataclass
+class Loaded:
+    """Rows that were read to the end, where they came from (``lake``, ``source`` or ``none``), and why not from the lake."""
+    rows: DataFrame
+    origin: str
+    reason: str | None
+
+
+def read_with_fallback(spark: SparkSession, lake: Callable[[], DataFrame], source: Callable[[], DataFrame]) -> Loaded:
+    """The rows of ``lake()`` or, if it is missing, can't be read or has no rows, those of ``source()``; never both.
 
-    ``force`` may be ``"primary"`` or ``"fallback"`` to skip the choice.
+    A broken file only shows once it is read, perhaps late in a job.  So the rows are written to a new folder first: what
+    comes back has been read whole, and only from one side.  Errors of the source are raised.
     """
-    if force == "fallback":
-        return fallback()
+    def copied(rows: DataFrame) -> tuple[DataFrame, int]:
+        obs = Observation()
+        copy = stage(spark, rows.observe(obs, F.count(F.lit(1)).alias("rows")), "loaded")
+        return copy, int(obs.get.get("rows") or 0)
+
     try:
-        df = primary()
-        if force == "primary" or not df.isEmpty():
-            return df
-    except AnalysisException as err:
-        log.warning("primary source unavailable (%s); using the fallback", err)
-    return fallback()
+        rows, n = copied(lake())
+        if n:
+            return Loaded(rows, "lake", None)
+        reason = "no rows in the lake"
+    except (PySparkException, Py4JJavaError) as err:
+        reason = f"the lake can't be read: {type(err).__name__}: {str(err).splitlines()[0]}"
+    log.warning("%s; reading the source", reason)
+    rows, n = copied(source())
+    return Loaded(rows, "source" if n else "none", reason)
 
 
 def entity_status(spark: SparkSession, root: str, entities: dict[str, str], as_of: dt.datetime,

@@ -8,6 +8,8 @@ RAW_TABLES = (
     "doc_header", "doc_item", "partner", "product", "operation_type", "company",
     "stock", "wms_stock", "fulfilment", "commitment", "quotation_offer", "receiving",
 )
+#: Extracts outside the profile of raw tables.
+FURTHER_TABLES = ("seller", "price_exception", "delivery_receipt", "invoice_status")
 
 
 def table_path(root: str, name: str) -> str:

@@ -8,14 +8,14 @@ import math
 
 import duckdb
 
-from partsflow.sources.tables import RAW_TABLES, table_path
+from partsflow.sources.tables import FURTHER_TABLES, RAW_TABLES, table_path
 
 EXTRA_TABLES = ("documents", "benchmark")
 
 
 def duckdb_rows(root: str, sql: str):
     con = duckdb.connect()
-    for name in RAW_TABLES + EXTRA_TABLES:
+    for name in RAW_TABLES + FURTHER_TABLES + EXTRA_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -1,6 +1,7 @@
 """Demand series, the holiday calendar, the demand model and the forecast summaries."""
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
@@ -123,9 +124,68 @@ def test_registry_reuses_models(spark, small, tmp_path):
     first = forecasting.refresh_model_registry(spark, small, registry, trained_at=dt.datetime(2026, 2, 1))
     assert first.filter(~F.col("trained_now")).count() == 0
     second = forecasting.refresh_model_registry(spark, small, registry, trained_at=dt.datetime(2026, 2, 2))
-    assert second.filter("trained_now").count() == 0
+    # Only products whose fit failed are tried again.
+    assert {r["codprod"] for r in second.filter("trained_now").collect()} == {r["codprod"] for r in first.filter("not ok").collect()}
     assert second.count() == first.count()
     forced = forecasting.refresh_model_registry(spark, small, registry, force=True,
                                                 trained_at=dt.datetime(2026, 2, 3))
     assert forced.filter(~F.col("trained_now")).count() == 0
     assert forced.agg(F.min("versions")).first()[0] == 2
+
+
+def test_saved_models_forecast_alone(spark, small, tmp_path):
+    path = str(tmp_path / "models")
+    fresh = {(r["codprod"], r["ds"]): r["yhat"] for r in forecasting.demand_forecast(spark, small, 30, path).collect()}
+    saved = {(r["codprod"], r["ds"]): r["yhat"] for r in forecasting.forecast_from_saved_models(spark, "no tables here", 60, path).collect()}
+    assert len(saved) == 2 * len(fresh) > 0
+    assert all(saved[k] == pytest.approx(v) for k, v in fresh.items())
+    assert forecasting.forecast_summary(spark, "no tables here", 30, path).count() == len(fresh) / 30
+    with pytest.raises(ValueError, match="365"):
+        forecasting.forecast_saved_models(spark, path, 366)
+
+
+def test_newest_successful_model_counts(spark):
+    """Made-up fits: a later failure doesn't hide an earlier model."""
+    rows = [(1, True, dt.datetime(2026, 1, 1), 1), (1, True, dt.datetime(2026, 1, 3), 2), (1, False, dt.datetime(2026, 1, 4), 3), (2, False, dt.datetime(2026, 1, 1), 4)]
+    saved = spark.createDataFrame(rows, "codprod long, ok boolean, trained_at timestamp_ntz, n int")
+    assert [(r["codprod"], r["n"]) for r in forecasting.newest_models(saved).collect()] == [(1, 2)]
+
+
+def test_listed_fits_suffice_for_a_forecast(spark, small, tmp_path):
+    path = str(tmp_path / "models")
+    forecast = {(r["codprod"], r["ds"]): r for r in forecasting.demand_forecast(spark, small, 7, path).collect()}
+    fits = forecasting.model_fits(spark.read.parquet(path)).collect()
+    assert all((r["reason"] is None) == r["ok"] == (r["sales_days"] >= 10 and r["series_days"] >= 5) for r in fits)
+    assert all(r[c] is None for r in fits if not r["ok"] for c in ("trend", "weekly", "yearly", "holidays"))
+    special = {r["ds"] for r in holiday_calendar(spark, 2023, 2027).collect()}
+    for r in (r for r in fits if r["ok"]):
+        for i in range(1, 8):
+            day = r["last_day"] + dt.timedelta(days=i)
+            if day in special:
+                continue
+            t = (day - r["first_day"]).days / (r["last_day"] - r["first_day"]).days
+            number = (day - dt.date(1970, 1, 1)).days
+            trend = r["trend"][0] + r["trend"][1] * t + sum(c * max(t - 0.8 * k / 25, 0) for k, c in enumerate(r["trend"][2:], 1))
+            angles = [2 * math.pi * number * k / 365.25 for k in range(1, 11)]
+            yearly = sum(c * w for c, w in zip(r["yearly"], [*map(math.sin, angles), *map(math.cos, angles)], strict=True))
+            expected = forecast[r["codprod"], day]
+            assert r["weekly"][day.weekday()] == pytest.approx(expected["weekly"], abs=1e-9)
+            assert trend * (1 + r["weekly"][day.weekday()] + yearly) == pytest.approx(expected["yhat"], abs=1e-6)
+
+
+def test_sales_after_the_cut_change_no_forecast(spark, small, tmp_path):
+    cut = dt.date(2026, 1, 1)
+    path = str(tmp_path / "models")
+    rows = forecasting.forecast_monitoring(spark, small, cut, models_path=path).collect()
+    assert rows and all(0 <= r["coverage_pct"] <= 100 and (r["on_target"] is None) == (r["sales_days"] == 0) for r in rows)
+    assert spark.read.parquet(path).filter(F.col("last_day") >= F.lit(cut)).count() == 0
+
+
+def test_shortages_by_day(spark):
+    """Made-up demand of 3 a day over four days: stock, arrivals, and the day each product runs short."""
+    days = [dt.date(2026, 2, d) for d in range(1, 5)]
+    demand = spark.createDataFrame([(p, d, 3.0) for p in (1, 2, 3) for d in days], "codprod long, ds date, quantity double")
+    stock = spark.createDataFrame([(1, 7), (2, 100), (9, 5)], "codprod long, quantity int")
+    arrivals = spark.createDataFrame([(1, days[3], 4), (3, days[0], 2)], "codprod long, ds date, quantity int")
+    got = {r["codprod"]: tuple(r)[1:] for r in forecasting.shortages(demand, stock, arrivals).collect()}
+    assert got == {1: (12.0, 7, 4, 2.0, days[2]), 2: (12.0, 100, 0, 0.0, None), 3: (12.0, 0, 2, 10.0, days[0])}

@@ -1,45 +1,33 @@
-"""Price list versions and delivery receipts on small made-up tables."""
+"""Price list versions and delivery slips on small made-up tables."""
 
 import datetime as dt
+from decimal import Decimal
 
-from partsflow.plans.prices import current_price_exceptions
-from partsflow.plans.receipts import delivery_receipts, receipt_counts
-
-
-def test_newest_effective_version_wins(spark):
-    # Made-up price lists, versions and exceptions.
-    lists = spark.createDataFrame([(9851, "Varejo"), (9852, "Atacado"), (9853, "Vazia")],
-                                  "codtab long, nometab string")
-    versions = spark.createDataFrame(
-        [(31, 9851, dt.datetime(2025, 1, 1)), (32, 9851, dt.datetime(2026, 1, 1)),
-         (33, 9851, dt.datetime(2026, 6, 1)), (40, 9852, dt.datetime(2025, 5, 1))],
-        "nutab long, codtab long, dtvigor timestamp_ntz")
-    exceptions = spark.createDataFrame(
-        [(31, 1, 10.0, 0.0, "V"), (32, 1, 12.0, 5.0, "V"), (32, 2, 7.0, 0.0, "V"), (33, 1, 99.0, 0.0, "V"),
-         (40, 3, 1.0, 1.0, "V")], "nutab long, codprod long, vlrvenda double, percdesc double, tipo string")
-    rows = current_price_exceptions(lists, versions, exceptions, as_of=dt.date(2026, 2, 1)).collect()
-    got = {(r["codtab"], r["codprod"]): (r["nutab"], r["vlrvenda"]) for r in rows}
-    assert got == {(9851, 1): (32, 12.0), (9851, 2): (32, 7.0), (9852, 3): (40, 1.0), (9853, None): (None, None)}
-    newest = current_price_exceptions(lists, versions, exceptions, codtab=9851).collect()
-    assert {r["nutab"] for r in newest} == {33}
-
-
-def test_receipts_keep_their_grain(spark):
-    # Made-up receipts, headers with two versions, and two warehouse receipts for one document.
-    receipts = spark.createDataFrame([(1, 100, 1, 7, 8), (2, 101, 1, 7, 8), (3, 102, 2, 9, None)],
-                                     "seqreccanh long, nunota long, codemp long, codparc long, codparctransp long")
-    headers = spark.createDataFrame(
-        [(100, 5, 10.0, dt.datetime(2026, 1, 1)), (100, 6, 11.0, dt.datetime(2026, 1, 2)),
-         (101, 5, 3.0, dt.datetime(2026, 1, 1))], "nunota long, codvend long, vlrnota double, dhalter timestamp_ntz")
-    partners = spark.createDataFrame([(7, "Cliente"), (8, "Transportes"), (9, "Outro")], "codparc long, nomeparc string")
-    companies = spark.createDataFrame([(1, "Matriz"), (2, "Filial")], "codemp long, nomefantasia string")
-    receiving = spark.createDataFrame(
-        [(1, 100, 2, dt.datetime(2026, 1, 3), "N"), (2, 100, 6, dt.datetime(2026, 1, 4), "S")],
-        "nurecebimento long, nunota long, situacao int, dtrecebimento timestamp_ntz, conffinal string")
-    out = {r["seqreccanh"]: r for r in delivery_receipts(receipts, headers, partners, companies, receiving).collect()}
-    assert len(out) == 3
-    assert out[1]["wms_situacao"] == 6 and out[1]["vlrnota"] == 11.0 and out[1]["carrier"] == "Transportes"
-    assert out[2]["wms_situacao"] is None and out[3]["carrier"] is None
-    counts = {(r["codemp"], r["wms_situacao"]): r["receipts"] for r in
-              receipt_counts(delivery_receipts(receipts, headers, partners, companies, receiving)).collect()}
-    assert counts == {(1, 6): 1, (1, None): 1, (2, None): 1}
+import pytest
+
+from partsflow.plans.prices import current_price_exceptions, price_change_history
+
+
+@pytest.fixture()
+def prices(spark, tmp_path):
+    """One list with versions whose numbers are not in order of time, one with a future version only, one without any."""
+    def row(codtab, nutab, day, codprod, price):
+        return codtab, f"List {codtab}", nutab, day and dt.datetime.fromisoformat(day), codprod, None if price is None else Decimal(price), None, "V"
+
+    rows = [row(1, 9, "2025-01-01", 5, "10"), row(1, 9, "2025-01-01", 5, "10"), row(1, 3, "2025-02-01", 5, None), row(1, 4, "2025-03-01", 5, "15"),
+            row(1, 2, "2025-04-01", 5, "15"), row(1, 2, "2025-04-01", 6, "0"), row(1, 8, "2025-05-01", 6, "4"), row(1, 7, "2026-06-01", 5, "99"),
+            row(2, 6, "2026-03-01", 5, "1"), row(3, None, None, None, None)]
+    spark.createDataFrame(rows, "codtab long, nometab string, nutab long, dtvigor timestamp_ntz, codprod long, vlrvenda decimal(18,4), percdesc decimal(18,2), "
+                          "tipo string").write.parquet(f"{tmp_path}/price_exception.parquet")
+    return str(tmp_path)
+
+
+def test_newest_version_in_force(spark, prices):
+    got = {(r["codtab"], r["nutab"], r["codprod"]) for r in current_price_exceptions(spark, prices).collect()}
+    assert got == {(1, 8, 6), (2, None, None), (3, None, None)}
+    assert {r["nutab"] for r in current_price_exceptions(spark, prices, as_of=dt.date(2026, 7, 1), codtab=1).collect()} == {7}
+
+
+def test_changes_pass_over_versions_without_a_price(spark, prices):
+    got = {(r["codprod"], r["since"].date().isoformat(), int(r["previous"]), int(r["vlrvenda"]), r["change_pct"]) for r in price_change_history(spark, prices).collect()}
+    assert got == {(5, "2025-03-01", 10, 15, 50.0), (6, "2025-05-01", 0, 4, None)}

@@ -55,11 +55,11 @@ def test_anomaly_summary_has_every_severity(spark):
 
 def test_alerts_rank_the_worst_first(spark):
     rows = [(5, 1, -0.9, True), (4, 1, -0.9, True), (2, 1, -0.5, True), (3, 1, -0.1, True)]
-    scored = spark.createDataFrame(rows, "nunota long, sequencia int, score double, is_anomaly boolean")
-    feats = spark.createDataFrame([(n, 1, 1.0, 2.0, 3.0, 0.0) for n in range(2, 6)],
-                                  "nunota long, sequencia int, vlrnota double, qtdneg double, vlrunit double, "
-                                  "vlrdesc double")
-    out = anomalies.anomaly_alerts_of(scored, feats, "medium", 10).orderBy("rank").collect()
+    scored = spark.createDataFrame([(*r, 1.0, 2.0, 3.0, 0.0) for r in rows],
+                                   "nunota long, sequencia int, score double, is_anomaly boolean, vlrnota double, "
+                                   "qtdneg double, vlrunit double, vlrdesc double")
+    assert [r["nunota"] for r in anomalies.anomaly_alerts_of(scored).orderBy("rank").collect()] == [4, 5, 2, 3]
+    out = anomalies.anomaly_alerts_of(scored, "medium", 10).orderBy("rank").collect()
     assert [r["nunota"] for r in out] == [4, 5, 2]
     assert out[0]["title"] == "Documento 4" and out[0]["severity"] == "critical" and out[0]["description"]
 
@@ -87,3 +87,23 @@ def test_product_profiles_on_fixed_rows(spark):
     assert (out["Estrela"]["abc_a"], out["Estrela"]["abc_b"]) == (2, 0)
     assert (out["Abacaxi"]["abc_a"], out["Abacaxi"]["abc_b"], out["Abacaxi"]["abc_c"]) == (0, 1, 1)
     assert out["Estrela"]["revenue_pct"] == pytest.approx(80.0)
+
+
+def test_new_lines_are_judged_by_the_saved_model(spark, tmp_path):
+    """Made-up lines: ordinary new ones are all fine, whatever their number; one that equals a training line gets its score."""
+    rng = np.random.default_rng(5)
+    columns = "nunota long, sequencia int, vlrnota double, qtdneg double, vlrunit double, vlrdesc double"
+    known = [(i, 1, *map(float, r)) for i, r in enumerate(rng.normal(50, 5, size=(1500, 4)))]
+    path = str(tmp_path / "model")
+    anomalies.save_anomaly_model(spark, spark.createDataFrame(known, columns), path)
+
+    def scores(rows):
+        return {r["nunota"]: r["score"] for r in anomalies.score_with_saved_model(spark, spark.createDataFrame(rows, columns), path).collect()}
+
+    trained = scores(known)
+    assert 0.04 < np.mean([s < 0 for s in trained.values()]) < 0.06
+    ordinary = [(5000 + i, 1, *known[i][2:]) for i in trained if trained[i] > 0.02][:100]
+    strange = [(9000, 1, 500.0, -40.0, 900.0, 70.0)]
+    together = scores(ordinary + strange)
+    assert all(together[n] > 0 for n, *_ in ordinary) and together[9000] < 0
+    assert together[ordinary[7][0]] == trained[ordinary[7][0] - 5000] == scores([ordinary[7]])[ordinary[7][0]]
