@@ -50,9 +50,9 @@ def kmeans_clusters(spark: SparkSession, df: DataFrame, key: str, features: list
                     rows_per_partition: int = 200_000) -> DataFrame:
     """``(key, cluster)``: k-means on standardised ``features``, best of ``restarts`` seeds by cost.
 
-    The number of partitions follows the row count (``rows_per_partition``),
-    so small tables do not pay a task per core on every iteration and large
-    ones are spread over the cluster.
+    The number of partitions follows the row count alone (``rows_per_partition``),
+    so small tables do not pay a task per core on every iteration, large
+    ones are spread over the cluster, and every cluster finds the same segments.
     """
     assembled = VectorAssembler(inputCols=features, outputCol="_raw").transform(
         df.select(key, *[F.col(c).cast("double").alias(c) for c in features]))
@@ -60,7 +60,7 @@ def kmeans_clusters(spark: SparkSession, df: DataFrame, key: str, features: list
     scaled = scaler.transform(assembled).select(key, "features")
     # Fixed partitioning and order make the seeded initialisation depend on the data only.
     staged = stage(spark, scaled, "kmeans-input")
-    partitions = max(1, min(4 * spark.sparkContext.defaultParallelism, -(-staged.count() // rows_per_partition)))
+    partitions = max(1, -(-staged.count() // rows_per_partition))
     fixed = staged.repartition(partitions, key).sortWithinPartitions(key).cache()
 
     def fit(attempt: int):

@@ -6,19 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# CSV options that keep nulls apart from empty text and survive quotes, tabs and line breaks.
+# CSV options that keep nulls (nothing) apart from empty text (a pair of quotes) and survive quotes, tabs and line breaks.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+EMPTY_MARK = "\x00"
 
 
 def csv_export(df: DataFrame, path: str) -> None:
@@ -28,7 +29,9 @@ def csv_export(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV folder written by ``csv_export`` with an explicit schema (no inference)."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    # The reader would take empty text for a null, so it marks it with a character that no CSV text holds.
+    rows = spark.read.options(**CSV_OPTIONS, emptyValue=EMPTY_MARK).schema(schema).csv(path)
+    return rows.withColumns({f.name: F.when(F.col(f.name) == EMPTY_MARK, "").otherwise(F.col(f.name)) for f in rows.schema if isinstance(f.dataType, StringType)})
 
 
 def json_export(df: DataFrame, path: str) -> None:
@@ -40,8 +43,7 @@ def read_text_corpus(spark: SparkSession, specs: Sequence[tuple[str, str, str]])
     """One row per file matching a ``(folder, glob, label)`` spec: label, file name, path and whole text."""
     parts = []
     for folder, pattern, label in specs:
-        files = (spark.read.option("wholetext", "true").option("pathGlobFilter", pattern)
-                 .option("recursiveFileLookup", "false").text(folder))
+        files = spark.read.option("recursiveFileLookup", "false").text(folder, wholetext=True, pathGlobFilter=pattern)
         parts.append(files.select(F.lit(label).alias("label"), F.col("_metadata.file_name").alias("file_name"),
                                   F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
     out = parts[0]

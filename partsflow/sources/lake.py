@@ -71,10 +71,16 @@ def load_entity(spark: SparkSession, df: DataFrame, root: str, entity: str, laye
     return spark.read.parquet(report.path).select(*df.columns), report
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Write one sub-folder per value of ``column``, replacing only the values present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(column).parquet(path))
+def write_partitioned(df: DataFrame, path: str, column: str, files: int = 4) -> DataFrame:
+    """Write one sub-folder per value of ``column``, replacing only the values present in ``df``; returns the rows written to each.
+
+    The rows are computed once.  Each value is spread over at most ``files`` tasks, so a value with very many rows isn't
+    written by one task, and a value with few doesn't leave a file per task.
+    """
+    rows = stage(df.sparkSession, df, "partitioned")
+    (rows.repartition(column, F.pmod(F.xxhash64(*rows.columns), F.lit(files))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    return rows.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def read_entity(spark: SparkSession, path: str) -> DataFrame:

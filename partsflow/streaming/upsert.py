@@ -1,159 +1,80 @@
-"""Incremental upserts of landed extract files into lake tables, with Structured Streaming.
-
-Landed files are read as a file stream and processed with
-``trigger(availableNow=True)``: each run takes every file not yet recorded in
-the checkpoint and stops, so the job can be scheduled, stopped and restarted
-at will.  Each micro-batch is merged with the current snapshot (newest version
-per key wins, or plain distinct rows when the whole row is the key) and
-written as a **new** snapshot folder; a one-row entry appended to the table's
-log then publishes it.  Readers take the snapshot of the newest log entry, so
-they never see a half-written table, and no path is overwritten while it is
-read.
-
-* A restart after a failure replays the same batch id with the same files;
-  a batch id already in the log is skipped, so it is published once.
-* Replaying rows already taken (the same rows in a new file) changes nothing,
-  since the merge is idempotent.
-* ``rebuild`` recomputes the table from every landed file in one batch job.
-
-Every batch rewrites the table (copy-on-write).  Larger batches
-(``maxFilesPerTrigger``) amortise that; a table format with merge support
-would rewrite only touched files.
+"""Lake tables kept up to date from landed extract files, with Structured Streaming.
+
+Each run takes every file that has landed since the last one and stops (``availableNow``), so it can be scheduled, stopped and
+restarted at will.  Landed rows are appended to the table by Spark's file sink, which publishes a batch as a whole and takes
+every file once.  Readers see the newest row per key: appending costs as much as the new rows, however large the table is,
+and a row that lands twice changes nothing.
+
+A table is a folder with its ``rows`` and the stream's ``checkpoint``; the two belong together and are never given apart.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = "version bigint, stream string, batch_id bigint, snapshot string, rows bigint, published_at timestamp"
-
-
-def _log_path(table: str) -> str:
-    return f"{table.rstrip('/')}/_log"
+from partsflow.operators.documents import CONFIRMED, SALE, of_kind
+from partsflow.operators.versions import latest_version
 
 
-def _snapshot_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/snapshot={version:012d}"
+@dataclass(frozen=True)
+class LandedTable:
+    """A table in ``folder`` whose rows are told apart by ``keys``; the one with the greatest ``version`` counts.
 
+    Without keys the whole row is the key, and repeats collapse.
+    """
+    folder: str
+    schema: StructType | str
+    keys: Sequence[str] = ()
+    version: str | None = None
 
-def read_log(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(table))
-    except AnalysisException:
-        return None
-
-
-def current_snapshot(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest published snapshot, or None before the first publication."""
-    log = read_log(spark, table)
-    if log is None:
-        return None
-    row = log.orderBy(F.col("version").desc()).select("snapshot").first()
-    return None if row is None else row["snapshot"]
-
+    def current(self, rows: DataFrame) -> DataFrame:
+        return latest_version(rows, self.keys, [F.col(self.version).desc()]) if self.keys else rows.distinct()
 
-def read_published(spark: SparkSession, table: str, schema: StructType | str | None = None) -> DataFrame:
-    """The table as last published (empty with ``schema`` before the first publication)."""
-    path = current_snapshot(spark, table)
-    if path is None:
-        if schema is None:
-            raise FileNotFoundError(f"nothing published yet under {table}")
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    def take(self, spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> None:
+        """Append the rows of every file that is new in ``landing``, and stop; safe to rerun."""
+        reader = spark.readStream.schema(self.schema).format("parquet")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        query = (reader.load(landing).writeStream.format("parquet").option("path", f"{self.folder}/rows")
+                 .option("checkpointLocation", f"{self.folder}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as last published; empty before the first run."""
+        try:
+            return self.current(spark.read.schema(self.schema).parquet(f"{self.folder}/rows"))
+        except AnalysisException:
+            return spark.createDataFrame([], self.schema)
 
-def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None) -> DataFrame:
-    """One row per key, the first by ``order``; with no ``order`` the whole row is the key."""
-    if not order:
-        return df.distinct()
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    def rebuilt(self, spark: SparkSession, landing: str) -> DataFrame:
+        """The same table computed in one batch from every landed file."""
+        return self.current(spark.read.schema(self.schema).parquet(landing))
 
 
-def _next_version(log: DataFrame | None) -> int:
-    if log is None:
-        return 1
-    return (log.agg(F.max("version")).first()[0] or 0) + 1
+def header_table(folder: str, schema: StructType | str) -> LandedTable:
+    """Document headers: the newest change of each document."""
+    return LandedTable(folder, schema, ("nunota",), "dhalter")
 
 
-def _publish(spark: SparkSession, table: str, version: int, batch_id: int | None, merged: DataFrame,
-             stream: str | None = None) -> None:
-    """Write snapshot ``version`` in full, then append its log entry (the publication itself)."""
-    path = _snapshot_path(table, version)
-    merged.write.mode("overwrite").parquet(path)
-    rows = spark.read.parquet(path).count()
-    entry = spark.createDataFrame([(version, stream, batch_id, path, rows)],
-                                  "version bigint, stream string, batch_id bigint, snapshot string, rows bigint") \
-                 .withColumn("published_at", F.current_timestamp())
-    entry.write.mode("append").parquet(_log_path(table))
+def item_table(folder: str, schema: StructType | str) -> LandedTable:
+    """Document lines, which carry no change time."""
+    return LandedTable(folder, schema)
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, keys: Sequence[str],
-                order: Sequence[Column] | None, stream: str) -> None:
-    """Merge one micro-batch into the table and publish the result as a new snapshot.
+def refresh_daily_sales(spark: SparkSession, landing: str, headers: LandedTable, target: str) -> DataFrame:
+    """Take newly landed headers, and write revenue and orders per day and company to ``target``.
 
-    A batch that ``stream`` has already published is left out.  Batch numbers start anew with every new checkpoint, so
-    they only count together with the stream's id.
+    Totals come from the current versions, so a document that was cancelled or moved no longer counts where it was.
     """
-    log = read_log(spark, table)
-    if log is not None and log.filter((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).limit(1).count() > 0:
-        return
-    previous = current_snapshot(spark, table)
-    rows = batch.select(*batch.columns)
-    if previous is not None:
-        rows = spark.read.parquet(previous).select(*batch.columns).unionByName(rows)
-    _publish(spark, table, _next_version(log), batch_id, newest_per_key(rows, keys, order), stream)
-
-
-def stream_id(spark: SparkSession, checkpoint: str) -> str:
-    """The id that a streaming query keeps in its checkpoint folder."""
-    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]
-
-
-def upsert_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, schema: StructType | str,
-                  keys: Sequence[str], order: Sequence[Column] | None = None, file_format: str = "parquet",
-                  max_files_per_trigger: int | None = None) -> None:
-    """Take every newly landed file into ``table`` and stop (``availableNow``); safe to rerun."""
-    reader = spark.readStream.schema(schema).format(file_format)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.load(landing).writeStream
-             .foreachBatch(lambda batch, batch_id: merge_batch(
-                 spark, table, batch, batch_id, keys, order, stream_id(spark, checkpoint)))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def rebuild(spark: SparkSession, landing: str, table: str, schema: StructType | str, keys: Sequence[str],
-            order: Sequence[Column] | None = None, file_format: str = "parquet") -> DataFrame:
-    """Full rebuild: recompute the table from every landed file and publish it as a new snapshot."""
-    landed = spark.read.schema(schema).format(file_format).load(landing)
-    _publish(spark, table, _next_version(read_log(spark, table)), None, newest_per_key(landed, keys, order))
-    return read_published(spark, table)
-
-
-HEADER_KEYS = ("nunota",)
-
-
-def upsert_headers(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                   schema: StructType | str) -> DataFrame:
-    """Document headers: newest ``dhalter`` per ``nunota`` wins."""
-    upsert_stream(spark, landing, table, checkpoint, schema, HEADER_KEYS, [F.col("dhalter").desc()])
-    return read_published(spark, table, schema)
-
-
-def upsert_items(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                 schema: StructType | str) -> DataFrame:
-    """Document lines: no change time, so the whole row is the key and repeats collapse."""
-    upsert_stream(spark, landing, table, checkpoint, schema, (), None)
-    return read_published(spark, table, schema)
+    headers.take(spark, landing)
+    sales = of_kind(headers.read(spark), SALE, status=CONFIRMED)
+    daily = sales.groupBy(F.to_date("dtneg").alias("day"), "codemp").agg(
+        F.sum("vlrnota").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    daily.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
