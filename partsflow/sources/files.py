@@ -40,12 +40,14 @@ def json_export(df: DataFrame, path: str) -> None:
 
 
 def read_text_corpus(spark: SparkSession, specs: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """One row per file matching a ``(folder, glob, label)`` spec: label, file name, path and whole text."""
+    """One row per file matching a ``(folder, glob, label)`` spec: label, file name, path and whole text.
+
+    A spec that matches no file is an error.  The DataFrame readers leave out empty files, so the files are read as an RDD.
+    """
     parts = []
     for folder, pattern, label in specs:
-        files = spark.read.option("recursiveFileLookup", "false").text(folder, wholetext=True, pathGlobFilter=pattern)
-        parts.append(files.select(F.lit(label).alias("label"), F.col("_metadata.file_name").alias("file_name"),
-                                  F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
+        files = spark.sparkContext.wholeTextFiles(f"{folder}/{pattern}", spark.sparkContext.defaultParallelism).toDF("path string, text string")
+        parts.append(files.select(F.lit(label).alias("label"), F.element_at(F.split("path", "/"), -1).alias("file_name"), "path", "text"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
