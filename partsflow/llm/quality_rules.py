@@ -18,6 +18,8 @@ from partsflow.llm.texts import table
 #: Hash buckets of the two n-gram distributions, and the pseudo-count of each bucket.
 BUCKETS = 1 << 14
 SMOOTHING = 1.0
+#: Size of the bitmap of trusted ids: 512 KB.
+BITS = 1 << 22
 #: Documents below this mean log-likelihood ratio per n-gram are rejected.
 LEAST_RATIO = -0.1
 WINDOW = 5
@@ -66,18 +68,38 @@ def repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered(windows))
 
 
+def trusted_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in ``trusted``.
+
+    A bitmap of the trusted ids, of fixed size, first leaves out most other documents where they lie.  So the join moves
+    little more than the texts that it returns; it decides where two ids share a bit.
+    """
+    chosen = trusted.select("doc_id").filter(F.col("doc_id").isNotNull()).distinct()
+
+    def place(doc_id: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(BITS))
+
+    flags = chosen.groupBy(F.shiftright(place(F.col("doc_id")), 6).alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {BITS}) & 63 AS int))")).alias("bits")).collect()
+    words = dict.fromkeys(range(BITS // 64), 0) | {r["at"]: r["bits"] for r in flags}
+    bitmap = F.split(F.lit(",".join(map(str, words.values()))), ",").cast("array<long>")
+    here = place(F.col("doc_id"))
+    flagged = F.getbit(F.get(bitmap, F.shiftright(here, 6).cast("int")), here.bitwiseAND(F.lit(63)).cast("int")) == 1
+    return docs.filter(flagged).join(chosen.hint("merge"), "doc_id")
+
+
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> Column:
     """Log-likelihood ratio of each bucket, target over corpus, as a constant array.
 
-    All documents are counted, and all trusted ones for the target; only the count per bucket, a fixed number of rows, reaches the driver.
+    All documents are counted where they lie, and all trusted ones once more for the target; only the count per bucket, a
+    fixed number of rows, reaches the driver.
     """
-    chosen = trusted.select("doc_id").filter(F.col("doc_id").isNotNull()).distinct()
-    marked = docs.select("doc_id", "text").join(chosen.withColumn("trusted", F.lit(1)), "doc_id", "left")
-    grams = marked.select("trusted", F.explode(let(word_hashes(split_words(F.col("text"))), lambda h: F.concat(h, pair_hashes(h)))).alias("gram"))
-    grams = grams.select("trusted", F.pmod("gram", F.lit(BUCKETS)).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("target"))
-    found = {r["bucket"]: r for r in counts.collect()}
-    corpus, target = [[found[b][k] if b in found else 0 for b in range(BUCKETS)] for k in ("corpus", "target")]
+    def counts(rows: DataFrame) -> list[int]:
+        grams = rows.select(F.explode(let(word_hashes(split_words(F.col("text"))), lambda h: F.concat(h, pair_hashes(h)))).alias("gram"))
+        found = {r["bucket"]: r["count"] for r in grams.groupBy(F.pmod("gram", F.lit(BUCKETS)).alias("bucket")).count().collect()}
+        return [found.get(b, 0) for b in range(BUCKETS)]
+
+    corpus, target = counts(docs.select("text")), counts(trusted_documents(docs.select("doc_id", "text"), trusted))
     all_corpus, all_target = sum(corpus) + SMOOTHING * BUCKETS, sum(target) + SMOOTHING * BUCKETS
     ratios = [math.log((t + SMOOTHING) / all_target) - math.log((c + SMOOTHING) / all_corpus) for t, c in zip(target, corpus, strict=True)]
     return F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<float>")
