@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.operators.documents import PURCHASE_ORDER
+from partsflow.operators.documents import CANCELLED, PURCHASE_ORDER
 from partsflow.operators.filters import months_before
 from partsflow.plans.common import CURRENT_DOCUMENTS_CTE, load_current_documents, load_items
 from partsflow.sources.tables import read_table
@@ -116,3 +116,36 @@ c AS (SELECT nunota AS candidate, codparc, dtneg FROM cur WHERE tipmov = 'O')
 SELECT o.numcotacao, o.codprod, o.codparc, c.candidate, c.dtneg, i.sequencia, i.qtdneg
 FROM o JOIN c ON c.codparc = o.codparc AND c.dtneg >= o.dtcotacao
 LEFT JOIN items i ON i.nunota = c.candidate AND i.codprod = o.codprod"""
+
+
+def quotation_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Per offer that became a purchase: its price against the mean of the other suppliers' offers for the same product.
+
+    The others' mean comes from the totals of the quotation and of the supplier, so offers are never paired with each other.
+    """
+    offers = read_table(spark, root, "quotation_offer").distinct().filter(F.col("preco").isNotNull())
+    pair = ["numcotacao", "codprod"]
+    own = offers.groupBy(*pair, "codparc").agg(F.sum("preco").alias("own"), F.count(F.lit(1)).alias("own_n"))
+    every = own.groupBy(*pair).agg(F.sum("own").alias("every"), F.sum("own_n").alias("every_n"))
+    bought = offers.filter((F.col("melhor") == "S") & F.col("nunotacpa").isNotNull()).select(*pair, "codparc", "nunotacpa", F.col("preco").alias("price"))
+    others = F.col("every_n") - F.col("own_n")
+    compared = bought.join(own, [*pair, "codparc"]).join(every, pair).filter(others > 0).withColumn(
+        "others_mean", (F.col("every") - F.col("own")).cast("double") / others)
+    valid = load_current_documents(spark, root).filter(F.col("statusnota") != CANCELLED).select("nunota")
+    lines = (load_items(spark, root).join(bought.select(F.col("nunotacpa").alias("nunota")), "nunota", "left_semi").join(valid, "nunota", "left_semi").distinct()
+             .groupBy(F.col("nunota").alias("nunotacpa"), "codprod").agg(F.sum("qtdneg").cast("decimal(38,4)").alias("quantity")))
+    gain = F.col("others_mean") - F.col("price").cast("double")
+    return compared.join(lines, ["nunotacpa", "codprod"], "left").select(
+        "numcotacao", "codprod", "codparc", "nunotacpa", "price", "others_mean", F.try_divide(100 * gain, F.col("others_mean")).alias("saving_pct"),
+        "quantity", (F.col("quantity").cast("double") * gain).alias("saving"))
+
+
+QUOTATION_SAVINGS_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + """,
+o AS (SELECT DISTINCT * FROM quotation_offer WHERE preco IS NOT NULL),
+b AS (SELECT row_number() OVER () AS id, * FROM o WHERE melhor = 'S' AND nunotacpa IS NOT NULL),
+m AS (SELECT b.id, avg(o.preco::DOUBLE) AS others_mean FROM b JOIN o ON o.numcotacao = b.numcotacao AND o.codprod = b.codprod AND o.codparc <> b.codparc GROUP BY 1),
+q AS (SELECT i.nunota, i.codprod, sum(i.qtdneg)::DECIMAL(38,4) AS quantity FROM items i JOIN cur h USING (nunota) WHERE h.statusnota <> 'C' GROUP BY 1, 2)
+SELECT b.numcotacao, b.codprod, b.codparc, b.nunotacpa, b.preco AS price, others_mean,
+       CASE WHEN others_mean <> 0 THEN 100 * (others_mean - b.preco::DOUBLE) / others_mean END AS saving_pct, quantity,
+       quantity::DOUBLE * (others_mean - b.preco::DOUBLE) AS saving
+FROM b JOIN m USING (id) LEFT JOIN q ON q.nunota = b.nunotacpa AND q.codprod = b.codprod"""

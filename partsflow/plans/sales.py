@@ -340,3 +340,34 @@ SELECT current, previous, (current - previous)::DECIMAL(28,2) AS change,
        CASE WHEN current > previous THEN 'up' WHEN current < previous THEN 'down' ELSE 'stable' END
          AS direction
 FROM v"""
+
+
+def products_bought_together(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """For every product the ``n`` others that share most documents with it, with their share of its documents and the lift.
+
+    Each pair is counted once, in one order, and combined before the shuffle; so a product that stands in very many
+    documents costs no task more than another.
+    """
+    held = load_sales_lines(spark, root).filter(F.col("qtdneg") > 0).select("nunota", "codprod").distinct()
+    holding = held.groupBy("codprod").agg(F.count(F.lit(1)).alias("documents"))
+    every = held.agg(F.count_distinct("nunota")).scalar()
+    pairs = (held.withColumnRenamed("codprod", "a").join(held.withColumnRenamed("codprod", "b"), "nunota").filter(F.col("a") < F.col("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("together")))
+    both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("codprod"), F.col("b").alias("other")),
+                                          F.struct(F.col("b").alias("codprod"), F.col("a").alias("other")))).alias("p"), "together")
+    order = Window.partitionBy("codprod").orderBy(F.col("together").desc(), "other")
+    top = both.select("p.*", "together").withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= n)
+    others = holding.select(F.col("codprod").alias("other"), F.col("documents").alias("other_documents"))
+    return top.join(holding, "codprod").join(others, "other").select(
+        "codprod", "rank", "other", "together", (100.0 * F.col("together") / F.col("documents")).cast("double").alias("share_pct"),
+        (F.col("together").cast("double") * every / (F.col("documents").cast("double") * F.col("other_documents"))).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = SALES_CTES + """,
+h AS (SELECT DISTINCT nunota, codprod FROM sales_lines WHERE qtdneg > 0),
+d AS (SELECT codprod, count(*) AS n FROM h GROUP BY 1),
+p AS (SELECT a.codprod, b.codprod AS other, count(*) AS together FROM h a JOIN h b ON a.nunota = b.nunota AND a.codprod <> b.codprod GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY codprod ORDER BY together DESC, other)::INT AS rank FROM p)
+SELECT r.codprod, r.rank, r.other, r.together, 100.0 * r.together / d.n AS share_pct,
+       r.together::DOUBLE * (SELECT count(DISTINCT nunota) FROM h) / (d.n::DOUBLE * o.n) AS lift
+FROM r JOIN d ON d.codprod = r.codprod JOIN d o ON o.codprod = r.other WHERE rank <= 5"""
