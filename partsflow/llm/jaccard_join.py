@@ -3,27 +3,30 @@
 Documents with equal shingle sets share one *print*, a 64-bit hash of the set; everything below works on prints.
 
 1. Blocking without loss.  If every set is put in the same order and cut after the number of shingles in which it may
-   differ, plus one, then any two linked sets share a shingle of these first ones.  The order is from rare to common, so
-   passages that many unrelated documents quote come last and hardly ever bring two of them together.  Sets that share a
-   first shingle are put in the same cluster.
-2. Signature trees.  Inside a cluster the sets are leaves of a tree whose nodes hold the OR of their bitmaps and the
-   range of their sizes.  The tree is traversed against itself; pairs of nodes that cannot overlap enough are skipped,
-   pairs of sets that remain are compared exactly, unless other links already join them.
-3. Links between sets give the components.
-
-Clusters are cut into bands of set size, as linked sets are of similar size.  Bands with many shingles are cut into chunks
-and every two chunks are joined on their own, so no task holds a whole cluster.  Exact copies, however many, are a single set.
+   differ, plus one, then any two linked sets share a shingle of these first ones.  The order is from rare to common,
+   so passages that very many documents quote come last and hardly ever bring two of them together.  Sets that
+   share a first shingle form a group.
+2. Signature trees over groups.  Each set has a bitmap and a size.  They are the leaves of a tree whose nodes hold the OR of
+   their bitmaps and the range of their sizes.  The tree is traversed against itself, and pairs of nodes that cannot overlap
+   enough are skipped.  Sets that remain are put in the same cluster: documents that only quote the same passage part here,
+   before any text has been moved.
+3. Signature trees over clusters, with the whole sets: pairs that remain are compared exactly, unless other links already
+   join them.
+4. Links between sets give the components.
+
+Groups and clusters are cut into bands of set size, as linked sets are of similar size.  Bands with many shingles are cut into
+chunks and every two chunks are joined on their own, so no task holds a whole group.  Exact copies, however many, are a single set.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.llm.components import components
@@ -94,21 +97,25 @@ def first_shingles(values: np.ndarray, offsets: np.ndarray, frequency: np.ndarra
     return ranked[first], owner[first]
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the position of one set of its component; found by traversing a signature tree against itself."""
-    n = len(sets)
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sets = [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
-    bits = min(max(256, 1 << int(2 * sizes[-1]).bit_length()), 1 << 14)
-    flags, load = np.zeros((n, bits), bool), np.ones(n, np.int64)
-    for i, s in enumerate(sets):
-        at = (s & np.uint64(bits - 1)).astype(np.int64)
-        flags[i, at] = True
-        load[i] = np.bincount(at).max()
-    maps = np.packbits(flags, axis=1).view(np.uint64)
-    del flags
-    levels = [(maps, sizes, sizes, load)]
+def signature(members: np.ndarray) -> tuple[np.ndarray, int]:
+    """A set's bitmap, as bytes, and the most members that share a bit; larger sets have longer bitmaps."""
+    bits = min(max(256, 1 << int(2 * len(members)).bit_length()), 1 << 14)
+    counts = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(counts > 0, bitorder="little"), int(counts.max())
+
+
+def signature_links(maps: list[np.ndarray], loads: np.ndarray, sizes: np.ndarray, percent: int, same: Callable[[int, int], bool]) -> np.ndarray:
+    """For each set the position of one set of its component, by traversing a signature tree against itself.
+
+    Pairs of sets that their signatures allow are linked if ``same`` says so; it isn't asked about sets that are joined already.
+    """
+    n = len(maps)
+    order = np.argsort(sizes, kind="stable")
+    width = min(map(len, maps))
+    # A bitmap folded in half is the bitmap that the set would have at half the length.
+    flags = np.stack([np.bitwise_or.reduce(maps[i].reshape(-1, width)) for i in order]).view(np.uint64)
+    sizes, load = sizes[order], np.array([loads[i] * (len(maps[i]) // width) for i in order])
+    levels = [(flags, sizes, sizes, load)]
     for fan in (LEAF, *[FAN] * 20):
         below = levels[-1]
         at = np.arange(0, len(below[0]), fan)
@@ -127,21 +134,19 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         if len({find(i) for s in (a, b) for i in range(s.start, s.stop)}) == 1:
             return
         need = percent * (sizes[a, None] + sizes[None, b]) / (100 + percent)
-        only_a = np.bitwise_count(maps[a, None] & ~maps[None, b]).sum(2, dtype=np.int64)
-        only_b = np.bitwise_count(~maps[a, None] & maps[None, b]).sum(2, dtype=np.int64)
+        only_a = np.bitwise_count(flags[a, None] & ~flags[None, b]).sum(2, dtype=np.int64)
+        only_b = np.bitwise_count(~flags[a, None] & flags[None, b]).sum(2, dtype=np.int64)
         most = np.minimum(sizes[a, None] - only_a, sizes[None, b] - only_b)
         for i, j in np.argwhere(most >= need).tolist():
             i, j = i + a.start, j + b.start
-            if i < j and (x := find(i)) != (y := find(j)):
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                    root[max(x, y)] = min(x, y)
+            if i < j and (x := find(i)) != (y := find(j)) and same(order[i], order[j]):
+                root[max(x, y)] = min(x, y)
 
     todo = [(len(levels) - 1, 0, 0)]
     while todo:
         level, i, j = todo.pop()
-        ors, low, high, loads = levels[level]
-        overlap = int(np.bitwise_count(ors[i] & ors[j]).sum()) * min(loads[i], loads[j])
+        ors, low, high, most_in_bit = levels[level]
+        overlap = int(np.bitwise_count(ors[i] & ors[j]).sum()) * min(most_in_bit[i], most_in_bit[j])
         if i != j and (100 * high[i] < percent * low[j] or 100 * min(overlap, high[i]) < percent * low[j]):
             continue
         if level == 1:
@@ -154,6 +159,16 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
+def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the position of one set of its component; links are exact."""
+    def same(i: int, j: int) -> bool:
+        both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        return 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both)
+
+    maps, loads = zip(*map(signature, sets), strict=True)
+    return signature_links(list(maps), np.array(loads), np.array([len(s) for s in sets]), percent, same)
+
+
 def units_of_work(banded: DataFrame) -> DataFrame:
     """``node, unit, call`` from ``node, root, n_shingles, band``: a unit joins two chunks of a cluster's band.
 
@@ -196,22 +211,25 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
             found = []
             for part in slices(batch):
                 values, offsets = shingle_sets(part.column("text"), size)
+                node = set_prints(values, offsets)
                 hashes, owner = first_shingles(values, offsets, frequency, percent)
-                found.append((hashes.view(np.int64), set_prints(values, offsets)[owner]))
-            if not found:
-                continue
-            key, node = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.argsort(key, kind="stable")
-            key, node = key[order], node[order]
-            # A key that recurs within the batch is sent once; its other sets are tied to the first one here.
-            lead = np.append(True, key[1:] != key[:-1])[:len(key)]
-            first = node[np.flatnonzero(lead)][np.cumsum(lead) - 1] if len(key) else node
-            tied = np.unique(np.stack([node, first], 1)[~lead & (node != first)], axis=0)
-            pair = mix(tied[:, 0].view(np.uint64) + mix(tied[:, 1].view(np.uint64))).view(np.int64) if len(tied) else key[:0]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(key[lead], pair)), pa.array(np.append(node[lead], tied[:, 0])),
-                 pa.array(np.append(np.zeros(lead.sum(), np.int64), tied[:, 1]), mask=np.append(np.ones(lead.sum(), bool), np.zeros(len(tied), bool)))],
-                names=["key", "a", "b"])
+                # Exact copies within a part count once.
+                lead = np.zeros(len(node), bool)
+                lead[np.unique(node, return_index=True)[1]] = True
+                found.append((hashes[lead[owner]].view(np.int64), node[owner[lead[owner]]]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["key", "node"])
+
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                values, offsets = shingle_sets(part.column("text"), size)
+                node = set_prints(values, offsets)
+                _, first = np.unique(node, return_index=True)
+                first = first[(node[first] != 0) & flagged(gathered, node[first])]
+                made = [signature(values[offsets[i]:offsets[i + 1]]) for i in first]
+                yield pa.RecordBatch.from_arrays([pa.array(node[first]), pa.array([m.tobytes() for m, _ in made], pa.binary()), pa.array([n for _, n in made], pa.int64())],
+                                                 names=["node", "bits", "load"])
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,28 +239,45 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
                 first = pa.array(np.sort(first[(found[first] != 0) & flagged(grouped, found[first])]))
                 yield pa.RecordBatch.from_arrays([pa.array(found).take(first), part.column("text").take(first)], names=["node", "text"])
 
-    def verify(group: pd.DataFrame) -> pd.DataFrame:
+    def per_unit(group: pd.DataFrame, join: Callable[[pd.DataFrame], np.ndarray]) -> pd.DataFrame:
         out = []
         for _, unit in group.drop_duplicates(["unit", "node"]).groupby("unit"):
-            values, offsets = shingle_sets(pa.array(unit["text"], pa.string()), size)
-            root = linked([values[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)], percent)
-            node = unit["node"].to_numpy()
+            root, node = join(unit), unit["node"].to_numpy()
             out.append(pd.DataFrame({"a": node, "b": node[root]})[root != np.arange(len(root))])
         return pd.concat(out)
 
+    def alike(group: pd.DataFrame) -> pd.DataFrame:
+        return per_unit(group, lambda unit: signature_links(
+            [np.frombuffer(b, np.uint8) for b in unit["bits"]], unit["load"].to_numpy(), unit["n_shingles"].to_numpy(), percent, lambda i, j: True))
+
+    def verify(group: pd.DataFrame) -> pd.DataFrame:
+        def join(unit: pd.DataFrame) -> np.ndarray:
+            values, offsets = shingle_sets(pa.array(unit["text"], pa.string()), size)
+            return linked([values[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)], percent)
+
+        return per_unit(group, join)
+
+    def banded(members: DataFrame) -> DataFrame:
+        """``node, root, n_shingles, band``: linked sets lie in the same or in neighbouring bands of size, and each unit has two."""
+        band = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent)))
+        return members.join(sizes, "node").select("node", "root", "n_shingles", F.explode(F.array(band, band + 1)).alias("band"))
+
     all_prints = stage(spark, texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(prints, f"doc_id {id_type}, text_key long, n_shingles long, print long"), "prints")
-    # Tied to the first set with the key, not to the one before: stars need fewer rounds than chains.
-    before = F.first("a").over(Window.partitionBy("key").orderBy("a"))
-    candidates = texts.mapInArrow(keys, "key long, a long, b long").select("a", F.coalesce("b", before).alias("b"))
-    clusters = stage(spark, components(spark, candidates.filter("b is not null")), "clusters")
-    # Linked sets lie in the same or in neighbouring bands of size; each unit of work has two bands of a cluster.
-    band = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent)))
-    sized = clusters.join(all_prints.select(F.col("print").alias("node"), "n_shingles").distinct(), "node")
-    banded = stage(spark, sized.select("node", "root", "n_shingles", F.explode(F.array(band, band + 1)).alias("band")), "members")
+    sizes = all_prints.filter("print is not null").select(F.col("print").alias("node"), "n_shingles").distinct()
+    # A group is named by its first and last set.  Groups with the same name become one, which only adds pairs to look at.
+    first = texts.mapInArrow(keys, "key long, node long")
+    shared = stage(spark, first.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high"), "shared-keys")
+    some = where_flagged(first, "key", bitmap(shared, "key"), wanted=True)
+    groups = stage(spark, some.join(shared, "key").select(F.xxhash64("low", "high").alias("root"), "node").distinct(), "groups")
+    gathered = bitmap(groups, "node")
+    signed = texts.mapInArrow(signatures, "node long, bits binary, load long").dropDuplicates(["node"])
+    units = units_of_work(stage(spark, banded(groups), "members"))
+    near = signed.join(units.join(sizes, "node"), "node").groupBy("call").applyInPandas(alike, "a long, b long")
+    clusters = stage(spark, components(spark, near), "clusters")
     grouped = bitmap(clusters, "node")
     # One text stands for all its copies before they meet in a unit.
     unique = texts.mapInArrow(named, "node long, text string").groupBy("node").agg(F.first("text").alias("text"))
-    links = unique.join(units_of_work(banded), "node").groupBy("call").applyInPandas(verify, "a long, b long")
+    links = unique.join(units_of_work(stage(spark, banded(clusters), "members")), "node").groupBy("call").applyInPandas(verify, "a long, b long")
     roots = components(spark, links)
     joined = all_prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     smallest = joined.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
