@@ -81,12 +81,6 @@ def period_bounds(period: str, as_of: dt.date) -> tuple[dt.date, dt.date]:
     raise ValueError(f"unknown period {period!r}")
 
 
-def data_anchor_bounds(df: DataFrame, date_col: str, days: int) -> tuple[Column, Column]:
-    """Bounds of the ``days`` ending at the data's greatest date, as scalar-subquery columns."""
-    anchor = df.agg(F.max(F.to_date(date_col))).scalar()
-    return F.date_sub(anchor, days), anchor
-
-
 # Filter name -> candidate columns, first present wins.
 FILTER_COLUMNS = {
     "customer": ("codparc", "cliente", "nomeparc"),
