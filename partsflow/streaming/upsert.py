@@ -5,11 +5,13 @@ restarted at will.  Landed rows are appended to the table by Spark's file sink,
 every file once.  Readers see the newest row per key: appending costs as much as the new rows, however large the table is,
 and a row that lands twice changes nothing.
 
-A table is a folder with its ``rows`` and the stream's ``checkpoint``; the two belong together and are never given apart.
+A table is a folder with its ``rows`` and the streams' ``checkpoints``.  Files can land in several folders: each has a stream,
+and a part of the rows, of its own, as a file sink takes two streams for one and would skip the second one's batches.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -41,14 +43,15 @@ class LandedTable:
         reader = spark.readStream.schema(self.schema).format("parquet")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        query = (reader.load(landing).writeStream.format("parquet").option("path", f"{self.folder}/rows")
-                 .option("checkpointLocation", f"{self.folder}/checkpoint").trigger(availableNow=True).start())
+        stream = hashlib.sha256(landing.rstrip("/").encode()).hexdigest()[:16]
+        query = (reader.load(landing).writeStream.format("parquet").option("path", f"{self.folder}/rows/{stream}")
+                 .option("checkpointLocation", f"{self.folder}/checkpoints/{stream}").trigger(availableNow=True).start())
         query.awaitTermination()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as last published; empty before the first run."""
         try:
-            return self.current(spark.read.schema(self.schema).parquet(f"{self.folder}/rows"))
+            return self.current(spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(f"{self.folder}/rows"))
         except AnalysisException:
             return spark.createDataFrame([], self.schema)
 

@@ -35,9 +35,9 @@ def test_newest_version_wins_across_restarts(spark, tmp_path):
     table.take(spark, landing)
     assert _rows(table.read(spark)) == [(1, _t(3), "L", 30), (2, _t(1), "P", 20), (3, _t(1), "C", 5)] == _rows(table.rebuilt(spark, landing))
     # A rerun with nothing new appends nothing.
-    stored = spark.read.parquet(f"{table.folder}/rows").count()
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{table.folder}/rows").count()
     table.take(spark, landing)
-    assert spark.read.parquet(f"{table.folder}/rows").count() == stored == 6
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{table.folder}/rows").count() == stored == 6
 
 
 def test_item_repeats_collapse(spark, tmp_path):
