@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.llm.components import components
-from partsflow.llm.texts import bitmap, distinct_sorted, flagged, mix, shingles, slices, table, where_flagged, words
+from partsflow.llm.texts import bitmap, distinct_sorted, flagged, mix, shingles, slices, small_batches, table, where_flagged, words
 from partsflow.session import stage
 
 #: Shingles of a chunk; a call compares two chunks of a large cluster, or several small clusters of this size together.
@@ -60,11 +60,13 @@ def shingle_frequency(texts: DataFrame, size: int) -> np.ndarray:
     width = 1 << 16
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SLOTS, np.uint32)
+        # Two bytes a place are enough: what is as common as that comes last anyway.
+        counts = np.zeros(1 << SLOTS, np.uint16)
         for batch in batches:
             for part in slices(batch):
                 values, _ = shingle_sets(part.column("text"), size)
-                np.add.at(counts, (values & np.uint64(len(counts) - 1)).astype(np.int64), np.uint32(1))
+                place, n = np.unique((values & np.uint64(len(counts) - 1)).astype(np.int32), return_counts=True)
+                counts[place] = np.minimum(counts[place] + n, 65535)
         for i, block in enumerate(counts.reshape(-1, width)):
             if block.any():
                 yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([pa.compress(block, "zstd", asbytes=True)])], names=["block", "counts"])
@@ -73,7 +75,7 @@ def shingle_frequency(texts: DataFrame, size: int) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, packed in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-                counts = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * width, "zstd"), np.uint32)
+                counts = np.frombuffer(pa.decompress(packed.as_buffer(), 2 * width, "zstd"), np.uint16)
                 totals[i] = totals.get(i, 0) + counts.astype(np.uint64)
         for i, total in totals.items():
             scaled = np.minimum(6 * np.log2(1 + total), 255).astype(np.uint8)
@@ -194,6 +196,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     if not 0 < percent < 100:
         raise ValueError("percent must lie between 0 and 100")
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+    small_batches(spark)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     frequency = shingle_frequency(texts, size)
 
@@ -206,19 +209,21 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
                     [part.column("doc_id"), part.column("text_key"), pa.array(sizes), pa.array(set_prints(values, offsets), mask=sizes == 0)],
                     names=["doc_id", "text_key", "n_shingles", "print"])
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for part in slices(batch):
-                values, offsets = shingle_sets(part.column("text"), size)
-                node = set_prints(values, offsets)
-                hashes, owner = first_shingles(values, offsets, frequency, percent)
-                # Exact copies within a part count once.
-                lead = np.zeros(len(node), bool)
-                lead[np.unique(node, return_index=True)[1]] = True
-                found.append((hashes[lead[owner]].view(np.int64), node[owner[lead[owner]]]))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["key", "node"])
+    def keys(wanted: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """First shingles and prints of all sets; with a bitmap ``wanted``, only the shingles that it has."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch):
+                    values, offsets = shingle_sets(part.column("text"), size)
+                    node = set_prints(values, offsets)
+                    hashes, owner = first_shingles(values, offsets, frequency, percent)
+                    # Exact copies within a part count once.
+                    lead = np.zeros(len(node), bool)
+                    lead[np.unique(node, return_index=True)[1]] = True
+                    keep = lead[owner] if wanted is None else lead[owner] & flagged(wanted, hashes)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[keep].view(np.int64)), pa.array(node[owner[keep]])], names=["key", "node"])
+
+        return run
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,9 +270,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     all_prints = stage(spark, texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(prints, f"doc_id {id_type}, text_key long, n_shingles long, print long"), "prints")
     sizes = all_prints.filter("print is not null").select(F.col("print").alias("node"), "n_shingles").distinct()
     # A group is named by its first and last set.  Groups with the same name become one, which only adds pairs to look at.
-    first = texts.mapInArrow(keys, "key long, node long")
+    first = texts.mapInArrow(keys(), "key long, node long")
     shared = stage(spark, first.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high"), "shared-keys")
-    some = where_flagged(first, "key", bitmap(shared, "key"), wanted=True)
+    some = texts.mapInArrow(keys(bitmap(shared, "key")), "key long, node long")
     groups = stage(spark, some.join(shared, "key").select(F.xxhash64("low", "high").alias("root"), "node").distinct(), "groups")
     gathered = bitmap(groups, "node")
     signed = texts.mapInArrow(signatures, "node long, bits binary, load long").dropDuplicates(["node"])
