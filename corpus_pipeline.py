@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.llm import decontamination, jaccard_join, language_id, packing, quality_rules
-from partsflow.llm.texts import held_out, table
+from partsflow.llm.texts import held_out, small_batches, table
 from partsflow.session import stage
 
 #: Documents whose language is less certain than this are rejected; in practice, a few words or none at all.
@@ -17,6 +17,7 @@ LEAST_CONFIDENCE = 0.4
 
 def identified_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language that can be told."""
+    small_batches(spark)
     network = language_id.train(docs.filter(~held_out(F.col("doc_id"))))
     plain = [c if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)]
     found = language_id.identify(docs.toDF(*plain), network, plain)
