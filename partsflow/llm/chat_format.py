@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*)" + re.escape(END) + r"\n", re.S)
+_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + r"\n", re.S)
 _ESCAPED = re.compile(r"<\\(\\*)\|")
 
 
@@ -59,60 +59,72 @@ def expand(turns: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, position long, offset long, rendered string, reply_start long, reply_end long")
 
 
-def examples(expanded: DataFrame) -> DataFrame:
+def examples(expanded: DataFrame, rest: bool = False) -> DataFrame:
     """One complete example per assistant turn, from the output of ``expand`` in its order: ``conv_id, position, text, reply_start, reply_end``.
 
     ``text`` has all turns before the reply as context, and ends with the reply and its closing mark.  Only the characters from
-    ``reply_start`` to ``reply_end`` are trained on.
+    ``reply_start`` to ``reply_end`` are trained on.  With ``rest``, a conversation that doesn't end with a reply also has a last
+    row without one: the whole conversation, of which nothing is trained on.
     """
+    id_type = expanded.schema["conv_id"].dataType
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context: list[str] = []
+        open_row = None
+
+        def example(conv_id: pa.Array, position: int, start: int | None, end: int | None) -> pa.RecordBatch:
+            columns = [pa.array([position], pa.int64()), pa.array(["".join(context)]), pa.array([start], pa.int64()), pa.array([end], pa.int64())]
+            return pa.RecordBatch.from_arrays([conv_id, *columns], names=["conv_id", "position", "text", "reply_start", "reply_end"])
+
         for batch in batches:
             for i, (position, rendered, start, end) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("position", "rendered", "reply_start", "reply_end")), strict=True)):
                 if position == 0:
+                    if open_row and rest:
+                        yield example(*open_row, None, None)
                     context.clear()
                 context.append(rendered)
+                open_row = (batch.column("conv_id").slice(i, 1), position) if start is None else None
                 if start is not None:
                     # One example a batch: together, those of a long conversation are far longer than the conversation.
-                    columns = [pa.array([position]), pa.array(["".join(context)]), pa.array([start]), pa.array([end])]
-                    yield pa.RecordBatch.from_arrays([batch.column("conv_id").slice(i, 1), *columns], names=["conv_id", "position", "text", "reply_start", "reply_end"])
+                    yield example(batch.column("conv_id").slice(i, 1), position, start, end)
+        if open_row and rest:
+            yield example(*open_row, None, None)
 
-    return expanded.mapInArrow(run, f"conv_id {expanded.schema['conv_id'].dataType.simpleString()}, position long, text string, reply_start long, reply_end long")
+    return expanded.mapInArrow(run, f"conv_id {id_type.simpleString()}, position long, text string, reply_start long, reply_end long")
 
 
-def digests(expanded: DataFrame) -> DataFrame:
-    """Checksums of each conversation as read back from the output of ``expand``, in its order.
+def digests(formatted: DataFrame) -> DataFrame:
+    """Checksums of each conversation as read back from the output of ``examples`` with ``rest``, in its order.
 
-    Returns ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``.  Texts are streamed through the
-    hashes, so a conversation of any length needs no more memory than a batch.
+    Returns ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``.  An example repeats the one before as its
+    context, so only what it adds is read, and replies are taken from the spans that are trained on.
     """
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    id_type = expanded.schema["conv_id"].dataType
+    id_type = formatted.schema["conv_id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def closed(done: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done, strict=True), types, strict=True)], names=names)
+        def closed() -> pa.RecordBatch:
+            values = (turns, all_turns.hexdigest(), loss, replies.hexdigest(), read)
+            return pa.RecordBatch.from_arrays([conversation, *(pa.array([v]) for v in values)], names=names)
 
-        state, types = None, None
+        conversation, last, turns, loss, read = None, -1, 0, 0, 0
         for batch in batches:
-            types = (batch.schema.field("conv_id").type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
-            done = []
-            for conv_id, position, offset, rendered, start, end in zip(*(batch.column(i).to_pylist() for i in range(6)), strict=True):
-                if position == 0:
-                    if state:
-                        done.append((state[0], state[1], state[2].hexdigest(), state[3], state[4].hexdigest(), state[5]))
-                    state = [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                role, text = map(unescape, _TURN.fullmatch(rendered).groups())
-                state[1] += 1
-                state[2].update(f"{role}\n{text}\n".encode())
+            for i, (position, text, start, end) in enumerate(zip(*(batch.column(c) for c in ("position", "text", "reply_start", "reply_end")), strict=True)):
+                position, text, start, end = position.as_py(), text.as_py(), start.as_py(), end.as_py()
+                conv_id = batch.column("conv_id").slice(i, 1)
+                if conversation is None or position <= last or not conv_id.equals(conversation):
+                    if conversation is not None:
+                        yield closed()
+                    conversation, turns, loss, read, all_turns, replies = conv_id, 0, 0, 0, hashlib.sha256(), hashlib.sha256()
+                for turn in _TURN.finditer(text, read):
+                    turns += 1
+                    all_turns.update("".join(f"{unescape(x)}\n" for x in turn.groups()).encode())
                 if start is not None:
-                    reply = unescape(rendered[start - offset:end - offset])
-                    state[3] += len(reply)
-                    state[4].update(reply.encode())
-                state[5] += len(rendered)
-            if done:
-                yield closed(done)
-        if state:
-            yield closed([(state[0], state[1], state[2].hexdigest(), state[3], state[4].hexdigest(), state[5])])
-
-    return expanded.mapInArrow(run, f"conv_id {id_type.simpleString()}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+                    reply = unescape(text[start:end])
+                    loss += len(reply)
+                    replies.update(reply.encode())
+                last, read = position, len(text)
+        if conversation is not None:
+            yield closed()
+
+    return formatted.mapInArrow(run, f"conv_id {id_type.simpleString()}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
