@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from partsflow.functions.scalar import (
     NULL_TEXT, document_timestamp, format_count, format_day, format_money, format_percent,
 )
+from partsflow.operators.documents import by_document, current_documents
 from partsflow.plans.common import CURRENT_DOCUMENTS_CTE, load_current_documents, load_items
 from partsflow.sources.tables import read_table
 
 
 def document_item_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per current document: distinct lines, distinct products and total quantity (zero-safe)."""
-    docs = load_current_documents(spark, root).select("nunota", "tipmov")
-    lines = load_items(spark, root).join(docs.select("nunota"), "nunota", "left_semi").distinct()
+    items = load_items(spark, root)
+    items, headers = by_document(items.count(), items, read_table(spark, root, "doc_header").select("nunota", "tipmov", "dhalter"))
+    docs = current_documents(headers).select("nunota", "tipmov")
+    lines = items.distinct()
     counts = lines.groupBy("nunota").agg(F.count(F.lit(1)).alias("n_lines"),
                                          F.count_distinct("codprod").alias("n_products"),
                                          F.sum("qtdneg").cast("decimal(38,4)").alias("quantity"))
