@@ -17,9 +17,10 @@ factor fixed, then seasonality with the trend fixed).  The 80% interval is
 residual deviation and ``h`` the days past the end of the history.  Numbers
 are not those of any particular forecasting package.
 
-Each series is one product's daily history, at most a few hundred rows, so a
-fit is a handful of small matrix solves; Spark runs them for every product in
-parallel (``mapInPandas`` over one row of arrays per product).  The same feature map is used to
+Each series is one product's daily history, at most a few hundred rows.  Spark
+spreads the products (``mapInPandas`` over one row of arrays per product), and
+a task fits ``TOGETHER`` of them at once on a common calendar: the products of
+seasonal terms are the same for all, so their sums are one matrix product.  The same feature map is used to
 fit and to predict, so a saved parameter row reproduces the fit exactly.
 """
 
@@ -39,6 +40,8 @@ Z80 = 1.2815515655446004
 MIN_SERIES_DAYS = 5
 MIN_SALES_DAYS = 10
 MAX_PERIODS = 365
+#: Series fitted at once.
+TOGETHER = 64
 
 # Names of the holiday indicators, in feature order (8 fixed dates, then the Easter-based ones).
 HOLIDAY_NAMES = (
@@ -90,73 +93,150 @@ def season_features(days: np.ndarray, holiday: np.ndarray) -> np.ndarray:
     return np.column_stack([fourier(days, 7.0, WEEKLY_ORDER), fourier(days, 365.25, YEARLY_ORDER), hol])
 
 
-def _ridge(design: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    lhs = design.T @ design + np.diag(penalty)
-    try:
-        return np.linalg.solve(lhs, design.T @ target)
-    except np.linalg.LinAlgError:
-        return np.linalg.lstsq(lhs, design.T @ target, rcond=None)[0]
-
-
 def _failed(key, reason: str, first, last, n: int, sales_days: int) -> dict:
     return {"codprod": key, "ok": False, "reason": reason, "first_day": first, "last_day": last,
             "n_days": n, "sales_days": sales_days, "scale": None, "sigma": None, "uses_weekly": None,
             "uses_yearly": None, "uses_holidays": None, "trend_coef": None, "season_coef": None}
 
 
-def fit_one(key, ds, y, holiday, sales_days: int, use_holidays: bool = True,
-            min_sales_days: int = MIN_SALES_DAYS) -> dict:
-    """Fit one series; returns a parameter row, or a failure row with its reason.
+# The slope and the hinges are all max(t - c, 0), so the product of two of them is a polynomial beyond the later knot c.
+_KNOTS = np.linspace(0.0, CHANGEPOINT_RANGE, N_CHANGEPOINTS + 1)
+_LATER = np.maximum.outer(np.arange(len(_KNOTS)), np.arange(len(_KNOTS)))
+_KNOT_SUMS, _KNOT_PRODUCTS = np.add.outer(_KNOTS, _KNOTS), np.multiply.outer(_KNOTS, _KNOTS)
+_TREND_PENALTY = np.concatenate([[1e-6, 1e-6], np.full(N_CHANGEPOINTS, CHANGEPOINT_PENALTY)])
+
+
+class _Trends:
+    """Trends of several series, one row each, whose days have the scaled times ``t``."""
+
+    def __init__(self, t: np.ndarray):
+        self.t, k = t, len(_KNOTS)
+        self.piece = np.searchsorted(_KNOTS[1:], t) + k * np.arange(len(t))[:, None]
+        self.sizes = np.bincount(self.piece.ravel(), minlength=k * len(t))
+        # A start may lie at the very end only if nothing follows, which a series' last day (t = 1) rules out.
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def beyond(self, values: np.ndarray) -> np.ndarray:
+        """Sums of ``values`` beyond each knot."""
+        pieces = np.where(self.sizes > 0, np.add.reduceat(values.ravel(), self.starts), 0.0).reshape(len(values), -1)
+        return np.cumsum(pieces[:, ::-1], axis=1)[:, ::-1]
+
+    def fit(self, factor: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Ridge coefficients of ``trend_features`` times ``factor``."""
+        square, product = factor * factor, factor * target
+        first = square * self.t
+        ones, first, second = self.beyond(square), self.beyond(first), self.beyond(first * self.t)
+        target_ones, target_first = self.beyond(product), self.beyond(product * self.t)
+        lhs = np.empty((len(factor), N_TREND, N_TREND))
+        lhs[:, 0, 0] = ones[:, 0]
+        lhs[:, 0, 1:] = lhs[:, 1:, 0] = first - _KNOTS * ones
+        lhs[:, 1:, 1:] = second[:, _LATER] - _KNOT_SUMS * first[:, _LATER] + _KNOT_PRODUCTS * ones[:, _LATER]
+        lhs[:, range(N_TREND), range(N_TREND)] += _TREND_PENALTY
+        return np.linalg.solve(lhs, np.column_stack([target_ones[:, 0], target_first - _KNOTS * target_ones])[..., None])[..., 0]
+
+    def at(self, beta: np.ndarray) -> np.ndarray:
+        """The trends on all days."""
+        slope = np.cumsum(beta[:, 1:], axis=1)
+        level = beta[:, :1] - np.cumsum(beta[:, 1:] * _KNOTS, axis=1)
+        return level.ravel()[self.piece] + slope.ravel()[self.piece] * self.t
+
+
+class _Seasons:
+    """Seasonal terms on common ``days`` with their ``holiday`` indices; ``active`` flags the terms of each series."""
+
+    def __init__(self, days: np.ndarray, holiday: np.ndarray, active: np.ndarray):
+        self.used = np.flatnonzero(active.any(0))
+        self.terms = np.ascontiguousarray(season_features(days, holiday)[:, self.used].T)
+        self.waves = int((self.used < N_WEEKLY + N_YEARLY).sum())
+        self.rows = np.flatnonzero(holiday >= 0) if self.waves < len(self.used) else np.zeros(0, np.int64)
+        self.active, self.upper = active[:, self.used].astype(float), np.triu_indices(self.waves)
+        waves, marks = self.terms[:self.waves], self.terms[self.waves:, self.rows]
+        self.products = (waves[self.upper[0]] * waves[self.upper[1]]).T
+        self.marked = (self.terms[:, None, self.rows] * marks[None]).reshape(len(self.terms) * len(marks), len(self.rows)).T
+
+    def fit(self, trend: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Ridge coefficients of ``season_features`` times ``trend``; those of terms that a series doesn't have are 0."""
+        n, k, w = len(trend), len(self.used), self.waves
+        beta = np.zeros((n, N_SEASON))
+        if k:
+            square, lhs = trend * trend, np.empty((n, k, k))
+            lhs[:, self.upper[0], self.upper[1]] = lhs[:, self.upper[1], self.upper[0]] = square @ self.products
+            # Only holidays have these terms, so their products need no whole series.
+            lhs[:, :, w:] = (square[:, self.rows] @ self.marked).reshape(n, k, k - w)
+            lhs[:, w:, :w] = lhs[:, :w, w:].transpose(0, 2, 1)
+            lhs *= self.active[:, :, None] * self.active[:, None, :]
+            lhs[:, range(k), range(k)] += np.where(self.active > 0, SEASONAL_PENALTY, 1.0)
+            beta[:, self.used] = np.linalg.solve(lhs, ((trend * target) @ self.terms.T * self.active)[..., None])[..., 0]
+        return beta
+
+    def at(self, beta: np.ndarray) -> np.ndarray:
+        """The seasonal effects on all days."""
+        return beta[:, self.used] @ self.terms
+
+
+def _fit_together(series: list[tuple], use_holidays: bool) -> list[dict]:
+    """Parameter rows of ``(key, days, y, holiday, sales_days)``, all with enough days."""
+    n = np.array([len(s[1]) for s in series])
+    first, last = np.array([s[1][0] for s in series]), np.array([s[1][-1] for s in series])
+    days, span = np.arange(first.min(), last.max() + 1), np.maximum(last - first, 1)
+    y, present, holiday = np.zeros((len(series), len(days))), np.zeros((len(series), len(days))), np.full(len(days), -1)
+    for i, (_, own, values, codes, _) in enumerate(series):
+        y[i, own - days[0]], present[i, own - days[0]], holiday[own - days[0]] = values, 1.0, codes
+    uses_weekly, uses_yearly = span >= 14, span + 1 >= 730  # days, both ends included
+    uses_holidays = np.array([bool(use_holidays and (s[3] >= 0).any()) for s in series])
+    active = np.repeat(np.column_stack([uses_weekly, uses_yearly, uses_holidays]), [N_WEEKLY, N_YEARLY, len(HOLIDAY_NAMES)], axis=1)
+    scale = np.abs(y).max(1)
+    y /= np.where(scale > 0, scale, 1.0)[:, None]
+    trends, seasons = _Trends((days - first[:, None]) / span[:, None]), _Seasons(days, holiday, active)
+    beta_g, beta_s = np.zeros((len(series), N_TREND)), np.zeros((len(series), N_SEASON))
+    moving = scale > 0
+    for _ in range(ITERATIONS):
+        beta_g[moving] = trends.fit((1.0 + seasons.at(beta_s)) * present, y)[moving]
+        trend = trends.at(beta_g) * present
+        change = np.where(moving[:, None], seasons.fit(trend, y - trend) - beta_s, 0.0)
+        beta_s += change
+        moving = moving & (np.abs(change).max(1) >= 1e-8)
+        if not moving.any():
+            break
+    error = y - trends.at(beta_g) * (1.0 + seasons.at(beta_s)) * present
+    sigma = np.sqrt((error ** 2).sum(1) / n) * scale
+    return [{"codprod": s[0], "ok": True, "reason": None, "first_day": (EPOCH + first[i]).astype(object), "last_day": (EPOCH + last[i]).astype(object),
+             "n_days": int(n[i]), "sales_days": s[4], "scale": float(scale[i]), "sigma": float(sigma[i]), "uses_weekly": bool(uses_weekly[i]),
+             "uses_yearly": bool(uses_yearly[i]), "uses_holidays": bool(uses_holidays[i]), "trend_coef": beta_g[i].tolist(),
+             "season_coef": beta_s[i].tolist()} for i, s in enumerate(series)]
+
+
+def fit_many(series: list[tuple], use_holidays: bool = True, min_sales_days: int = MIN_SALES_DAYS) -> list[dict]:
+    """Fit series ``(key, days, y, holiday, sales_days)``, their days ascending; parameter rows, or failure rows with a reason, in the same order.
 
     ``sales_days`` is the number of days on which the product actually sold;
     fewer than ``min_sales_days`` of them, or fewer than 5 series days, is a
     recorded failure.
     """
+    out, todo = [None] * len(series), []
+    for i, (key, days, _, _, sales_days) in enumerate(series):
+        n, few = len(days), sales_days < min_sales_days
+        if few or n < MIN_SERIES_DAYS:
+            first, last = ((EPOCH + days[k]).astype(object) if n else None for k in (0, -1))
+            reason = f"only {sales_days} days with sales (need {min_sales_days})" if few else f"only {n} series days (need {MIN_SERIES_DAYS})"
+            out[i] = _failed(key, reason, first, last, n, sales_days)
+        else:
+            todo.append(i)
+    # Series that are alike in length and time share most of their calendar and terms.
+    todo.sort(key=lambda i: (series[i][1][-1] - series[i][1][0] + 1 >= 730, series[i][1][0]))
+    for k in range(0, len(todo), TOGETHER):
+        part = todo[k:k + TOGETHER]
+        for i, row in zip(part, _fit_together([series[i] for i in part], use_holidays), strict=True):
+            out[i] = row
+    return out
+
+
+def fit_one(key, ds, y, holiday, sales_days: int, use_holidays: bool = True,
+            min_sales_days: int = MIN_SALES_DAYS) -> dict:
+    """Fit one series, see ``fit_many``; its days may come in any order."""
     order = np.argsort(np.asarray(ds, dtype="datetime64[D]"))
-    days = _days(ds)[order]
-    y = np.asarray(y, dtype=float)[order]
-    holiday = np.asarray(holiday, dtype=np.int64)[order]
-    n = len(days)
-    first = (EPOCH + days[0]).astype(object) if n else None
-    last = (EPOCH + days[-1]).astype(object) if n else None
-    if sales_days < min_sales_days:
-        return _failed(key, f"only {sales_days} days with sales (need {min_sales_days})", first, last, n,
-                       sales_days)
-    if n < MIN_SERIES_DAYS:
-        return _failed(key, f"only {n} series days (need {MIN_SERIES_DAYS})", first, last, n, sales_days)
-    span = max(int(days[-1] - days[0]), 1)
-    t = (days - days[0]) / span
-    a = trend_features(t)
-    x = season_features(days, holiday)
-    uses_weekly = span >= 14
-    uses_yearly = span + 1 >= 730  # days, both ends included
-    uses_hol = bool(use_holidays and (holiday >= 0).any())
-    active = np.concatenate([np.full(N_WEEKLY, uses_weekly), np.full(N_YEARLY, uses_yearly),
-                             np.full(len(HOLIDAY_NAMES), uses_hol)])
-    x = x * active[None, :]
-    scale = float(np.max(np.abs(y)))
-    beta_g = np.zeros(N_TREND)
-    beta_s = np.zeros(N_SEASON)
-    if scale > 0:
-        yn = y / scale
-        pen_g = np.concatenate([[1e-6, 1e-6], np.full(N_CHANGEPOINTS, CHANGEPOINT_PENALTY)])
-        pen_s = np.where(active, SEASONAL_PENALTY, 1.0)
-        for _ in range(ITERATIONS):
-            factor = 1.0 + x @ beta_s
-            beta_g = _ridge(a * factor[:, None], yn, pen_g)
-            g = a @ beta_g
-            previous = beta_s
-            beta_s = _ridge(x * g[:, None], yn - g, pen_s)
-            if np.max(np.abs(beta_s - previous)) < 1e-8:
-                break
-        fitted = (a @ beta_g) * (1.0 + x @ beta_s)
-        sigma = float(np.sqrt(np.mean((yn - fitted) ** 2)) * scale)
-    else:
-        sigma = 0.0
-    return {"codprod": key, "ok": True, "reason": None, "first_day": first, "last_day": last, "n_days": n,
-            "sales_days": sales_days, "scale": scale, "sigma": sigma, "uses_weekly": uses_weekly,
-            "uses_yearly": uses_yearly, "uses_holidays": uses_hol, "trend_coef": beta_g.tolist(),
-            "season_coef": beta_s.tolist()}
+    one = (key, _days(ds)[order], np.asarray(y, dtype=float)[order], np.asarray(holiday, dtype=np.int64)[order], sales_days)
+    return fit_many([one], use_holidays, min_sales_days)[0]
 
 
 def holiday_codes(days: np.ndarray, holidays: dict[int, int]) -> np.ndarray:
@@ -181,13 +261,11 @@ def fit_batches(holidays: dict[int, int], use_holidays: bool = True, min_sales_d
 
     def run(batches):
         for pdf in batches:
-            out = []
-            for key, start, y, sales_days in zip(pdf["codprod"], pdf["start"], pdf["y"], pdf["sales_days"]):
-                values = np.asarray(y, dtype=float)
-                days = _days([start])[0] + np.arange(len(values))
-                out.append(fit_one(int(key), EPOCH + days, values, holiday_codes(days, holidays), int(sales_days), use_holidays,
-                                   min_sales_days))
-            yield pd.DataFrame(out, columns=columns)
+            series = []
+            for key, start, y, sales_days in zip(pdf["codprod"], _days(pdf["start"]), pdf["y"], pdf["sales_days"]):
+                days = start + np.arange(len(y))
+                series.append((int(key), days, np.asarray(y, dtype=float), holiday_codes(days, holidays), int(sales_days)))
+            yield pd.DataFrame(fit_many(series, use_holidays, min_sales_days), columns=columns)
     return run
 
 
@@ -259,12 +337,13 @@ def backtest_batches(train_share: float):
     """
     def run(batches):
         for pdf in batches:
-            out = []
-            for key, start, y in zip(pdf["codprod"], pdf["start"], pdf["y"]):
-                values = np.asarray(y, dtype=float)
-                days, n = _days([start])[0] + np.arange(len(values)), int(len(values) * train_share)
-                no_holidays = np.full(len(values), -1)
-                model = fit_one(int(key), EPOCH + days[:n], values[:n], no_holidays[:n], n, use_holidays=False, min_sales_days=0)
-                out.append((int(key), n, len(values) - n, *accuracy(values[n:], predict_one(model, days[n:], no_holidays[n:])[0])))
+            out, series = [], []
+            for key, start, y in zip(pdf["codprod"], _days(pdf["start"]), pdf["y"]):
+                n = int(len(y) * train_share)
+                series.append((int(key), start + np.arange(n), np.asarray(y[:n], dtype=float), np.full(n, -1), n))
+            for model, y in zip(fit_many(series, use_holidays=False, min_sales_days=0), pdf["y"], strict=True):
+                n, actual = model["n_days"], np.asarray(y[model["n_days"]:], dtype=float)
+                days = _days([model["last_day"]])[0] + 1 + np.arange(len(actual))
+                out.append((model["codprod"], n, len(actual), *accuracy(actual, predict_one(model, days, np.full(len(actual), -1))[0])))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])
     return run

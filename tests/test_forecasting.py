@@ -189,3 +189,33 @@ def test_shortages_by_day(spark):
     arrivals = spark.createDataFrame([(1, days[3], 4), (3, days[0], 2)], "codprod long, ds date, quantity int")
     got = {r["codprod"]: tuple(r)[1:] for r in forecasting.shortages(demand, stock, arrivals).collect()}
     assert got == {1: (12.0, 7, 4, 2.0, days[2]), 2: (12.0, 100, 0, 0.0, None), 3: (12.0, 0, 2, 10.0, days[0])}
+
+
+def fitted_alone(days, y, holiday):
+    """The model's alternating ridge regressions written out for one series, feature by feature."""
+    from partsflow.operators import demand_model as dm
+    t, x = (days - days[0]) / (days[-1] - days[0]), dm.season_features(days, holiday)
+    x = x * np.repeat([len(days) >= 15, len(days) >= 730, (holiday >= 0).any()], [dm.N_WEEKLY, dm.N_YEARLY, len(dm.HOLIDAY_NAMES)])
+    a, target, season = dm.trend_features(t), y / np.abs(y).max(), np.zeros(dm.N_SEASON)
+    for _ in range(dm.ITERATIONS):
+        scaled = a * (1 + x @ season)[:, None]
+        trend = np.linalg.solve(scaled.T @ scaled + np.diag([1e-6, 1e-6] + [dm.CHANGEPOINT_PENALTY] * dm.N_CHANGEPOINTS), scaled.T @ target)
+        scaled = x * (a @ trend)[:, None]
+        season = np.linalg.solve(scaled.T @ scaled + dm.SEASONAL_PENALTY * np.eye(dm.N_SEASON), scaled.T @ (target - a @ trend))
+    return trend, season
+
+
+def test_series_fitted_together_equal_those_fitted_alone():
+    """Made-up series of different lengths and times share one calendar, but not their results."""
+    from partsflow.operators import demand_model as dm
+    rng, series = np.random.default_rng(3), []
+    for i, (first, n) in enumerate([(19000, 730), (19010, 730), (19300, 40), (19500, 9), (18000, 300), (19000, 100)]):
+        days = first + np.arange(n)
+        series.append((i, days, rng.poisson(3, n) + 1.0, np.where(days % 90 == 0, days // 90 % 13, -1), n))
+    series.append((9, np.arange(19000, 19030), np.zeros(30), np.full(30, -1), 30))
+    rows = dm.fit_many(series, min_sales_days=0)
+    assert [r["codprod"] for r in rows] == [s[0] for s in series] and all(r["ok"] for r in rows)
+    assert rows[-1]["sigma"] == 0 and not any(rows[-1]["trend_coef"] + rows[-1]["season_coef"])
+    for row, (_, days, y, holiday, _) in zip(rows[:-1], series, strict=False):
+        trend, season = fitted_alone(days, y, holiday)
+        assert np.allclose(row["trend_coef"], trend, atol=1e-7) and np.allclose(row["season_coef"], season, atol=1e-7)
