@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.llm import decontamination, jaccard_join, language_id, packing, quality_rules
-from partsflow.llm.texts import held_out, small_batches, table
-from partsflow.session import stage
+from partsflow.llm.texts import held_out, table
+from partsflow.session import small_batches, stage
 
 #: Documents whose language is less certain than this are rejected; in practice, a few words or none at all.
 LEAST_CONFIDENCE = 0.4

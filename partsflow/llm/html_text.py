@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.llm.texts import mix, shingles, small_batches, table, words
+from partsflow.llm.texts import mix, shingles, table, words
+from partsflow.session import small_batches
 
 #: Words of the shortest repeated run, and the share of a block's words that runs must cover to remove it.
 RUN, COVERED = 8, 0.8

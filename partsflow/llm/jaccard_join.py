@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.llm.components import components
-from partsflow.llm.texts import bitmap, distinct_sorted, flagged, mix, shingles, slices, small_batches, table, where_flagged, words
-from partsflow.session import stage
+from partsflow.llm.texts import bitmap, distinct_sorted, flagged, mix, shingles, slices, table, where_flagged, words
+from partsflow.session import small_batches, stage
 
 #: Shingles of a chunk; a call compares two chunks of a large cluster, or several small clusters of this size together.
 CHUNK = 1_000_000
