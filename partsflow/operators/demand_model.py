@@ -18,9 +18,9 @@ residual deviation and ``h`` the days past the end of the history.  Numbers
 are not those of any particular forecasting package.
 
 Each series is one product's daily history, at most a few hundred rows.  Spark
-spreads the products (``mapInPandas`` over one row of arrays per product), and
-a task fits ``TOGETHER`` of them at once on a common calendar: the products of
-seasonal terms are the same for all, so their sums are one matrix product.  The same feature map is used to
+spreads the products (``mapInPandas`` over one row per product with its days of
+sales), and a task fits ``TOGETHER`` of them at once on a common calendar: the
+products of seasonal terms are the same for all, so their sums are matrix products.  The same feature map is used to
 fit and to predict, so a saved parameter row reproduces the fit exactly.
 """
 
@@ -40,8 +40,8 @@ Z80 = 1.2815515655446004
 MIN_SERIES_DAYS = 5
 MIN_SALES_DAYS = 10
 MAX_PERIODS = 365
-#: Series fitted at once.
-TOGETHER = 64
+#: Series fitted at once.  Twice as many take longer: their arrays are so large that memory is returned and taken anew each time.
+TOGETHER = 32
 
 # Names of the holiday indicators, in feature order (8 fixed dates, then the Easter-based ones).
 HOLIDAY_NAMES = (
@@ -99,11 +99,25 @@ def _failed(key, reason: str, first, last, n: int, sales_days: int) -> dict:
             "uses_yearly": None, "uses_holidays": None, "trend_coef": None, "season_coef": None}
 
 
-# The slope and the hinges are all max(t - c, 0), so the product of two of them is a polynomial beyond the later knot c.
 _KNOTS = np.linspace(0.0, CHANGEPOINT_RANGE, N_CHANGEPOINTS + 1)
-_LATER = np.maximum.outer(np.arange(len(_KNOTS)), np.arange(len(_KNOTS)))
-_KNOT_SUMS, _KNOT_PRODUCTS = np.add.outer(_KNOTS, _KNOTS), np.multiply.outer(_KNOTS, _KNOTS)
-_TREND_PENALTY = np.concatenate([[1e-6, 1e-6], np.full(N_CHANGEPOINTS, CHANGEPOINT_PENALTY)])
+_TREND_PENALTY = np.diag(np.concatenate([[1e-6, 1e-6], np.full(N_CHANGEPOINTS, CHANGEPOINT_PENALTY)]))
+
+
+def _trend_lines() -> np.ndarray:
+    """Level and slope of each of ``trend_features`` between any two knots."""
+    out = np.zeros((2, len(_KNOTS), N_TREND))
+    out[0, :, 0] = 1.0
+    out[1, :, 1:] = np.tri(len(_KNOTS))
+    out[0, :, 1:] = -_KNOTS * out[1, :, 1:]
+    return out
+
+
+# Features are straight between knots, so sums of 1, t and t * t over each piece give the sums of all products of two features.
+_LEVELS, _SLOPES = _trend_lines()
+_TREND_TERMS = np.concatenate([_LEVELS, _SLOPES])
+_TREND_PRODUCTS = np.concatenate([
+    _LEVELS[:, :, None] * _LEVELS[:, None], _LEVELS[:, :, None] * _SLOPES[:, None] + _SLOPES[:, :, None] * _LEVELS[:, None],
+    _SLOPES[:, :, None] * _SLOPES[:, None]]).reshape(3 * len(_KNOTS), -1)
 
 
 class _Trends:
@@ -116,57 +130,95 @@ class _Trends:
         # A start may lie at the very end only if nothing follows, which a series' last day (t = 1) rules out.
         self.starts = np.cumsum(self.sizes) - self.sizes
 
-    def beyond(self, values: np.ndarray) -> np.ndarray:
-        """Sums of ``values`` beyond each knot."""
-        pieces = np.where(self.sizes > 0, np.add.reduceat(values.ravel(), self.starts), 0.0).reshape(len(values), -1)
-        return np.cumsum(pieces[:, ::-1], axis=1)[:, ::-1]
+    def by_piece(self, *values: np.ndarray) -> np.ndarray:
+        """Sums of each of ``values`` between knots, side by side."""
+        return np.concatenate([np.where(self.sizes > 0, np.add.reduceat(v.ravel(), self.starts), 0.0).reshape(len(v), -1) for v in values], axis=1)
 
     def fit(self, factor: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Ridge coefficients of ``trend_features`` times ``factor``."""
         square, product = factor * factor, factor * target
         first = square * self.t
-        ones, first, second = self.beyond(square), self.beyond(first), self.beyond(first * self.t)
-        target_ones, target_first = self.beyond(product), self.beyond(product * self.t)
-        lhs = np.empty((len(factor), N_TREND, N_TREND))
-        lhs[:, 0, 0] = ones[:, 0]
-        lhs[:, 0, 1:] = lhs[:, 1:, 0] = first - _KNOTS * ones
-        lhs[:, 1:, 1:] = second[:, _LATER] - _KNOT_SUMS * first[:, _LATER] + _KNOT_PRODUCTS * ones[:, _LATER]
-        lhs[:, range(N_TREND), range(N_TREND)] += _TREND_PENALTY
-        return np.linalg.solve(lhs, np.column_stack([target_ones[:, 0], target_first - _KNOTS * target_ones])[..., None])[..., 0]
+        lhs = (self.by_piece(square, first, first * self.t) @ _TREND_PRODUCTS).reshape(-1, N_TREND, N_TREND) + _TREND_PENALTY
+        return np.linalg.solve(lhs, (self.by_piece(product, product * self.t) @ _TREND_TERMS)[..., None])[..., 0]
 
     def at(self, beta: np.ndarray) -> np.ndarray:
         """The trends on all days."""
-        slope = np.cumsum(beta[:, 1:], axis=1)
-        level = beta[:, :1] - np.cumsum(beta[:, 1:] * _KNOTS, axis=1)
-        return level.ravel()[self.piece] + slope.ravel()[self.piece] * self.t
+        return (beta @ _LEVELS.T).ravel().take(self.piece) + (beta @ _SLOPES.T).ravel().take(self.piece) * self.t
+
+
+def _wave_products(order: int) -> np.ndarray:
+    """What makes products of two terms of ``fourier`` out of waves twice as fine: a constant, then sines, then cosines up to ``2 * order``."""
+    out = np.zeros((1 + 4 * order, 2 * order, 2 * order))
+    k = np.arange(order)
+    a, b = np.meshgrid(k, k, indexing="ij")
+    sines, apart, both = a + order, np.abs(a - b), a + b + 2
+    difference = np.where(apart, apart + 2 * order, 0)
+    out[difference, a, b] += 0.5  # sin a sin b
+    out[both + 2 * order, a, b] -= 0.5
+    out[difference, sines, b + order] += 0.5  # cos a cos b
+    out[both + 2 * order, sines, b + order] += 0.5
+    out[both, a, b + order] += 0.5  # sin a cos b; without a difference, its sine is 0
+    out[apart, a, b + order] += 0.5 * np.sign(a - b)
+    out[:, order:, :order] = out[:, :order, order:].transpose(0, 2, 1)
+    return out.reshape(len(out), -1)
+
+
+_YEARLY_PRODUCTS = _wave_products(YEARLY_ORDER)
 
 
 class _Seasons:
-    """Seasonal terms on common ``days`` with their ``holiday`` indices; ``active`` flags the terms of each series."""
+    """Seasonal terms on common ``days``, whole weeks, with their ``holiday`` indices; ``active`` flags the terms of each series.
+
+    Weekly terms are the same on each weekday, and products of yearly waves are waves, too.  So sums by weekday over a few waves
+    give the sums of all products.
+    """
 
     def __init__(self, days: np.ndarray, holiday: np.ndarray, active: np.ndarray):
         self.used = np.flatnonzero(active.any(0))
         self.terms = np.ascontiguousarray(season_features(days, holiday)[:, self.used].T)
         self.waves = int((self.used < N_WEEKLY + N_YEARLY).sum())
+        self.active = active[:, self.used].astype(float)
+        self.penalty = np.where(self.active > 0, SEASONAL_PENALTY, 1.0)
+        order = 2 * YEARLY_ORDER if self.waves > N_WEEKLY else 0
+        fine = np.column_stack([np.ones(len(days)), fourier(days, 365.25, order)])
+        self.fine = np.ascontiguousarray(fine.reshape(-1, 7, fine.shape[1]).transpose(1, 0, 2))
+        self.weekly = fourier(days[:7], 7.0, WEEKLY_ORDER)
+        self.weekly_products = (self.weekly[:, :, None] * self.weekly[:, None, :]).reshape(7, -1)
         self.rows = np.flatnonzero(holiday >= 0) if self.waves < len(self.used) else np.zeros(0, np.int64)
-        self.active, self.upper = active[:, self.used].astype(float), np.triu_indices(self.waves)
-        waves, marks = self.terms[:self.waves], self.terms[self.waves:, self.rows]
-        self.products = (waves[self.upper[0]] * waves[self.upper[1]]).T
-        self.marked = (self.terms[:, None, self.rows] * marks[None]).reshape(len(self.terms) * len(marks), len(self.rows)).T
+        self.marks = self.terms[self.waves:, self.rows].T
+        self.marked = (self.terms[:self.waves, self.rows].T[:, :, None] * self.marks[:, None, :]).reshape(len(self.rows), self.waves * self.marks.shape[1])
+
+    def products(self, square: np.ndarray) -> np.ndarray:
+        """Sums of ``square`` times the products of any two waves."""
+        n, w = len(square), self.waves
+        out = np.empty((n, w, w))
+        if w:
+            sums = np.matmul(np.ascontiguousarray(square.reshape(n, -1, 7).transpose(2, 0, 1)), self.fine).transpose(1, 0, 2)
+            out[:, :N_WEEKLY, :N_WEEKLY] = (sums[:, :, 0] @ self.weekly_products).reshape(n, N_WEEKLY, N_WEEKLY)
+        if w > N_WEEKLY:
+            first = np.append(np.arange(1, YEARLY_ORDER + 1), np.arange(1, YEARLY_ORDER + 1) + 2 * YEARLY_ORDER)
+            out[:, :N_WEEKLY, N_WEEKLY:] = self.weekly.T @ sums[:, :, first]
+            out[:, N_WEEKLY:, :N_WEEKLY] = out[:, :N_WEEKLY, N_WEEKLY:].transpose(0, 2, 1)
+            out[:, N_WEEKLY:, N_WEEKLY:] = (sums.sum(1) @ _YEARLY_PRODUCTS).reshape(n, N_YEARLY, N_YEARLY)
+        return out
 
     def fit(self, trend: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Ridge coefficients of ``season_features`` times ``trend``; those of terms that a series doesn't have are 0."""
-        n, k, w = len(trend), len(self.used), self.waves
+        n, w = len(trend), self.waves
         beta = np.zeros((n, N_SEASON))
-        if k:
-            square, lhs = trend * trend, np.empty((n, k, k))
-            lhs[:, self.upper[0], self.upper[1]] = lhs[:, self.upper[1], self.upper[0]] = square @ self.products
-            # Only holidays have these terms, so their products need no whole series.
-            lhs[:, :, w:] = (square[:, self.rows] @ self.marked).reshape(n, k, k - w)
-            lhs[:, w:, :w] = lhs[:, :w, w:].transpose(0, 2, 1)
-            lhs *= self.active[:, :, None] * self.active[:, None, :]
-            lhs[:, range(k), range(k)] += np.where(self.active > 0, SEASONAL_PENALTY, 1.0)
-            beta[:, self.used] = np.linalg.solve(lhs, ((trend * target) @ self.terms.T * self.active)[..., None])[..., 0]
+        if len(self.used):
+            square, rhs = trend * trend, (trend * target) @ self.terms.T * self.active
+            waves, holidays = self.active[:, :w], self.active[:, w:]
+            lhs = self.products(square) * (waves[:, :, None] * waves[:, None, :])
+            lhs[:, range(w), range(w)] += self.penalty[:, :w]
+            # A day is one holiday at most, so their effects follow from the waves' one by one.
+            marked = square[:, self.rows]
+            shared = (marked @ self.marked).reshape(n, w, -1) * (waves[:, :, None] * holidays[:, None, :])
+            own = marked @ self.marks * holidays + self.penalty[:, w:]
+            part = shared / own[:, None, :]
+            first = np.linalg.solve(lhs - part @ shared.transpose(0, 2, 1), rhs[:, :w, None] - part @ rhs[:, w:, None])
+            beta[:, self.used[:w]] = first[..., 0]
+            beta[:, self.used[w:]] = (rhs[:, w:] - (shared.transpose(0, 2, 1) @ first)[..., 0]) / own
         return beta
 
     def at(self, beta: np.ndarray) -> np.ndarray:
@@ -178,7 +230,8 @@ def _fit_together(series: list[tuple], use_holidays: bool) -> list[dict]:
     """Parameter rows of ``(key, days, y, holiday, sales_days)``, all with enough days."""
     n = np.array([len(s[1]) for s in series])
     first, last = np.array([s[1][0] for s in series]), np.array([s[1][-1] for s in series])
-    days, span = np.arange(first.min(), last.max() + 1), np.maximum(last - first, 1)
+    weeks, span = (last.max() - first.min()) // 7 + 1, np.maximum(last - first, 1)
+    days = first.min() + np.arange(7 * weeks)
     y, present, holiday = np.zeros((len(series), len(days))), np.zeros((len(series), len(days))), np.full(len(days), -1)
     for i, (_, own, values, codes, _) in enumerate(series):
         y[i, own - days[0]], present[i, own - days[0]], holiday[own - days[0]] = values, 1.0, codes
@@ -251,44 +304,60 @@ def holiday_codes(days: np.ndarray, holidays: dict[int, int]) -> np.ndarray:
     return codes[days - first]
 
 
+def filled(rows: pd.DataFrame) -> list[np.ndarray]:
+    """Daily values of each row: ``y`` on the days ``i``, the last one included, and ``unsold`` in between."""
+    out = []
+    for i, y, unsold in zip(rows["i"], rows["y"], rows["unsold"]):
+        values = np.full(i[-1] + 1 if len(i) else 0, unsold, dtype=float)
+        values[i] = y
+        out.append(values)
+    return out
+
+
 def fit_batches(holidays: dict[int, int], use_holidays: bool = True, min_sales_days: int = MIN_SALES_DAYS):
-    """``mapInPandas`` function: per-product rows ``(codprod, start, y, sales_days)`` to model rows.
+    """``mapInPandas`` function: per-product rows ``(codprod, start, i, y, unsold, sales_days)`` to model rows.
 
-    ``y`` holds one value per day from ``start``; ``holidays`` maps day numbers
+    See ``filled``; day 0 is ``start``.  ``holidays`` maps day numbers
     (days since 1970-01-01) to holiday indices for the years concerned.
     """
     columns = [f.split()[0] for f in MODEL_SCHEMA.split(", ")]
 
     def run(batches):
         for pdf in batches:
+            values = filled(pdf)
+            starts = np.where([len(y) > 0 for y in values], _days(pdf["start"]), 0)  # without a dated sale there is no start
+            calendar = starts.min() + np.arange((starts + [len(y) for y in values]).max() - starts.min())
+            codes = holiday_codes(calendar, holidays)
             series = []
-            for key, start, y, sales_days in zip(pdf["codprod"], _days(pdf["start"]), pdf["y"], pdf["sales_days"]):
-                days = start + np.arange(len(y))
-                series.append((int(key), days, np.asarray(y, dtype=float), holiday_codes(days, holidays), int(sales_days)))
+            for key, first, y, sales_days in zip(pdf["codprod"], starts - starts.min(), values, pdf["sales_days"]):
+                own = slice(first, first + len(y))
+                series.append((int(key), calendar[own], y, codes[own], int(sales_days)))
             yield pd.DataFrame(fit_many(series, use_holidays, min_sales_days), columns=columns)
     return run
 
 
+def predict_many(models: pd.DataFrame, which: np.ndarray, days: np.ndarray, holiday: np.ndarray):
+    """``(yhat, lower, upper, weekly)`` at absolute ``days``, each by the fitted model in row ``which``."""
+    first, last = _days(models["first_day"]), _days(models["last_day"])
+    t = (days - first[which]) / np.maximum(last - first, 1)[which]
+    flags = models[["uses_weekly", "uses_yearly", "uses_holidays"]].to_numpy(bool)
+    effects = np.stack(models["season_coef"]) * np.repeat(flags, [N_WEEKLY, N_YEARLY, len(HOLIDAY_NAMES)], axis=1)
+    beta = np.stack(models["trend_coef"])
+    # Many models share their days, whose seasonal terms are worked out once.
+    _, at, place = np.unique(days, return_index=True, return_inverse=True)
+    season, effects = season_features(days[at], np.asarray(holiday)[at])[place], effects[which]
+    piece = np.searchsorted(_KNOTS[1:], t)
+    trend = (beta @ _LEVELS.T)[which, piece] + (beta @ _SLOPES.T)[which, piece] * t
+    yhat = models["scale"].to_numpy(float)[which] * trend * (1.0 + np.einsum("ij,ij->i", season, effects))
+    weekly = np.einsum("ij,ij->i", season[:, :N_WEEKLY], effects[:, :N_WEEKLY])
+    past = np.maximum(days - last[which], 0) / np.maximum(models["n_days"].to_numpy(np.int64), 1)[which]
+    width = Z80 * models["sigma"].to_numpy(float)[which] * np.sqrt(1.0 + past)
+    return yhat, yhat - width, yhat + width, weekly
+
+
 def predict_one(model, days: np.ndarray, holiday: np.ndarray):
     """``(yhat, lower, upper, weekly)`` of a fitted model at absolute ``days``."""
-    first = _days([model["first_day"]])[0]
-    last = _days([model["last_day"]])[0]
-    span = max(int(last - first), 1)
-    t = (days - first) / span
-    beta_g = np.asarray(model["trend_coef"], dtype=float)
-    beta_s = np.asarray(model["season_coef"], dtype=float)
-    x = season_features(days, holiday)
-    active = np.concatenate([np.full(N_WEEKLY, bool(model["uses_weekly"])),
-                             np.full(N_YEARLY, bool(model["uses_yearly"])),
-                             np.full(len(HOLIDAY_NAMES), bool(model["uses_holidays"]))])
-    x = x * active[None, :]
-    g = trend_features(t) @ beta_g
-    yhat = model["scale"] * g * (1.0 + x @ beta_s)
-    weekly = x[:, :N_WEEKLY] @ beta_s[:N_WEEKLY]
-    n = max(int(model["n_days"]), 1)
-    h = np.maximum(days - last, 0)
-    width = Z80 * float(model["sigma"]) * np.sqrt(1.0 + h / n)
-    return yhat, yhat - width, yhat + width, weekly
+    return predict_many(pd.DataFrame([model]), np.zeros(len(days), np.int64), days, holiday)
 
 
 def forecast_batches(holidays: dict[int, int]):
@@ -299,22 +368,15 @@ def forecast_batches(holidays: dict[int, int]):
     """
     def run(batches):
         for pdf in batches:
-            keys, all_days, parts = [], [], []
-            for model in pdf.to_dict("records"):
-                horizon = int(model["horizon"])
-                if not model["ok"] or horizon <= 0:
-                    continue
-                last = _days([model["last_day"]])[0]
-                days = last + np.arange(1, horizon + 1)
-                keys.append(np.full(horizon, model["codprod"], dtype=np.int64))
-                all_days.append(days)
-                parts.append(predict_one(model, days, holiday_codes(days, holidays)))
-            if parts:
-                # One frame per batch: columns are joined as arrays, not as one small frame per model.
-                yhat, lo, hi, weekly = (np.concatenate([p[i] for p in parts]) for i in range(4))
+            todo = pdf[pdf["ok"].astype(bool) & (pdf["horizon"] > 0)]
+            for k in range(0, len(todo), TOGETHER):
+                models = todo.iloc[k:k + TOGETHER]
+                horizon = models["horizon"].to_numpy(np.int64)
+                which = np.repeat(np.arange(len(models)), horizon)
+                days = _days(models["last_day"])[which] + np.arange(len(which)) - np.repeat(np.cumsum(horizon) - horizon, horizon) + 1
+                yhat, lo, hi, weekly = predict_many(models, which, days, holiday_codes(days, holidays))
                 yield pd.DataFrame({
-                    "codprod": np.concatenate(keys),
-                    "ds": (EPOCH + np.concatenate(all_days)).astype("datetime64[D]").astype(object),
+                    "codprod": models["codprod"].to_numpy()[which], "ds": (EPOCH + days).astype(object),
                     "yhat": yhat, "yhat_lower": lo, "yhat_upper": hi, "weekly": weekly})
     return run
 
@@ -331,18 +393,18 @@ def accuracy(actual: np.ndarray, predicted: np.ndarray) -> tuple[float, float, f
 
 
 def backtest_batches(train_share: float):
-    """``mapInPandas`` function: product rows ``(codprod, start, y)`` to errors on the days after the first ``train_share``.
+    """``mapInPandas`` function: product rows ``(codprod, start, i, y, unsold)`` to errors on the days after the first ``train_share``.
 
     The model is fitted without holiday effects on the first part, and its forecast meets the rest where the series lies.
     """
     def run(batches):
         for pdf in batches:
-            out, series = [], []
-            for key, start, y in zip(pdf["codprod"], _days(pdf["start"]), pdf["y"]):
+            out, series, values = [], [], filled(pdf)
+            for key, start, y in zip(pdf["codprod"], _days(pdf["start"]), values):
                 n = int(len(y) * train_share)
-                series.append((int(key), start + np.arange(n), np.asarray(y[:n], dtype=float), np.full(n, -1), n))
-            for model, y in zip(fit_many(series, use_holidays=False, min_sales_days=0), pdf["y"], strict=True):
-                n, actual = model["n_days"], np.asarray(y[model["n_days"]:], dtype=float)
+                series.append((int(key), start + np.arange(n), y[:n], np.full(n, -1), n))
+            for model, y in zip(fit_many(series, use_holidays=False, min_sales_days=0), values, strict=True):
+                n, actual = model["n_days"], y[model["n_days"]:]
                 days = _days([model["last_day"]])[0] + 1 + np.arange(len(actual))
                 out.append((model["codprod"], n, len(actual), *accuracy(actual, predict_one(model, days, np.full(len(actual), -1))[0])))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])

@@ -8,7 +8,7 @@ map-side partial aggregation; a product holding a large share of all lines
 therefore costs no more than any other after that first step.
 
 Models are fitted per product in Python workers (``mapInPandas`` over one row
-of arrays per product, at most 730 days each), written as a parameter table
+per product with its days of sales, at most 730), written as a parameter table
 (which also cuts the lineage before prediction), and turned into forecasts
 with ``mapInPandas`` over the model rows.
 """
@@ -32,12 +32,14 @@ from partsflow.operators.timeseries import iso_weekday
 from partsflow.operators.ranking import top_n
 from partsflow.operators.totals import with_totals
 from partsflow.operators.versions import latest_version
-from partsflow.plans.common import CURRENT_DOCUMENTS_CTE, load_sales_documents, load_sales_lines
+from partsflow.plans.common import CURRENT_DOCUMENTS_CTE, load_sales_lines
 from partsflow.plans.purchasing import open_order_lines
 from partsflow.session import work_folder
 from partsflow.sources.tables import read_table
 
 MAX_DAYS = 730
+# Columns of ``sold_days`` that the series are filled from.
+SOLD = ("codprod", "start", "sold.i AS i", "sold.y AS y", "unsold.y AS unsold")
 AS_OF = dt.date(2026, 2, 1)
 
 
@@ -48,19 +50,17 @@ def daily_quantities(spark: SparkSession, root: str, until: dt.date | None = Non
                  .agg(F.sum("qtdneg").cast("double").alias("raw")))
 
 
-def product_series(spark: SparkSession, root: str, max_days: int = MAX_DAYS, z: float = 3.0,
-                   products: list[int] | None = None, until: dt.date | None = None) -> DataFrame:
-    """One row per product: its kept days as arrays, from sales before ``until`` if set.
+def sold_days(spark: SparkSession, root: str, max_days: int = MAX_DAYS, z: float = 3.0,
+              products: list[int] | None = None, until: dt.date | None = None) -> DataFrame:
+    """One row per product: its kept days with sales as arrays, from sales before ``until`` if set.
 
-    Columns: ``codprod``, ``start`` (first kept day), ``y`` (filled, outliers
-    replaced), ``replaced`` and ``observed`` (per-day flags) and ``sales_days``
-    (days with a sales line over the whole filled span).
+    Columns: ``codprod``, ``start`` (first kept day), ``sold`` (``i``, days after ``start``, ascending; ``y``, with outliers
+    replaced; the flag ``replaced``), ``unsold`` (``y`` and ``replaced`` of every day in between) and ``sales_days`` (days
+    with a sales line over the whole span).  The last day is always one with sales.
 
     Everything is computed in one aggregation of the ``(product, day)`` table:
-    mean and sample deviation from sums, the median from the sorted observed
-    values plus the number of unobserved (zero) days, and the filled arrays
-    from a day-to-quantity map.  Arrays hold one entry per calendar day of the
-    product's span, so their size is bounded by the time range, not by volume.
+    mean and sample deviation from sums, and the median from the sorted observed
+    values plus the number of unobserved (zero) days.
     """
     raw = daily_quantities(spark, root, until)
     if products is not None:
@@ -94,27 +94,39 @@ def product_series(spark: SparkSession, root: str, max_days: int = MAX_DAYS, z:
         # The kept entries as day offsets from ``start`` (ascending) and their quantities.
         F.transform(F.filter("entries", lambda e: e["ds"] >= start),
                     lambda e: F.struct(F.datediff(e["ds"], start).alias("i"), e["raw"].alias("v"))).alias("_kept"))
-    # Densify in one pass: each kept entry is preceded by the zero days since the previous one.
+
+    def outlier(v):
+        return F.col("_std").isNotNull() & (F.col("_std") != 0) & (F.abs(v - F.col("_mean")) / F.col("_std") > z)
+
+    def day(v):
+        return [F.when(outlier(v), F.col("_median")).otherwise(v).alias("y"), outlier(v).alias("replaced")]
+
+    return stats.select(
+        "codprod", "start", F.transform("_kept", lambda e: F.struct(e["i"].alias("i"), *day(e["v"]))).alias("sold"),
+        F.struct(*day(F.lit(0.0))).alias("unsold"), F.col("sales_days").cast("int").alias("sales_days"))
+
+
+def product_series(spark: SparkSession, root: str, max_days: int = MAX_DAYS, z: float = 3.0) -> DataFrame:
+    """One row per product: its kept days as arrays.
+
+    Columns: ``codprod``, ``start`` (first kept day), ``y`` (filled, outliers
+    replaced), ``replaced`` and ``observed`` (per-day flags) and ``sales_days``
+    (days with a sales line over the whole filled span).  Arrays hold one entry
+    per calendar day of the product's span, so their size is bounded by the
+    time range, not by volume.
+    """
+    # Densify in one pass: each day with sales is preceded by the days since the previous one.
     # (A lookup per calendar day would scan the product's entries for every day.)
-    previous = F.concat(F.array(F.lit(-1)), F.slice(F.col("_kept.i"), 1, F.greatest(F.size("_kept") - 1, F.lit(0))))
+    previous = F.concat(F.array(F.lit(-1)), F.slice(F.col("sold.i"), 1, F.greatest(F.size("sold") - 1, F.lit(0))))
 
     def dense(gap_value, value):
-        return F.flatten(F.zip_with("_kept", previous, lambda e, p: F.concat(
+        return F.flatten(F.zip_with("sold", previous, lambda e, p: F.concat(
             F.array_repeat(gap_value, e["i"] - p - 1), F.array(value(e)))))
 
-    filled = stats.select("codprod", "start", "sales_days", "_mean", "_std", "_median",
-                          dense(F.lit(0.0), lambda e: e["v"]).alias("_raw"),
-                          dense(F.lit(False), lambda e: F.lit(True)).alias("observed"))
-
-    def outlier(v):
-        return F.col("_std").isNotNull() & (F.col("_std") != 0) & (F.abs(v - F.col("_mean")) / F.col("_std") > z)
-
-    return filled.select(
-        "codprod", "start",
-        F.transform("_raw", lambda v: F.when(outlier(v), F.col("_median")).otherwise(v)).alias("y"),
-        F.transform("_raw", lambda v: outlier(v)).alias("replaced"),
-        "observed",
-        F.col("sales_days").cast("int").alias("sales_days"))
+    return sold_days(spark, root, max_days, z).select(
+        "codprod", "start", dense(F.col("unsold.y"), lambda e: e["y"]).alias("y"),
+        dense(F.col("unsold.replaced"), lambda e: e["replaced"]).alias("replaced"),
+        dense(F.lit(False), lambda e: F.lit(True)).alias("observed"), "sales_days")
 
 
 def explode_series(rows: DataFrame) -> DataFrame:
@@ -209,9 +221,9 @@ SELECT * FROM (
 
 # --- model fitting and forecasting ---------------------------------------------------------------
 
-def _sales_years(spark: SparkSession, root: str) -> tuple[int, int]:
-    """First and last year of sales documents (one small aggregate over a single column)."""
-    row = load_sales_documents(spark, root).agg(F.min("dtneg").alias("lo"), F.max("dtneg").alias("hi")).first()
+def _document_years(spark: SparkSession, root: str) -> tuple[int, int]:
+    """First and last year of all documents (one small aggregate over a single column), so every sale lies between them."""
+    row = read_table(spark, root, "doc_header").agg(F.min("dtneg").alias("lo"), F.max("dtneg").alias("hi")).first()
     if row is None or row["lo"] is None:
         today = dt.date(1970, 1, 1)
         return today.year, today.year
@@ -231,13 +243,14 @@ def holiday_days(spark: SparkSession, start_year: int, end_year: int) -> dict[in
 
 def fit_demand_models(spark: SparkSession, rows: DataFrame, holidays: dict[int, int], use_holidays: bool = True,
                       min_sales_days: int = MIN_SALES_DAYS) -> DataFrame:
-    """One parameter row per product row ``(codprod, start, y, sales_days)``; failed fits carry a reason.
+    """One parameter row per product row of ``sold_days``; failed fits carry a reason.
 
     The rows are spread over several tasks per core before the Python stage, so
     adaptive partition coalescing (which sees only a few bytes per product)
-    cannot squeeze the numerical work onto a handful of tasks.
+    cannot squeeze the numerical work onto a handful of tasks.  Days without
+    sales are filled in there.
     """
-    return (rows.select("codprod", "start", "y", "sales_days")
+    return (rows.selectExpr(*SOLD, "sales_days")
                 .repartition(max(8, 4 * spark.sparkContext.defaultParallelism), "codprod")
                 .mapInPandas(fit_batches(holidays, use_holidays, min_sales_days), MODEL_SCHEMA))
 
@@ -264,12 +277,12 @@ def checked_periods(periods: int) -> int:
 
 
 def sales_holidays(spark: SparkSession, root: str) -> dict[int, int]:
-    """Holidays from the first sales year to two years after the last.
+    """Holidays from the first year with documents to two years after the last.
 
     That covers every series day and every forecast day (at most a year past a
     series' end), so one small calendar serves both fitting and prediction.
     """
-    lo, hi = _sales_years(spark, root)
+    lo, hi = _document_years(spark, root)
     return holiday_days(spark, lo, hi + 2)
 
 
@@ -296,7 +309,7 @@ def demand_models(spark: SparkSession, root: str, models_path: str | None = None
                   use_holidays: bool = True, holidays: dict[int, int] | None = None, until: dt.date | None = None) -> DataFrame:
     """Fit every product's series, of sales before ``until`` if set, and save the parameter table (failures with a reason)."""
     holidays = sales_holidays(spark, root) if holidays is None else holidays
-    fitted = fit_demand_models(spark, product_series(spark, root, until=until), holidays, use_holidays)
+    fitted = fit_demand_models(spark, sold_days(spark, root, until=until), holidays, use_holidays)
     return save_models(spark, fitted, models_path)
 
 
@@ -459,7 +472,7 @@ FROM m"""
 
 def forecast_backtest(spark: SparkSession, root: str, min_days: int = 30, train_share: float = 0.8) -> DataFrame:
     """Refit on the first ``int(0.8 n)`` series days (no holiday effects) and score the held-out rest, product by product."""
-    rows = product_series(spark, root).filter(F.size("y") >= min_days).select("codprod", "start", "y")
+    rows = sold_days(spark, root).filter(F.element_at("sold.i", -1) + 1 >= min_days).selectExpr(*SOLD)
     scored = rows.mapInPandas(backtest_batches(train_share), BACKTEST_SCHEMA)
     return scored.withColumns({c: F.bround(c, 4) for c in ("mape", "mae", "rmse", "r2")})
 
@@ -475,7 +488,7 @@ def category_forecast_portfolio(spark: SparkSession, root: str, group: str = "FR
             sold.orderBy(F.col("quantity").desc(), F.col("codprod").asc()).limit(top).select("codprod").collect()]
     chosen = spark.createDataFrame([(k,) for k in keys], "codprod bigint")
     holidays = sales_holidays(spark, root)
-    series = product_series(spark, root, products=keys)
+    series = sold_days(spark, root, products=keys)
     models = save_models(spark, fit_demand_models(spark, series, holidays), models_path)
     periods = checked_periods(periods)
     totals = forecast_from_models(spark, models, periods, holidays).groupBy("codprod").agg(F.sum("yhat").alias("_total"))
@@ -505,7 +518,7 @@ def refresh_model_registry(spark: SparkSession, root: str, registry: str, force:
     training time, and whether it was trained in this refresh or reused.
     """
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    series = product_series(spark, root)
+    series = sold_days(spark, root)
     existing = _read_registry(spark, registry)
     if existing is not None and not force:
         series = series.join(existing.filter("ok").select("codprod").distinct(), "codprod", "left_anti")

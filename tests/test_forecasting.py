@@ -219,3 +219,39 @@ def test_series_fitted_together_equal_those_fitted_alone():
     for row, (_, days, y, holiday, _) in zip(rows[:-1], series, strict=False):
         trend, season = fitted_alone(days, y, holiday)
         assert np.allclose(row["trend_coef"], trend, atol=1e-7) and np.allclose(row["season_coef"], season, atol=1e-7)
+
+
+def test_models_get_days_with_sales_only_and_fill_in_the_same_series(spark, small):
+    from partsflow.operators.demand_model import filled
+    rows = forecasting.sold_days(spark, small).selectExpr(*forecasting.SOLD).toPandas()
+    series = {r["codprod"]: r for r in forecasting.product_series(spark, small).collect()}
+    assert len(rows) == len(series)
+    for key, start, days, y in zip(rows["codprod"], rows["start"], rows["i"], filled(rows), strict=True):
+        assert start == series[key]["start"] and y.tolist() == series[key]["y"]
+        assert days.tolist() == [i for i, seen in enumerate(series[key]["observed"]) if seen]
+
+
+def test_sums_by_weekday_give_the_products_of_all_waves():
+    from partsflow.operators import demand_model as dm
+    days, square = 19000 + np.arange(112), np.random.default_rng(1).random((3, 112))
+    seasons = dm._Seasons(days, np.full(112, -1), np.tile(np.arange(dm.N_SEASON) < dm.N_WEEKLY + dm.N_YEARLY, (3, 1)))
+    waves = dm.season_features(days, np.full(112, -1))[:, :dm.N_WEEKLY + dm.N_YEARLY]
+    assert np.allclose(seasons.products(square), np.einsum("nd,di,dj->nij", square, waves, waves), atol=1e-9)
+
+
+def test_models_predicted_together_equal_those_predicted_alone():
+    """Made-up series; one is forecast for no day, one has no model."""
+    import pandas as pd
+    from partsflow.operators import demand_model as dm
+    rng = np.random.default_rng(4)
+    series = [(i, 19000 + 40 * i + np.arange(n), rng.poisson(3, n) + 1.0, np.full(n, -1), n) for i, n in enumerate([730, 60, 9, 12, 20])]
+    models = pd.DataFrame(dm.fit_many(series)).assign(horizon=[30, 7, 5, 0, 1])
+    holidays = {19000 + 730 + 3: 2}
+    got = pd.concat(dm.forecast_batches(holidays)([models])).groupby("codprod")
+    assert set(got.groups) == {0, 1, 4}
+    for key, rows in got:
+        days = series[key][1][-1] + 1 + np.arange(models["horizon"][key])
+        assert [(d - dt.date(1970, 1, 1)).days for d in rows["ds"]] == days.tolist()
+        trend = dm.trend_features((days - series[key][1][0]) / (len(series[key][1]) - 1)) @ models["trend_coef"][key]
+        season = dm.season_features(days, np.full(len(days), -1)) @ models["season_coef"][key]  # no holiday was learnt
+        assert np.allclose(rows["yhat"], models["scale"][key] * trend * (1 + season))
