@@ -5,9 +5,9 @@ part of the article; what ``article`` or ``main`` encloses is.  For text that ma
 concatenated as one stream of words, and its suffixes are sorted by their first ``RUN`` words.  Neighbours that agree but
 stem from distinct pages show what the site repeats; open blocks that such runs cover are boilerplate.
 
-Large hosts are sorted in parts.  What two parts have in common is found by fingerprints: the hash of every block, and of
-the runs that winnowing selects (Schleimer et al., 2003), one in each ``WINDOW`` neighbouring runs at least, the same ones
-wherever a passage stands.
+Large hosts are sorted in parts, and the parts are told which of their runs stand in others, so a host's size changes no
+result.  Winnowing (Schleimer et al., 2003) keeps that exchange small: it selects sequences of ``ANCHOR`` words, one in every
+run at least, the same ones wherever the run stands.  Only runs whose own one is found in several parts are compared.
 """
 
 from __future__ import annotations
@@ -22,13 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.llm.texts import mix, shingles, table, words
+from partsflow.llm.texts import BITS, bitmap, flagged, mix, shingles, table, words
 from partsflow.session import small_batches
 
 #: Words of the shortest repeated run, and the share of a block's words that runs must cover to remove it.
 RUN, COVERED = 8, 0.8
-#: Neighbouring runs of which one is compared with other parts of the host.
+#: Words of the sequences that tell which runs may stand in several parts of a host, and how many of them a run has.
+ANCHOR = 4
+RUN_ANCHORS = RUN - ANCHOR + 1
+#: Neighbours of which winnowing selects one unless told otherwise.
 WINDOW = 48
+#: Groups, by the high bits of their hash, that the selected sequences are counted in.
+SLOT_BITS = 10
 #: Pages whose suffixes are sorted together; larger hosts are split by a hash of the page, and the parts compared.
 HOST_PAGES, CALL_PAGES = 500, 500
 #: Pages are counted per group of hosts, not per host, so that the counts have a fixed size.
@@ -110,18 +115,11 @@ def blocks(page: str) -> tuple[list[str], bool]:
     return (article, True) if article else (body, False)
 
 
-def run_words(starts: np.ndarray, n: int, page: np.ndarray | None = None) -> np.ndarray:
-    """Flags of ``n`` words: those inside the runs that begin at ``starts``.
-
-    With the ``page`` of each run, also those between two runs of a page that are at most ``WINDOW`` words apart.
-    """
-    ends = starts + RUN
-    if page is not None and len(starts):
-        near = (np.diff(starts) <= WINDOW) & (np.diff(page) == 0)
-        ends = np.append(np.where(near, starts[1:] + RUN, ends[:-1]), ends[-1])
+def run_words(starts: np.ndarray, n: int) -> np.ndarray:
+    """Flags of ``n`` words: those inside the runs that begin at ``starts``."""
     marks = np.zeros(n + 1, np.int64)
     np.add.at(marks, starts, 1)
-    np.add.at(marks, ends, -1)
+    np.add.at(marks, starts + RUN, -1)
     return np.cumsum(marks)[:n] > 0
 
 
@@ -133,23 +131,32 @@ def page_runs(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return runs[whole], (np.arange(len(runs)) - offsets[page] + counts[page])[whole], page[whole]
 
 
-def winnowed(runs: np.ndarray, page: np.ndarray) -> np.ndarray:
-    """Positions of the runs that are the least of ``WINDOW`` neighbours on their page; all of them on shorter pages."""
+def winnowed(runs: np.ndarray, page: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    """Positions of the runs that are the least of ``window`` neighbours on their page; all of them on shorter pages."""
     if not len(runs):
         return np.zeros(0, np.int64)
-    short = np.bincount(page)[page] < WINDOW
-    if len(runs) < WINDOW:
+    short = np.bincount(page)[page] < window
+    if len(runs) < window:
         return np.flatnonzero(short)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
+    windows = np.lib.stride_tricks.sliding_window_view(runs, window)
     least = windows.argmin(1) + np.arange(len(windows))
-    return np.union1d(np.flatnonzero(short), least[page[:len(windows)] == page[WINDOW - 1:]])
+    return np.union1d(np.flatnonzero(short), least[page[:len(windows)] == page[window - 1:]])
+
+
+def packed(blocks: list[str]) -> bytes:
+    """A page's blocks, which have no line feeds, compressed: most of what is shuffled is text."""
+    return pa.compress("\n".join(blocks).encode(), "zstd", asbytes=True)
 
 
-def block_prints(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Hash of the words of each block, in order."""
-    place = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
-    total = np.append(np.uint64(0), np.cumsum(mix(hashes + mix(place)), dtype=np.uint64))
-    return mix(total[offsets[1:]] - total[offsets[:-1]] + np.diff(offsets).astype(np.uint64))
+def unpacked(page: bytes) -> list[str]:
+    """The blocks of a ``packed`` page."""
+    text = pa.CompressedInputStream(pa.BufferReader(page), "zstd").read().decode()
+    return text.split("\n") if text else []
+
+
+def site_keys(hashes: np.ndarray, site: np.ndarray) -> np.ndarray:
+    """Hashes that are the same on one host only."""
+    return mix(hashes + mix(site.view(np.uint64)))
 
 
 def repeated(hashes: np.ndarray, page: np.ndarray) -> np.ndarray:
@@ -191,36 +198,60 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 part = batch.slice(k, 500)
                 found = [blocks(x.as_py() or "") for x in part.column("html")]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("page_id"), part.column("url"), pa.array([f[0] for f in found], pa.list_(pa.string())), pa.array([f[1] for f in found])],
+                    [part.column("page_id"), part.column("url"), pa.array([packed(f[0]) for f in found], pa.binary()), pa.array([f[1] for f in found])],
                     names=["page_id", "url", "blocks", "enclosed"])
 
-    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def host_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of a batch's words, the pages' offsets, and each page's host and part."""
+        texts = pa.array([unpacked(x) for x in batch.column("blocks").to_pylist()], pa.list_(pa.string()))
+        hashes, offsets = words(texts.flatten())
+        ends = np.append(0, np.cumsum(texts.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
+        return hashes, offsets[ends], *(batch.column(c).to_numpy(zero_copy_only=False) for c in ("site", "call"))
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, counts, site, call = host_words(batch)
+            grams, offsets = shingles(hashes, counts, ANCHOR)
+            page = np.repeat(np.arange(len(site)), np.diff(offsets))
+            chosen = winnowed(grams, page, RUN_ANCHORS)
+            key, page = site_keys(grams[chosen], site[page[chosen]]), page[chosen]
+            _, first = np.unique(mix(key + mix(call[page].astype(np.uint64))), return_index=True)
+            # Two copies tell that several parts, or batches, have it.
+            key, n = np.unique(key[first], return_counts=True)
+            key = np.repeat(key, np.minimum(n, 2))
+            slots, at = np.unique(key >> np.uint64(64 - SLOT_BITS), return_index=True)
+            low = pa.py_buffer(key.astype("<u4"))
+            prints = pa.Array.from_buffers(pa.binary(), len(slots), [None, pa.py_buffer((4 * np.append(at, len(key))).astype(np.int32)), low])
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), prints], names=["slot", "prints"])
+
+    def found_again(frame: pd.DataFrame) -> pd.DataFrame:
+        prints, n = np.unique(np.frombuffer(b"".join(frame["prints"]), "<u4"), return_counts=True)
+        return pd.DataFrame({"key": prints[n > 1].astype(np.int64)})
+
+    def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("blocks")
-            hashes, offsets = words(texts.flatten())
-            ends = np.append(0, np.cumsum(texts.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
-            runs, _, page = page_runs(hashes, offsets[ends])
-            chosen = winnowed(runs, page)
-            site, shard = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("site", "shard"))
-            page = np.append(page[chosen], np.repeat(np.arange(len(texts)), np.diff(ends)))
-            key = mix(np.append(runs[chosen], block_prints(hashes, offsets)) + mix(site[page].view(np.uint64)))
-            _, first = np.unique(mix(key + mix(shard[page].astype(np.uint64))), return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key[first].view(np.int64)), pa.array(shard[page[first]])], names=["key", "shard"])
+            hashes, counts, site, call = host_words(batch)
+            runs, starts, page = page_runs(hashes, counts)
+            if len(runs):
+                grams, offsets = shingles(hashes, counts, ANCHOR)
+                least = np.lib.stride_tricks.sliding_window_view(grams, RUN_ANCHORS).min(1)[starts - counts[page] + offsets[page]]
+                maybe = flagged(present, site_keys(least, site[page]))
+                runs, page = runs[maybe], page[maybe]
+            key = site_keys(runs, site[page])
+            _, first = np.unique(mix(key + mix(call[page].astype(np.uint64))), return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key[first].view(np.int64)), pa.array(call[page[first]])], names=["key", "call"])
 
     def clean(frame: pd.DataFrame, elsewhere: pd.DataFrame) -> pd.DataFrame:
-        out, known = [], {shard: keys.to_numpy(np.int64).view(np.uint64) for shard, keys in elsewhere.groupby("shard")["key"]}
-        for (_, shard), pages in frame.groupby(["site", "shard"]):
-            texts = [list(b) for b in pages["blocks"]]
+        out, known = [], elsewhere["key"].to_numpy(np.int64).view(np.uint64)
+        for site, pages in frame.groupby("site"):
+            texts = [unpacked(b) for b in pages["blocks"]]
             n_blocks = np.array([len(t) for t in texts])
             hashes, offsets = words(pa.array([b for t in texts for b in t], pa.string()))
             owner = np.repeat(np.arange(len(texts)), n_blocks)
             flags = repeated(hashes, np.repeat(owner, np.diff(offsets)))
-            if shard in known:
-                site = mix(pages["site"].to_numpy(np.int64)[:1].view(np.uint64))
-                runs, starts, page = page_runs(hashes, offsets[np.append(0, np.cumsum(n_blocks))])
-                found = np.isin(mix(runs + site), known[shard])
-                flags |= run_words(starts[found], len(hashes), page[found])
-                flags |= np.repeat(np.isin(mix(block_prints(hashes, offsets) + site), known[shard]), np.diff(offsets))
+            if len(known):
+                runs, starts, _ = page_runs(hashes, offsets[np.append(0, np.cumsum(n_blocks))])
+                flags |= run_words(starts[np.isin(site_keys(runs, np.array([site], np.int64)), known)], len(hashes))
             covered = np.append(0, np.cumsum(flags))
             inside, size = covered[offsets[1:]] - covered[offsets[:-1]], np.diff(offsets)
             keep = pages["enclosed"].to_numpy(bool)[owner] | (inside < COVERED * size) if len(owner) else np.zeros(0, bool)
@@ -233,16 +264,23 @@ def main_texts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"://([^/?#]*)", 1), F.lit("")))
     group = F.pmod(F.xxhash64(host), F.lit(HOST_GROUPS)).cast("int")
     sizes = {r["g"]: r["count"] for r in pages.groupBy(group.alias("g")).count().collect()}
-    calls = sum(sizes.values()) // CALL_PAGES + 1
+    largest = max(sizes.values(), default=0)
+    calls = max(sum(sizes.values()) // CALL_PAGES + 1, -(-largest // HOST_PAGES))
     parts = F.get(F.split(F.lit(",".join(str(-(-sizes.get(g, 0) // HOST_PAGES)) for g in range(HOST_GROUPS))), ",").cast("array<int>"), group)
-    parsed = pages.select("page_id", "url", "html").mapInArrow(parse, f"{ids}, blocks array<string>, enclosed boolean")
+    parsed = pages.select("page_id", "url", "html").mapInArrow(parse, f"{ids}, blocks binary, enclosed boolean")
+    # A host's parts are at most as many as the calls, and each goes to another one.
+    part = F.pmod(F.xxhash64("page_id", "url"), parts)
     placed = parsed.select("*", F.xxhash64(host).alias("site"), parts.alias("parts")).withColumn(
-        "shard", F.hash("site", F.pmod(F.xxhash64("page_id", "url"), F.col("parts")))).withColumn("call", F.pmod("shard", F.lit(calls)))
-    found = placed.filter("parts > 1").select("site", "shard", "blocks").mapInArrow(fingerprints, "key long, shard int")
-    # A part of a host stands once for each of its fingerprints, however many of its pages have them.
-    shared = found.groupBy("key").agg(F.collect_set("shard").alias("shards")).filter(F.size("shards") > 1)
-    elsewhere = shared.select("key", F.explode("shards").alias("shard")).withColumn("call", F.pmod("shard", F.lit(calls)))
-    return placed.select("call", "shard", "site", "page_id", "url", "blocks", "enclosed").groupBy("call").cogroup(elsewhere.groupBy("call")).applyInPandas(
+        "call", F.pmod(F.pmod("site", F.lit(calls)) + part, F.lit(calls)).cast("int"))
+    divided = placed.filter("parts > 1").select("site", "call", "blocks")
+    present = np.zeros(1 << (BITS - 5), "<u4")
+    if largest > HOST_PAGES:
+        present = bitmap(divided.mapInArrow(anchors, "slot int, prints binary").groupBy("slot").applyInPandas(found_again, "key long"), "key")
+    found = divided.mapInArrow(shared_runs, "key long, call int")
+    # A part of a host stands once for each of its runs, however many of its pages have them.
+    shared = found.groupBy("key").agg(F.collect_set("call").alias("calls")).filter(F.size("calls") > 1)
+    elsewhere = shared.select("key", F.explode("calls").alias("call"))
+    return placed.select("call", "site", "page_id", "url", "blocks", "enclosed").groupBy("call").cogroup(elsewhere.groupBy("call")).applyInPandas(
         clean, f"{ids}, text string, n_chars long, repeated_share double")
 
 

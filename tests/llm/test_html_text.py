@@ -41,6 +41,21 @@ def test_only_repeats_tell_the_notice_from_the_text(spark, monkeypatch):
         assert {r["page_id"]: r["text"] for r in html_text.main_texts(df).collect()} == want
 
 
+def test_results_do_not_depend_on_how_a_host_is_divided(spark, monkeypatch):
+    """Pages share passages of 8 to 30 words inside longer blocks; one suffix array and many parts find the same ones."""
+    pages = []
+    for i in range(24):
+        shared = prose(i % 8, 8 + 3 * (i % 8))
+        pages.append((i, f"https://one.example/{i}", f"<div>{prose(200 + i, 2)} {shared} {prose(300 + i, i % 5)}</div><div>{prose(100 + i, 60)}</div>"))
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    results = []
+    for part in (500, 5, 1):
+        monkeypatch.setattr(html_text, "HOST_PAGES", part)
+        results.append(sorted(html_text.main_texts(df).collect()))
+    assert results[0] == results[1] == results[2]
+    assert sum(prose(200 + i, 2) in r["text"] for i, r in enumerate(results[0])) not in (0, 24)
+
+
 def test_winnowing_picks_the_same_runs_of_a_shared_passage():
     rng = np.random.default_rng(2)
     shared = rng.integers(0, 2**63, 60).astype(np.uint64)
