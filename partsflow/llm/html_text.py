@@ -38,6 +38,8 @@ SLOT_BITS = 10
 HOST_PAGES, CALL_PAGES = 500, 500
 #: Pages are counted per group of hosts, not per host, so that the counts have a fixed size.
 HOST_GROUPS = 1 << 14
+#: Compression levels of texts that are shuffled, and of those that the same task reads again.
+TIGHT, QUICK = 6, 1
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
@@ -143,9 +145,9 @@ def winnowed(runs: np.ndarray, page: np.ndarray, window: int = WINDOW) -> np.nda
     return np.union1d(np.flatnonzero(short), least[page[:len(windows)] == page[window - 1:]])
 
 
-def packed(blocks: list[str]) -> bytes:
+def packed(blocks: list[str], level: int = TIGHT) -> bytes:
     """A page's blocks, which have no line feeds, compressed: most of what is shuffled is text."""
-    return pa.compress("\n".join(blocks).encode(), "zstd", asbytes=True)
+    return pa.Codec("zstd", compression_level=level).compress("\n".join(blocks).encode(), asbytes=True)
 
 
 def unpacked(page: bytes) -> list[str]:
@@ -192,14 +194,16 @@ def main_texts(pages: DataFrame) -> DataFrame:
     small_batches(pages.sparkSession)
     ids = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string"
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
-                found = [blocks(x.as_py() or "") for x in part.column("html")]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("page_id"), part.column("url"), pa.array([packed(f[0]) for f in found], pa.binary()), pa.array([f[1] for f in found])],
-                    names=["page_id", "url", "blocks", "enclosed"])
+    def parse(level: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for k in range(0, batch.num_rows, 500):
+                    part = batch.slice(k, 500)
+                    found = [blocks(x.as_py() or "") for x in part.column("html")]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("page_id"), part.column("url"), pa.array([packed(f[0], level) for f in found], pa.binary()), pa.array([f[1] for f in found])],
+                        names=["page_id", "url", "blocks", "enclosed"])
+        return run
 
     def host_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of a batch's words, the pages' offsets, and each page's host and part."""
@@ -267,20 +271,24 @@ def main_texts(pages: DataFrame) -> DataFrame:
     largest = max(sizes.values(), default=0)
     calls = max(sum(sizes.values()) // CALL_PAGES + 1, -(-largest // HOST_PAGES))
     parts = F.get(F.split(F.lit(",".join(str(-(-sizes.get(g, 0) // HOST_PAGES)) for g in range(HOST_GROUPS))), ",").cast("array<int>"), group)
-    parsed = pages.select("page_id", "url", "html").mapInArrow(parse, f"{ids}, blocks binary, enclosed boolean")
     # A host's parts are at most as many as the calls, and each goes to another one.
     part = F.pmod(F.xxhash64("page_id", "url"), parts)
-    placed = parsed.select("*", F.xxhash64(host).alias("site"), parts.alias("parts")).withColumn(
-        "call", F.pmod(F.pmod("site", F.lit(calls)) + part, F.lit(calls)).cast("int"))
-    divided = placed.filter("parts > 1").select("site", "call", "blocks")
+
+    def placed(level: int) -> DataFrame:
+        parsed = pages.select("page_id", "url", "html").mapInArrow(parse(level), f"{ids}, blocks binary, enclosed boolean")
+        return parsed.select("*", F.xxhash64(host).alias("site"), parts.alias("parts")).withColumn(
+            "call", F.pmod(F.pmod("site", F.lit(calls)) + part, F.lit(calls)).cast("int"))
+
+    divided = placed(QUICK).filter("parts > 1").select("site", "call", "blocks")
     present = np.zeros(1 << (BITS - 5), "<u4")
     if largest > HOST_PAGES:
         present = bitmap(divided.mapInArrow(anchors, "slot int, prints binary").groupBy("slot").applyInPandas(found_again, "key long"), "key")
     found = divided.mapInArrow(shared_runs, "key long, call int")
-    # A part of a host stands once for each of its runs, however many of its pages have them.
-    shared = found.groupBy("key").agg(F.collect_set("call").alias("calls")).filter(F.size("calls") > 1)
+    # A part of a host stands once for each of its runs, however many of its pages have them.  Runs are shuffled as they are:
+    # few are found twice in a task, and sets of one call each would take more room.
+    shared = found.repartition("key").groupBy("key").agg(F.collect_set("call").alias("calls")).filter(F.size("calls") > 1)
     elsewhere = shared.select("key", F.explode("calls").alias("call"))
-    return placed.select("call", "site", "page_id", "url", "blocks", "enclosed").groupBy("call").cogroup(elsewhere.groupBy("call")).applyInPandas(
+    return placed(TIGHT).select("call", "site", "page_id", "url", "blocks", "enclosed").groupBy("call").cogroup(elsewhere.groupBy("call")).applyInPandas(
         clean, f"{ids}, text string, n_chars long, repeated_share double")
 
 

@@ -64,3 +64,10 @@ def test_winnowing_picks_the_same_runs_of_a_shared_passage():
     every = np.concatenate(pages)
     picked = [set(every[chosen[(chosen < len(pages[0])) == first]].tolist()) & set(shared.tolist()) for first in (True, False)]
     assert len(picked[0] & picked[1]) >= 60 // html_text.WINDOW and len(chosen) < len(every) / 4
+
+
+def test_shuffled_pages_take_less_room_and_stay_whole():
+    page = [" ".join(f"word{w}" for w in np.random.default_rng(k).integers(0, 500, 60)) for k in range(5)]
+    tight, quick = html_text.packed(page), html_text.packed(page, html_text.QUICK)
+    assert len(tight) < len(quick)
+    assert html_text.unpacked(tight) == html_text.unpacked(quick) == page
