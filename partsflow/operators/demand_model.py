@@ -121,29 +121,38 @@ _TREND_PRODUCTS = np.concatenate([
 
 
 class _Trends:
-    """Trends of several series, one row each, whose days have the scaled times ``t``."""
+    """Trends of several series, one row each, whose days have the scaled times ``t``; ``sold`` are the flat places of the ``sales``."""
 
-    def __init__(self, t: np.ndarray):
+    def __init__(self, t: np.ndarray, sold: np.ndarray, sales: np.ndarray):
         self.t, k = t, len(_KNOTS)
-        self.piece = np.searchsorted(_KNOTS[1:], t) + k * np.arange(len(t))[:, None]
-        self.sizes = np.bincount(self.piece.ravel(), minlength=k * len(t))
+        piece = (np.searchsorted(_KNOTS[1:], t) + k * np.arange(len(t))[:, None]).ravel()
+        self.sizes = np.bincount(piece, minlength=k * len(t))
         # A start may lie at the very end only if nothing follows, which a series' last day (t = 1) rules out.
-        self.starts = np.cumsum(self.sizes) - self.sizes
-
-    def by_piece(self, *values: np.ndarray) -> np.ndarray:
-        """Sums of each of ``values`` between knots, side by side."""
-        return np.concatenate([np.where(self.sizes > 0, np.add.reduceat(v.ravel(), self.starts), 0.0).reshape(len(v), -1) for v in values], axis=1)
-
-    def fit(self, factor: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Ridge coefficients of ``trend_features`` times ``factor``."""
-        square, product = factor * factor, factor * target
-        first = square * self.t
-        lhs = (self.by_piece(square, first, first * self.t) @ _TREND_PRODUCTS).reshape(-1, N_TREND, N_TREND) + _TREND_PENALTY
-        return np.linalg.solve(lhs, (self.by_piece(product, product * self.t) @ _TREND_TERMS)[..., None])[..., 0]
+        self.starts, self.none = np.cumsum(self.sizes) - self.sizes, self.sizes == 0
+        self.sold, self.sales, self.sold_t, self.sold_piece = sold, sales, t.ravel()[sold], piece[sold]
+
+    def fit(self, factor: np.ndarray) -> np.ndarray:
+        """Ridge coefficients of ``trend_features`` times ``factor``, which is 0 on days outside a series."""
+        n, sums = len(factor), []
+        product = factor.ravel()[self.sold] * self.sales
+        target = [np.bincount(self.sold_piece, x, len(self.sizes)).reshape(n, -1) for x in (product, product * self.sold_t)]
+        moment = factor * factor
+        for power in range(3):
+            if power:
+                moment *= self.t
+            part = np.add.reduceat(moment.ravel(), self.starts)
+            part[self.none] = 0.0
+            sums.append(part.reshape(n, -1))
+        lhs = (np.concatenate(sums, axis=1) @ _TREND_PRODUCTS).reshape(-1, N_TREND, N_TREND)
+        lhs += _TREND_PENALTY
+        return np.linalg.solve(lhs, (np.concatenate(target, axis=1) @ _TREND_TERMS)[..., None])[..., 0]
 
     def at(self, beta: np.ndarray) -> np.ndarray:
         """The trends on all days."""
-        return (beta @ _LEVELS.T).ravel().take(self.piece) + (beta @ _SLOPES.T).ravel().take(self.piece) * self.t
+        out = np.repeat((beta @ _SLOPES.T).ravel(), self.sizes).reshape(self.t.shape)
+        out *= self.t
+        out += np.repeat((beta @ _LEVELS.T).ravel(), self.sizes).reshape(self.t.shape)
+        return out
 
 
 def _wave_products(order: int) -> np.ndarray:
@@ -179,6 +188,8 @@ class _Seasons:
         self.waves = int((self.used < N_WEEKLY + N_YEARLY).sum())
         self.active = active[:, self.used].astype(float)
         self.penalty = np.where(self.active > 0, SEASONAL_PENALTY, 1.0)
+        waves, holidays = self.active[:, :self.waves, None], self.active[:, None, self.waves:]
+        self.both_waves, self.wave_and_holiday = waves * waves.transpose(0, 2, 1), waves * holidays
         order = 2 * YEARLY_ORDER if self.waves > N_WEEKLY else 0
         fine = np.column_stack([np.ones(len(days)), fourier(days, 365.25, order)])
         self.fine = np.ascontiguousarray(fine.reshape(-1, 7, fine.shape[1]).transpose(1, 0, 2))
@@ -202,19 +213,21 @@ class _Seasons:
             out[:, N_WEEKLY:, N_WEEKLY:] = (sums.sum(1) @ _YEARLY_PRODUCTS).reshape(n, N_YEARLY, N_YEARLY)
         return out
 
-    def fit(self, trend: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Ridge coefficients of ``season_features`` times ``trend``; those of terms that a series doesn't have are 0."""
+    def fit(self, trend: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Ridge coefficients of ``season_features`` times ``trend`` for what it leaves of ``y``; those of terms that a series doesn't have are 0."""
         n, w = len(trend), self.waves
         beta = np.zeros((n, N_SEASON))
         if len(self.used):
-            square, rhs = trend * trend, (trend * target) @ self.terms.T * self.active
-            waves, holidays = self.active[:, :w], self.active[:, w:]
-            lhs = self.products(square) * (waves[:, :, None] * waves[:, None, :])
+            square, rest = trend * trend, trend * y
+            rest -= square
+            rhs = rest @ self.terms.T * self.active
+            lhs = self.products(square)
+            lhs *= self.both_waves
             lhs[:, range(w), range(w)] += self.penalty[:, :w]
             # A day is one holiday at most, so their effects follow from the waves' one by one.
             marked = square[:, self.rows]
-            shared = (marked @ self.marked).reshape(n, w, -1) * (waves[:, :, None] * holidays[:, None, :])
-            own = marked @ self.marks * holidays + self.penalty[:, w:]
+            shared = (marked @ self.marked).reshape(n, w, -1) * self.wave_and_holiday
+            own = marked @ self.marks * self.active[:, w:] + self.penalty[:, w:]
             part = shared / own[:, None, :]
             first = np.linalg.solve(lhs - part @ shared.transpose(0, 2, 1), rhs[:, :w, None] - part @ rhs[:, w:, None])
             beta[:, self.used[:w]] = first[..., 0]
@@ -240,13 +253,18 @@ def _fit_together(series: list[tuple], use_holidays: bool) -> list[dict]:
     active = np.repeat(np.column_stack([uses_weekly, uses_yearly, uses_holidays]), [N_WEEKLY, N_YEARLY, len(HOLIDAY_NAMES)], axis=1)
     scale = np.abs(y).max(1)
     y /= np.where(scale > 0, scale, 1.0)[:, None]
-    trends, seasons = _Trends((days - first[:, None]) / span[:, None]), _Seasons(days, holiday, active)
+    sold = np.flatnonzero(y)
+    trends, seasons = _Trends((days - first[:, None]) / span[:, None], sold, y.ravel()[sold]), _Seasons(days, holiday, active)
     beta_g, beta_s = np.zeros((len(series), N_TREND)), np.zeros((len(series), N_SEASON))
     moving = scale > 0
     for _ in range(ITERATIONS):
-        beta_g[moving] = trends.fit((1.0 + seasons.at(beta_s)) * present, y)[moving]
-        trend = trends.at(beta_g) * present
-        change = np.where(moving[:, None], seasons.fit(trend, y - trend) - beta_s, 0.0)
+        factor = seasons.at(beta_s)
+        factor += 1.0
+        factor *= present
+        beta_g[moving] = trends.fit(factor)[moving]
+        trend = trends.at(beta_g)
+        trend *= present
+        change = np.where(moving[:, None], seasons.fit(trend, y) - beta_s, 0.0)
         beta_s += change
         moving = moving & (np.abs(change).max(1) >= 1e-8)
         if not moving.any():

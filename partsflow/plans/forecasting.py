@@ -34,7 +34,7 @@ from partsflow.operators.totals import with_totals
 from partsflow.operators.versions import latest_version
 from partsflow.plans.common import CURRENT_DOCUMENTS_CTE, load_sales_lines
 from partsflow.plans.purchasing import open_order_lines
-from partsflow.session import work_folder
+from partsflow.session import one_thread_per_worker, work_folder
 from partsflow.sources.tables import read_table
 
 MAX_DAYS = 730
@@ -65,14 +65,14 @@ def sold_days(spark: SparkSession, root: str, max_days: int = MAX_DAYS, z: float
     raw = daily_quantities(spark, root, until)
     if products is not None:
         raw = raw.filter(F.col("codprod").isin(products))
+    # An exchange of fixed size: adaptive coalescing sees only a few bytes per product and would
+    # leave the arrays, and the models fitted from them, to a handful of tasks.
+    raw = raw.repartition(max(8, 4 * spark.sparkContext.defaultParallelism), "codprod")
     per = raw.groupBy("codprod").agg(
         F.min("ds").alias("lo"), F.max("ds").alias("hi"),
         F.array_sort(F.collect_list(F.struct("ds", "raw"))).alias("entries"),
         F.array_sort(F.collect_list("raw")).alias("sorted"), F.count(F.lit(1)).alias("sales_days"),
         F.sum("raw").alias("total"), F.sum(F.col("raw") * F.col("raw")).alias("sumsq"))
-    # A few bytes per product before the arrays are built: spread the rows so the array and
-    # explode work is not coalesced onto a handful of tasks.
-    per = per.repartition(max(8, 4 * spark.sparkContext.defaultParallelism), "codprod")
     n = (F.datediff("hi", "lo") + 1).cast("double")
     mean = F.col("total") / n
     std = F.when(n > 1, F.sqrt(F.greatest((F.col("sumsq") - F.col("total") * mean) / (n - 1), F.lit(0.0))))
@@ -245,13 +245,11 @@ def fit_demand_models(spark: SparkSession, rows: DataFrame, holidays: dict[int,
                       min_sales_days: int = MIN_SALES_DAYS) -> DataFrame:
     """One parameter row per product row of ``sold_days``; failed fits carry a reason.
 
-    The rows are spread over several tasks per core before the Python stage, so
-    adaptive partition coalescing (which sees only a few bytes per product)
-    cannot squeeze the numerical work onto a handful of tasks.  Days without
-    sales are filled in there.
+    ``sold_days`` has spread the rows over several tasks per core, so they are
+    fitted where they lie.  Days without sales are filled in there.
     """
+    one_thread_per_worker(spark)
     return (rows.selectExpr(*SOLD, "sales_days")
-                .repartition(max(8, 4 * spark.sparkContext.defaultParallelism), "codprod")
                 .mapInPandas(fit_batches(holidays, use_holidays, min_sales_days), MODEL_SCHEMA))
 
 
@@ -472,6 +470,7 @@ FROM m"""
 
 def forecast_backtest(spark: SparkSession, root: str, min_days: int = 30, train_share: float = 0.8) -> DataFrame:
     """Refit on the first ``int(0.8 n)`` series days (no holiday effects) and score the held-out rest, product by product."""
+    one_thread_per_worker(spark)
     rows = sold_days(spark, root).filter(F.element_at("sold.i", -1) + 1 >= min_days).selectExpr(*SOLD)
     scored = rows.mapInPandas(backtest_batches(train_share), BACKTEST_SCHEMA)
     return scored.withColumns({c: F.bround(c, 4) for c in ("mape", "mae", "rmse", "r2")})

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -255,3 +257,21 @@ def test_models_predicted_together_equal_those_predicted_alone():
         trend = dm.trend_features((days - series[key][1][0]) / (len(series[key][1]) - 1)) @ models["trend_coef"][key]
         season = dm.season_features(days, np.full(len(days), -1)) @ models["season_coef"][key]  # no holiday was learnt
         assert np.allclose(rows["yhat"], models["scale"][key] * trend * (1 + season))
+
+
+def test_fits_run_on_one_thread_in_each_worker(spark, monkeypatch):
+    monkeypatch.delitem(spark.sparkContext.environment, "OPENBLAS_NUM_THREADS", raising=False)
+    sold = "codprod long, start date, sold array<struct<i: int, y: double>>, unsold struct<y: double>, sales_days int"
+    forecasting.fit_demand_models(spark, spark.createDataFrame([], sold), {})
+
+    def threads(batches):
+        for _ in batches:
+            yield pd.DataFrame({"threads": [os.environ.get("OPENBLAS_NUM_THREADS")]})
+
+    assert spark.range(1).mapInPandas(threads, "threads string").first()["threads"] == "1"
+
+
+def test_series_are_spread_once_before_they_are_fitted(spark, small):
+    fitted = forecasting.fit_demand_models(spark, forecasting.sold_days(spark, small), {})
+    with_days, rest = fitted._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")
+    assert "collect_list" in with_days and "collect_list" not in rest
